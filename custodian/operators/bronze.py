@@ -201,13 +201,17 @@ def _rescued_fields() -> Column:
     return F.when(F.size(kept) > 0, out)
 
 
-def bronze_marketing(lines: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
-    """Marketing leads with fields bound by exact canonical header names."""
-    bound = with_file_header(lines)
+def bind_marketing(bound: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
+    """Canonical columns and ``_rescued`` from lines carrying ``_header`` and ``_fields``."""
     cols = [_bind((c,)).alias(c) for c in MARKETING_COLUMNS]
     return bound.select(*cols, *[F.col(k) for k in keep], _rescued_fields().alias("_rescued"))
 
 
+def bronze_marketing(lines: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
+    """Marketing leads with fields bound by exact canonical header names."""
+    return bind_marketing(with_file_header(lines), keep)
+
+
 def repaired_marketing_fields(lines: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
     """Marketing leads with fields bound through each month's header synonyms."""
     bound = with_file_header(lines)
