@@ -25,6 +25,7 @@ from custodian.operators import summary as SM
 from custodian.operators import survivorship as SV
 from custodian.plans.layers import Layers
 from custodian.session import checkpoint_root, run_folder
+from custodian.streaming import summaries as SU
 from custodian.sources.landing import FEEDS, read_review_decisions
 
 JSON_FEEDS = ("crm", "support")
@@ -117,44 +118,18 @@ def email_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return P.email_case_conflicts(_silver(Layers(spark, root)))
 
 
-def record_statuses(layers: Layers, feed: str) -> DataFrame:
-    """(feed, source_file, dt, landed_at, status) per landing record.
-
-    status is corrupt (unparseable JSON line), valid, quarantine or undecided.
-    """
-    bronze = layers.bronze(feed, ("dt", "source_file", "landed_at") if feed != "billing"
-                           else ("source_file", "landed_at"))
-    if "_corrupt_record" in bronze.columns:
-        bronze = bronze.withColumn("__corrupt", F.col("_corrupt_record").isNotNull()) \
-            .drop("_corrupt_record")
-    else:
-        bronze = bronze.withColumn("__corrupt", F.lit(False))
-    std = S.STANDARDIZERS[feed](bronze, None, ("source_file", "landed_at", "__corrupt"))
-    status = F.when(F.col("__corrupt"), "corrupt").otherwise(Q.rule_status(feed))
-    day = F.col("invoice_date") if feed == "billing" else F.col("dt")
-    return std.select(F.lit(feed).alias("feed"), "source_file", day.alias("dt"), "landed_at",
-                      status.alias("status"))
-
-
-def _status_counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    s = F.col("status")
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(s == "corrupt").alias("corrupt"),
-        F.count_if(s == "valid").alias("valid"), F.count_if(s == "quarantine").alias("quarantined"),
-        F.count_if(s == "undecided").alias("undecided"))
-
-
 def file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
-    rows = P.union_all([record_statuses(layers, f) for f in FEEDS])
-    return _status_counts(rows, ["feed", "source_file"])
+    rows = P.union_all([SU.record_statuses(f, layers.landing(f), ("source_file",)) for f in FEEDS])
+    return (SU.status_counts(rows, ["feed", "source_file"])
+            .withColumnRenamed("rows", "records"))
 
 
 def daily_quality_summary_batch(spark: SparkSession, root: str) -> DataFrame:
     """The final state of the streaming daily quality summary, computed in batch."""
     layers = Layers(spark, root)
-    rows = P.union_all([record_statuses(layers, f) for f in FEEDS])
-    return _status_counts(rows, ["feed", "dt"]).withColumnRenamed("records", "rows")
+    rows = P.union_all([SU.record_statuses(f, layers.landing(f)) for f in FEEDS])
+    return SU.status_counts(rows, ["feed", "dt"])
 
 
 # --- landing audits ----------------------------------------------------------

@@ -1,0 +1,54 @@
+"""Per-value state function of the redelivered-line dedup stream.
+
+The function runs in Python workers.  Its module is pickled by value, so the
+workers need only pandas and PySpark, not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+DEDUP_OUTPUT = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("dt", T.DateType()),
+    T.StructField("landed_at", T.TimestampType()), T.StructField("value", T.StringType()),
+])
+DEDUP_STATE = T.StructType([T.StructField("last_landed", T.TimestampType())])
+WINDOW = pd.Timedelta(days=7)
+WINDOW_MS = 7 * 86400 * 1000
+
+
+def dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Keep a line unless the previous line with the same value landed at most 7 days before.
+
+    Lines of the key are taken in (landed_at, source_file, line_no) order;
+    the state holds the key's last arrival and expires 7 days after it.
+    """
+    frames = [f for f in batches if len(f)]
+    if not frames:
+        if state.hasTimedOut:
+            state.remove()
+        return
+    last = pd.Timestamp(state.get[0]) if state.exists else None
+    pdf = pd.concat(frames).sort_values(["landed_at", "source_file", "line_no"], kind="stable")
+    keep = []
+    for ts in pdf["landed_at"]:
+        ts = pd.Timestamp(ts)
+        keep.append(last is None or ts - last > WINDOW)
+        last = ts
+    expiry = int(last.timestamp() * 1000) + WINDOW_MS
+    if expiry <= state.getCurrentWatermarkMs():
+        state.remove()
+    else:
+        state.update((last.to_pydatetime(),))
+        state.setTimeoutTimestamp(expiry)
+    yield pdf[pd.Series(keep, index=pdf.index)][list(DEDUP_OUTPUT.names)]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodian.session import run_folder
+from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
 from custodian.streaming.ingest import ingest_bronze, read_bronze
 
@@ -44,3 +45,40 @@ def publish_catalog_tables(spark: SparkSession, root: str, database: str = "mast
     warehouse = run_folder(spark, "master_data")
     U.master_data_update(spark, root, warehouse)
     return U.publish_tables(spark, U.Warehouse(warehouse), database)
+
+
+def daily_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "daily_quality_summary")
+    return SU.daily_quality_summary(spark, root, f"{base}/state", f"{base}/checkpoint")
+
+
+def hourly_landing_volume(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "hourly_landing_volume")
+    return SU.hourly_landing_volume(spark, root, f"{base}/state", f"{base}/checkpoint")
+
+
+def stream_redelivered_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "redelivered_line_dedup")
+    return SU.stream_redelivered_line_dedup(spark, root, f"{base}/table", f"{base}/checkpoint")
+
+
+def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the standardized feeds to partitioned folders and verify the read-back."""
+    from custodian.plans.layers import Layers
+    from custodian.sinks import files as FS
+
+    layers = Layers(spark, root)
+    base = run_folder(spark, "landing_export")
+    plan = [("crm", "json", "dt"), ("support", "json", "dt"), ("marketing", "csv", "dt"),
+            ("billing", "parquet", "invoice_date")]
+    writers = {"json": FS.write_json, "csv": FS.write_csv, "parquet": FS.write_parquet}
+    readers = {"json": FS.read_json, "csv": FS.read_csv, "parquet": FS.read_parquet}
+    rows = []
+    for feed, fmt, part in plan:
+        std = layers.std(feed).drop("ingestion_date")
+        path = f"{base}/{feed}"
+        writers[fmt](std, path, [part])
+        back = readers[fmt](spark, path, std.schema).select(*std.columns)
+        rows.append((feed, std.count(), back.count(), FS.bag_difference_count(std, back)))
+    return spark.createDataFrame(
+        rows, "feed string, rows_written bigint, rows_read bigint, mismatched bigint")

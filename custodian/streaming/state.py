@@ -1,0 +1,48 @@
+"""Versioned snapshots: small running results kept exactly-once across micro-batches.
+
+A ``foreachBatch`` function reads the latest committed snapshot older than its
+batch, folds the batch into it and writes the result as the snapshot of its
+own batch id.  A replayed batch rewrites the same snapshot from the same
+input, so the result is idempotent per batch; a snapshot counts only once its
+write has committed (Spark's ``_SUCCESS`` marker).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedSnapshot:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed_versions(self) -> list[int]:
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        jvm = self.spark.sparkContext._jvm
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Latest committed snapshot with version < ``before`` (empty if none)."""
+        versions = [v for v in self.committed_versions() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/v={version}")
