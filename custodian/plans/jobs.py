@@ -94,28 +94,28 @@ def marketing_header_repair(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def dq_undecided_rows(spark: SparkSession, root: str) -> DataFrame:
-    return P.dq_undecided_rows(_silver(Layers(spark, root)))
+    return P.dq_undecided_rows(_silver(Layers(spark, root, materialize=True)))
 
 
 def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return P.quarantine_reasons(_silver(Layers(spark, root)))
+    return P.quarantine_reasons(_silver(Layers(spark, root, materialize=True)))
 
 
 def dq_rule_failure_counts(spark: SparkSession, root: str) -> DataFrame:
-    return P.dq_rule_failure_counts(_silver(Layers(spark, root)))
+    return P.dq_rule_failure_counts(_silver(Layers(spark, root, materialize=True)))
 
 
 def feed_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.feed_null_profile(_silver(Layers(spark, root)))
+    return P.feed_null_profile(_silver(Layers(spark, root, materialize=True)))
 
 
 def phone_quality_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return P.phone_quality_breakdown(layers.std("crm"), layers.std("billing"))
 
 
 def email_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return P.email_case_conflicts(_silver(Layers(spark, root)))
+    return P.email_case_conflicts(_silver(Layers(spark, root, materialize=True)))
 
 
 def file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -168,23 +168,23 @@ def marketing_header_drift_report(spark: SparkSession, root: str) -> DataFrame:
 # --- linkage -----------------------------------------------------------------
 
 def customers_linkage_full(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).linkage()
+    return Layers(spark, root, materialize=True).linkage()
 
 
 def linkage_source_mix(spark: SparkSession, root: str) -> DataFrame:
-    return LK.linkage_source_mix(Layers(spark, root).linkage())
+    return LK.linkage_source_mix(Layers(spark, root, materialize=True).linkage())
 
 
 def customer_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    return LK.customer_id_crosswalk(Layers(spark, root).linkage())
+    return LK.customer_id_crosswalk(Layers(spark, root, materialize=True).linkage())
 
 
 def lead_account_matches(spark: SparkSession, root: str) -> DataFrame:
-    return LK.lead_account_matches(Layers(spark, root).linkage())
+    return LK.lead_account_matches(Layers(spark, root, materialize=True).linkage())
 
 
 def orphan_account_records(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return LK.orphan_account_records(layers.valid("crm"), layers.valid("billing"),
                                      layers.valid("support"))
 
@@ -192,11 +192,11 @@ def orphan_account_records(spark: SparkSession, root: str) -> DataFrame:
 # --- survivorship and customer views -----------------------------------------
 
 def customer_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).candidates()
+    return Layers(spark, root, materialize=True).candidates()
 
 
 def golden_customer_records(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).golden()
+    return Layers(spark, root, materialize=True).golden()
 
 
 def invoice_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -204,12 +204,12 @@ def invoice_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return SM.customer_summary(layers.candidates(), BL.invoice_dedup(layers.valid("billing")))
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     summary = SM.customer_summary(layers.candidates(), BL.invoice_dedup(layers.valid("billing")))
     return SM.customer_360(layers.golden(), summary)
 
@@ -227,7 +227,7 @@ def top_customers_by_billed_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_emails(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_distinct_emails(P.feed_emails(_silver(Layers(spark, root))))
+    return A.approx_distinct_emails(P.feed_emails(_silver(Layers(spark, root, materialize=True))))
 
 
 def approx_invoice_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +235,7 @@ def approx_invoice_amount_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_top_email_domains(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_email_domains(P.feed_emails(_silver(Layers(spark, root))))
+    return A.top_email_domains(P.feed_emails(_silver(Layers(spark, root, materialize=True))))
 
 
 # --- histories ---------------------------------------------------------------
@@ -273,19 +273,19 @@ def support_ticket_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_lead_conversion(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return SM.campaign_lead_conversion(latest_lead_snapshot(spark, root), layers.valid("crm"),
                                        layers.valid("billing"))
 
 
 def shared_email_groups(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return P.shared_email_groups(layers.valid("crm"), layers.valid("billing"),
                                  layers.valid("support"))
 
 
 def contact_point_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return P.contact_point_conflicts(layers.valid("crm"), layers.valid("billing"),
                                      layers.valid("support"))
 
@@ -295,7 +295,7 @@ def support_merge_roots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _identity_nodes(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return G.identity_nodes(layers.valid("crm"), layers.valid("billing"), layers.valid("support"),
                             latest_lead_snapshot(spark, root))
 
@@ -306,7 +306,7 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_golden_records(spark: SparkSession, root: str) -> DataFrame:
     """Golden records per identity cluster, one candidate per node."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     clusters = identity_clusters(spark, root)
     null_s, null_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
     from custodian.functions import date_start_utc

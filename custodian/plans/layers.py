@@ -16,6 +16,7 @@ from custodian.operators import quality as Q
 from custodian.operators import standardize as S
 from custodian.operators.linkage import customers_linkage_full
 from custodian.operators.survivorship import DEFAULT_POLICY, customer_candidates, golden_record
+from custodian.session import run_folder
 from custodian.sources.landing import read_landing
 
 LINEAGE = {
@@ -49,11 +50,25 @@ def standardize_landing(feed: str, landing: DataFrame, as_of=None,
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, root: str, as_of=None, policy=None):
+    """Lazy medallion tables of one landing root.
+
+    With ``materialize=True`` each standardized table is written once as
+    Parquet below a fresh folder of the checkpoint root the first time it is
+    used, and every later use scans that copy.  Jobs that read a silver table
+    several times (the linkage reads each valid table in several join
+    branches) then parse the landing text once instead of once per branch,
+    and their lineage starts at the written table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of=None, policy=None,
+                 materialize: bool = False):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.policy = policy or DEFAULT_POLICY
+        self.materialize = materialize
+        self._written: dict[str, DataFrame] = {}
+        self._folder: str | None = None
 
     def landing(self, feed: str) -> DataFrame:
         return read_landing(self.spark, self.root, feed)
@@ -66,7 +81,15 @@ class Layers:
         return B.stamp_ingestion(self.bronze(feed), "date", self.as_of)
 
     def std(self, feed: str, lineage: bool = False) -> DataFrame:
-        return standardize_landing(feed, self.landing(feed), self.as_of, lineage)
+        if not self.materialize or lineage:
+            return standardize_landing(feed, self.landing(feed), self.as_of, lineage)
+        if feed not in self._written:
+            if self._folder is None:
+                self._folder = run_folder(self.spark, "silver")
+            path = f"{self._folder}/std_{feed}"
+            standardize_landing(feed, self.landing(feed), self.as_of).write.parquet(path)
+            self._written[feed] = self.spark.read.parquet(path)
+        return self._written[feed]
 
     def valid(self, feed: str) -> DataFrame:
         return Q.valid_rows(self.std(feed), feed)
