@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (doubled quotes allowed) or unquoted text, each
-# preceded by the start of the line or a comma.
-_FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One field: a quoted run (doubled quotes allowed) or unquoted text, starting
+# right after the start of the line or a comma.  The look-behind does not
+# consume the comma, so an empty field after a comma is still found.
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def split_csv_line(col: Column) -> Column:
