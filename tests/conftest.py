@@ -33,5 +33,4 @@ def small_root(data_dir):
 
 @pytest.fixture(scope="session")
 def odd_root(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
