@@ -95,10 +95,15 @@ def pair_features(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def fit_match_model(features: DataFrame) -> PipelineModel:
-    """Logistic regression on the non-hold-out pairs."""
+    """Logistic regression on the non-hold-out pairs.
+
+    Steward labels are few and some are wrong, so the weights are strongly
+    regularized: one mislabeled pair of identical contacts must not teach the
+    model that equal phones argue against a match.
+    """
     train = features.filter(~F.col("in_holdout")).withColumn("y", F.col("label").cast("double"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.3)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
