@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custodian.session import run_folder
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
+from custodian.streaming import upsert as UP
 from custodian.streaming.ingest import ingest_bronze, read_bronze
 
 
@@ -82,3 +83,12 @@ def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
         rows.append((feed, std.count(), back.count(), FS.bag_difference_count(std, back)))
     return spark.createDataFrame(
         rows, "feed string, rows_written bigint, rows_read bigint, mismatched bigint")
+
+
+def golden_record_upsert(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "golden_upsert")
+    return UP.golden_record_upsert(spark, root, f"{base}/state", f"{base}/checkpoint")
+
+
+def gold_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return UP.gold_change_log(spark, root, run_folder(spark, "gold_change_log"))
