@@ -78,11 +78,14 @@ def source_rank(priority: tuple[str, ...], source: Column) -> Column:
     return expr
 
 
+def _key(value: Column, *order: Column) -> Column:
+    return F.struct(value.isNotNull().alias("present"),
+                    *[o.alias(f"k{i}") for i, o in enumerate(order)],
+                    value.alias("value"))
+
+
 def _pick(value: Column, *order: Column) -> Column:
-    key = F.struct(value.isNotNull().alias("present"),
-                   *[o.alias(f"k{i}") for i, o in enumerate(order)],
-                   value.alias("value"))
-    return F.max(key)["value"]
+    return F.max(_key(value, *order))["value"]
 
 
 def _time_keys(ts: Column) -> list[Column]:
@@ -106,6 +109,20 @@ def survive_prefer_source(value: Column, ts: Column, source: Column,
     return _pick(value, source_rank(source_priority, source), *_time_keys(ts))
 
 
+def rule_key(attr: str, rule: Rule, ts: str = "record_time", source: str = "source") -> Column:
+    """The struct whose maximum over a customer's candidates carries the winning value."""
+    v, t, s = F.col(attr), F.col(ts), F.col(source)
+    if rule.kind == "most_recent":
+        return _key(v, *_time_keys(t), source_rank(rule.priority, s))
+    if rule.kind == "longest_string":
+        return _key(v, F.length(v), *_time_keys(t))
+    if rule.kind == "prefer_source":
+        return _key(v, source_rank(rule.priority, s), *_time_keys(t))
+    if rule.kind == "latest":
+        return _key(v)
+    raise ValueError(f"unknown rule {rule.kind!r}")
+
+
 def rule_column(attr: str, rule: Rule, ts: str = "record_time", source: str = "source") -> Column:
     v, t, s = F.col(attr), F.col(ts), F.col(source)
     if rule.kind == "most_recent":

@@ -365,3 +365,12 @@ def contact_match_model(spark: SparkSession, root: str, model_path: str | None =
     model = MM.fit_match_model(features)
     model.write().overwrite().save(model_path or run_folder(spark, "contact_match_model"))
     return MM.score_pairs(model, features)
+
+
+def gold_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Golden attribute changes per landing day (UTC date of arrival)."""
+    from custodian.operators.changelog import gold_change_log as changes
+
+    layers = Layers(spark, root)
+    valid = {f: Q.valid_rows(layers.std(f, lineage=True), f) for f in FEEDS}
+    return changes(valid["crm"], valid["billing"], valid["support"], valid["marketing"])

@@ -89,6 +89,3 @@ def golden_record_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "golden_upsert")
     return UP.golden_record_upsert(spark, root, f"{base}/state", f"{base}/checkpoint")
 
-
-def gold_change_log(spark: SparkSession, root: str) -> DataFrame:
-    return UP.gold_change_log(spark, root, run_folder(spark, "gold_change_log"))

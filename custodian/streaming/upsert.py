@@ -160,56 +160,3 @@ def golden_record_upsert(spark: SparkSession, root: str, state_root: str, checkp
     query.awaitTermination()
     return state.golden.read()
 
-
-GOLDEN_ATTRS = ("email", "phone", "first_name", "last_name", "updated_at")
-
-
-def golden_changes(touched: DataFrame, change_dt) -> DataFrame:
-    """Attribute-level differences between the old and new golden rows of touched ids."""
-    from custodian.functions import utc_text
-
-    def side(name: str) -> DataFrame:
-        rows = touched.filter(F.col("side") == name)
-        return rows.select("customer_unique_id",
-                           *[(utc_text(F.col(a)) if a == "updated_at" else F.col(a)).alias(f"{name}_{a}")
-                             for a in GOLDEN_ATTRS])
-
-    both = side("old").join(side("new"), "customer_unique_id", "full")
-    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"old_{a}").alias("old_value"),
-                               F.col(f"new_{a}").alias("new_value")) for a in GOLDEN_ATTRS])
-    return (both.select(F.lit(change_dt).cast("date").alias("change_dt"), "customer_unique_id",
-                        F.explode(pairs).alias("p"))
-            .select("change_dt", "customer_unique_id", "p.attribute", "p.old_value", "p.new_value")
-            .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
-
-
-def gold_change_log(spark: SparkSession, root: str, state_root: str) -> DataFrame:
-    """Golden attribute changes per landing day (UTC date of arrival).
-
-    Landing records are grouped by arrival day and folded day by day through
-    the incremental golden merge; each day's old and new rows of the touched
-    customers give that day's changes.  A rerun replays the same days and
-    replaces their partitions of the log.
-    """
-    from custodian.functions import utc_date
-    from custodian.sources.landing import read_landing
-
-    records = reduce(lambda a, b: a.unionByName(b),
-                     [envelope(f, read_landing(spark, root, f)) for f in FEEDS])
-    staged = f"{state_root}/landing"
-    records.withColumn("day", utc_date(F.col("landed_at"))).write.mode("overwrite") \
-        .partitionBy("day").parquet(staged)
-    by_day = spark.read.parquet(staged)
-    days = sorted(r[0] for r in by_day.select("day").distinct().collect())
-    state = GoldenState(spark, f"{state_root}/state")
-    log = f"{state_root}/log"
-    for i, day in enumerate(days):
-        touched = state.fold(by_day.filter(F.col("day") == F.lit(day)).drop("day"), i)
-        (golden_changes(touched, day).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("change_dt").parquet(log))
-    schema = "change_dt date, customer_unique_id string, attribute string, old_value string, new_value string"
-    try:
-        return spark.read.parquet(log).select("change_dt", "customer_unique_id", "attribute",
-                                              "old_value", "new_value")
-    except Exception:
-        return spark.createDataFrame([], schema)
