@@ -71,3 +71,70 @@ def top_customers_by_billed_amount(invoices: DataFrame, k: int = 10) -> DataFram
             .filter(F.col("rank") <= k)
             .select("currency", F.col("rank").cast("int").alias("rank"), "account_id", "total",
                     "invoices"))
+
+
+# Reference SQL (DuckDB dialect) over the billing landing table, used as an
+# independent check of the Spark jobs above.
+STD_BILLING_SQL = """
+SELECT CASE WHEN regexp_matches(account_id, '^[+-]?[0-9]+$') THEN TRY_CAST(account_id AS INTEGER) END AS account_id,
+       lower(first_name) AS first_name, lower(last_name) AS last_name, lower(email) AS email,
+       domain, phone, lower(addr_line1) AS address, city, postal AS postal_code, country_code,
+       customer_key, invoice_id, amount, currency, status, invoice_date,
+       CAST(NULL AS TIMESTAMP) AS ingestion_date
+FROM billing_landing
+"""
+
+BILLING_RULE_SQL = """(account_id IS NULL OR email IS NULL OR country_code = 'XX' OR phone IS NULL
+                       OR regexp_matches(phone, '[A-Za-z]'))"""
+
+BILLING_VALID_INVOICES_SQL = f"SELECT * FROM ({STD_BILLING_SQL}) s WHERE NOT {BILLING_RULE_SQL}"
+
+BILLING_QUARANTINE_INVOICES_SQL = f"SELECT * FROM ({STD_BILLING_SQL}) s WHERE {BILLING_RULE_SQL}"
+
+INVOICE_DEDUP_SQL = f"""
+WITH v AS ({BILLING_VALID_INVOICES_SQL}),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY invoice_id) AS copies,
+         row_number() OVER (PARTITION BY invoice_id ORDER BY
+           invoice_date DESC NULLS LAST, amount DESC NULLS LAST, status DESC NULLS LAST,
+           currency DESC NULLS LAST, address DESC NULLS LAST, email DESC NULLS LAST,
+           phone DESC NULLS LAST, account_id DESC NULLS LAST, first_name DESC NULLS LAST,
+           last_name DESC NULLS LAST, domain DESC NULLS LAST, city DESC NULLS LAST,
+           postal_code DESC NULLS LAST, country_code DESC NULLS LAST,
+           customer_key DESC NULLS LAST) AS r
+  FROM v WHERE invoice_id IS NOT NULL)
+SELECT account_id, first_name, last_name, email, domain, phone, address, city, postal_code,
+       country_code, customer_key, invoice_id, amount, currency, status, invoice_date, copies
+FROM ranked WHERE r = 1
+"""
+
+ACCOUNT_MONTHLY_BILLING_SQL = f"""
+SELECT account_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, currency,
+       count(*) AS invoices,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'PAID'), 0) AS DECIMAL(22,2)) AS paid_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'OPEN'), 0) AS DECIMAL(22,2)) AS open_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'PAST_DUE'), 0) AS DECIMAL(22,2)) AS past_due_amount
+FROM ({INVOICE_DEDUP_SQL}) d
+WHERE account_id IS NOT NULL
+GROUP BY ALL
+"""
+
+PAST_DUE_EXPOSURE_SQL = f"""
+SELECT account_id, currency, count(*) AS invoices,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS amount,
+       min(invoice_date) AS oldest_invoice_date
+FROM ({INVOICE_DEDUP_SQL}) d
+WHERE account_id IS NOT NULL AND status = 'PAST_DUE'
+GROUP BY ALL
+"""
+
+TOP_CUSTOMERS_BY_BILLED_AMOUNT_SQL = f"""
+WITH t AS (
+  SELECT currency, account_id, CAST(sum(amount) AS DECIMAL(22,2)) AS total, count(*) AS invoices
+  FROM ({INVOICE_DEDUP_SQL}) d
+  WHERE account_id IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY total DESC, account_id) AS rank FROM t)
+SELECT currency, CAST(rank AS INTEGER) AS rank, account_id, total, invoices FROM r WHERE rank <= 10
+"""

@@ -277,3 +277,29 @@ def record_status_counts(std: DataFrame, feed: str, keys: list[str]) -> DataFram
     p = feed_invalid(feed)
     return std.groupBy(*keys).agg(F.count_if(~p).alias("valid"), F.count_if(p).alias("quarantined"),
                                   F.count_if(p.isNull()).alias("undecided"))
+
+
+# Reference SQL (DuckDB dialect) of the landing audits, an independent check.
+LANDING_ROW_COUNTS_SQL = """
+SELECT 'crm' AS feed, count(*) AS rows, count(DISTINCT source_file) AS files, min(dt) AS first_dt, max(dt) AS last_dt FROM crm_landing
+UNION ALL
+SELECT 'marketing', count(*) FILTER (WHERE line_no > 0), count(DISTINCT source_file), min(dt), max(dt) FROM marketing_landing
+UNION ALL
+SELECT 'billing', count(*), count(DISTINCT source_file), min(invoice_date), max(invoice_date) FROM billing_landing
+UNION ALL
+SELECT 'support', count(*), count(DISTINCT source_file), min(dt), max(dt) FROM support_landing
+"""
+
+LANDING_FILE_INVENTORY_SQL = """
+WITH f AS (
+  SELECT 'crm' AS feed, source_file, min(dt) AS dt, max(landed_at) AS landed_at, count(*) AS records FROM crm_landing GROUP BY source_file
+  UNION ALL
+  SELECT 'marketing', source_file, min(dt), max(landed_at), count(*) FILTER (WHERE line_no > 0) FROM marketing_landing GROUP BY source_file
+  UNION ALL
+  SELECT 'billing', source_file, min(invoice_date), max(landed_at), count(*) FROM billing_landing GROUP BY source_file
+  UNION ALL
+  SELECT 'support', source_file, min(dt), max(landed_at), count(*) FROM support_landing GROUP BY source_file)
+SELECT feed, source_file, dt, landed_at, records,
+       CAST(CAST(timezone('UTC', landed_at) AS DATE) - dt AS INTEGER) AS lag_days
+FROM f
+"""
