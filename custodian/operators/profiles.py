@@ -75,11 +75,17 @@ def feed_emails(std_tables: dict[str, DataFrame]) -> DataFrame:
 
 def email_case_conflicts(std_tables: dict[str, DataFrame]) -> DataFrame:
     """Normalized emails spelled in more than one raw way."""
-    emails = feed_emails(std_tables)
-    return (emails.groupBy(unicode_normalized_email(F.col("email")).alias("normalized_email"))
+    # Pre-aggregate to one row per (normalized, raw, feed) so that a hot
+    # address (a placeholder on many rows) is one row per task before the
+    # final grouping, and the distinct count runs over spellings, not rows.
+    spelled = (feed_emails(std_tables)
+               .groupBy(unicode_normalized_email(F.col("email")).alias("normalized_email"),
+                        "email", "feed")
+               .agg(F.count(F.lit(1)).alias("n")))
+    return (spelled.groupBy("normalized_email")
             .agg(F.count_distinct("email").alias("spellings"),
                  F.array_sort(F.collect_set("feed")).alias("feeds"),
-                 F.count(F.lit(1)).alias("rows"))
+                 F.sum("n").alias("rows"))
             .filter(F.col("spellings") >= 2))
 
 

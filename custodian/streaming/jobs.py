@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodian.session import run_folder
+from custodian.streaming import history as HS
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
 from custodian.streaming import upsert as UP
@@ -89,3 +90,8 @@ def golden_record_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "golden_upsert")
     return UP.golden_record_upsert(spark, root, f"{base}/state", f"{base}/checkpoint")
 
+
+
+def contact_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "contact_history")
+    return HS.contact_history_scd2(spark, root, f"{base}/state", f"{base}/checkpoint")

@@ -62,3 +62,15 @@ def test_change_log_replays_to_gold_on_any_day(spark, small_root):
     base = os.path.join(spark.conf.get("spark.checkpoint.dir"), "t_log", uuid.uuid4().hex)
     _split_by_day(spark, small_root, base, until=mid)
     assert _bag_equal(_state_from_log(log, mid), _long(jobs.golden_customer_records(spark, base)))
+
+
+def test_history_upserted_per_batch_equals_batch_history(spark, small_root):
+    from custodian.streaming import history as HS
+    base = os.path.join(spark.conf.get("spark.checkpoint.dir"), "t_hist", uuid.uuid4().hex)
+    _split_by_day(spark, small_root, f"{base}/landing")
+    # Files arrive a few landing days at a time, and versions reach the history
+    # out of updated_at order, so later batches re-open and re-close intervals.
+    got = HS.contact_history_scd2(spark, f"{base}/landing", f"{base}/s", f"{base}/c",
+                                  max_files_per_trigger=5)
+    want = jobs.contact_history_scd2(spark, small_root)
+    assert _bag_equal(got, want.select(*got.columns))
