@@ -54,13 +54,14 @@ def marketing_snapshot_diff(leads: DataFrame) -> DataFrame:
     """
     states = lead_day_states(leads)
     days = states.select("dt").distinct()
-    nxt = days.withColumn("next_dt", F.lead("dt").over(Window.orderBy("dt")))
-    first_day = days.agg(F.min("dt").alias("first_dt"))
+    # One row per snapshot day: small enough to broadcast whatever the data size.
+    nxt = (days.withColumn("next_dt", F.lead("dt").over(Window.orderBy("dt")))
+           .filter(F.col("next_dt").isNotNull()))
     prev = (states.join(F.broadcast(nxt), "dt")
-            .filter(F.col("next_dt").isNotNull())
             .select("lead_id", F.col("next_dt").alias("dt"),
                     *[F.col(a).alias(f"p_{a}") for a in LEAD_ATTRS], F.lit(True).alias("p_here")))
-    cur = (states.crossJoin(F.broadcast(first_day)).filter(F.col("dt") > F.col("first_dt"))
+    later_days = nxt.select(F.col("next_dt").alias("dt"))
+    cur = (states.join(F.broadcast(later_days), "dt", "left_semi")
            .select("lead_id", "dt", *LEAD_ATTRS, F.lit(True).alias("c_here")))
     both = cur.join(prev, ["lead_id", "dt"], "full")
     changed = F.array_compact(F.array(*[F.when(~F.col(a).eqNullSafe(F.col(f"p_{a}")), F.lit(a))
