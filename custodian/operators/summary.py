@@ -20,9 +20,9 @@ def customer_summary(candidates: DataFrame, invoices: DataFrame) -> DataFrame:
                     .agg(F.sum("amount").cast("decimal(22,2)").alias("total"),
                          F.count_if(F.col("status") == "PAST_DUE").alias("past_due")))
     billed = (per_currency.groupBy("customer_unique_id")
-              .agg(F.map_from_entries(F.collect_list(
+              .agg(F.map_from_entries(F.array_sort(F.collect_list(
                   F.when(F.col("currency").isNotNull(),
-                         F.struct("currency", F.coalesce("total", F.lit(0).cast("decimal(22,2)")))))
+                         F.struct("currency", F.coalesce("total", F.lit(0).cast("decimal(22,2)"))))))
               ).alias("billed"),
                   F.sum("past_due").alias("past_due_invoices")))
     empty = F.create_map().cast("map<string,decimal(22,2)>")
