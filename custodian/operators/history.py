@@ -17,10 +17,16 @@ def latest_contact_version(crm_std: DataFrame) -> DataFrame:
     Struct comparison puts NULL lowest, which is the order the rule wants, and
     the ``max`` aggregates partially before the shuffle.
     """
-    best = F.max(F.struct("updated_at", "dt", *CONTACT_ATTRS))
-    agg = (crm_std.filter(F.col("contact_id").isNotNull()).groupBy("contact_id")
-           .agg(best.alias("b"), F.count_distinct("updated_at").alias("versions"),
-                F.count(F.lit(1)).alias("lines")))
+    # Two partial aggregations instead of a distinct count: first one row per
+    # (contact, updated_at), then one row per contact.
+    per_version = (crm_std.filter(F.col("contact_id").isNotNull())
+                   .groupBy("contact_id", "updated_at")
+                   .agg(F.max(F.struct("dt", *CONTACT_ATTRS)).alias("v"),
+                        F.count(F.lit(1)).alias("n")))
+    best = F.max(F.struct("updated_at", *[F.col(f"v.{c}").alias(c) for c in ("dt", *CONTACT_ATTRS)]))
+    agg = (per_version.groupBy("contact_id")
+           .agg(best.alias("b"), F.count("updated_at").alias("versions"),
+                F.sum("n").cast("bigint").alias("lines")))
     return agg.select(F.col("b.account_id"), F.col("b.address"), F.col("b.city"), "contact_id",
                       F.col("b.email"), F.col("b.first_name"), F.col("b.last_name"),
                       F.col("b.phone"), F.col("b.country_code"), F.col("b.postal_code"),
@@ -37,10 +43,11 @@ def lead_day_states(leads: DataFrame) -> DataFrame:
 
 def latest_lead_snapshot(leads: DataFrame) -> DataFrame:
     """Latest state of every lead across daily full snapshots."""
+    states = lead_day_states(leads)
     best = F.max(F.struct("dt", *LEAD_ATTRS))
-    agg = (leads.filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
+    agg = (states.groupBy("lead_id")
            .agg(best.alias("b"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
-                F.count_distinct("dt").alias("snapshots")))
+                F.count("dt").alias("snapshots")))
     return agg.select("lead_id", *[F.col(f"b.{a}").alias(a) for a in LEAD_ATTRS],
                       "first_dt", "last_dt", "snapshots")
 

@@ -10,10 +10,16 @@ from custodian.functions import draw
 
 def customer_summary(candidates: DataFrame, invoices: DataFrame) -> DataFrame:
     """Record counts per source and billed totals per currency for every customer id."""
-    counts = (candidates.groupBy("customer_unique_id")
-              .agg(*[F.count_distinct(F.when(F.col("source") == s, F.col("record_id"))).alias(n)
+    records = (candidates.filter(F.col("record_id").isNotNull())
+               .select("customer_unique_id", "source", "record_id").distinct())
+    counts = (records.groupBy("customer_unique_id")
+              .agg(*[F.count_if(F.col("source") == s).alias(n)
                      for s, n in (("crm", "contacts"), ("billing", "invoices"),
                                   ("support", "tickets"), ("marketing", "leads"))]))
+    ids = candidates.select("customer_unique_id").distinct()
+    counts = ids.join(counts, "customer_unique_id", "left").select(
+        "customer_unique_id", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n)
+                                for n in ("contacts", "invoices", "tickets", "leads")])
     per_currency = (invoices.filter(F.col("account_id").isNotNull())
                     .groupBy(F.col("account_id").cast("string").alias("customer_unique_id"),
                              "currency")
