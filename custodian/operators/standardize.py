@@ -2,7 +2,7 @@
 
 Each standardizer is one projection: fields are flattened, renamed, cast with
 strict rules (a malformed id becomes NULL and is caught by the quality rules)
-and lower-cased where the feed's contract says so.  Nothing is trimmed.
+and lower-cased where the feed's rules say so.  Nothing is trimmed.
 No shuffle happens here.
 """
 
