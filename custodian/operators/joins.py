@@ -46,3 +46,24 @@ def full_outer_join(left: DataFrame, right: DataFrame, left_key: Column,
     return (matched
             .unionByName(left_only.select(*lcols, *_nulls_like(right, rcols)))
             .unionByName(right_only.select(*_nulls_like(left, lcols), *rcols)))
+
+
+def left_outer_join(left: DataFrame, right: DataFrame, left_key: Column,
+                    right_key: Column) -> DataFrame:
+    """Bag-equal to ``left.join(right, left_key == right_key, "left")``.
+
+    Built from an inner join (splittable on either side) and an anti join of
+    the left side against the right side's distinct keys, so a key that is hot
+    on the right side does not put all of its rows into one task either.
+    """
+    lcols, rcols = left.columns, right.columns
+    clash = set(lcols) & set(rcols)
+    if clash:
+        raise ValueError(f"columns on both sides: {sorted(clash)}")
+    lk, rk = "__left_key", "__right_key"
+    lt = left.withColumn(lk, left_key)
+    rt = right.withColumn(rk, right_key)
+    matched = lt.join(rt, F.col(lk) == F.col(rk), "inner").select(*lcols, *rcols)
+    r_keys = rt.select(F.col(rk)).filter(F.col(rk).isNotNull()).distinct()
+    left_only = lt.join(r_keys, F.col(lk) == F.col(rk), "left_anti")
+    return matched.unionByName(left_only.select(*lcols, *_nulls_like(right, rcols)))

@@ -71,25 +71,46 @@ def _pad(df: DataFrame, like: list[DataFrame], order: list[str]) -> DataFrame:
     return df.select(*[F.col(n) if n in have else F.lit(None).cast(types[n]).alias(n) for n in order])
 
 
+def _padded(side: DataFrame, key: str, anchor_keys: DataFrame) -> DataFrame:
+    """``side`` plus one all-NULL row for every anchor key it lacks, joinable on ``__join``.
+
+    An inner join against the padded side equals a left outer join against
+    the side itself, and inner joins can be split by adaptive execution on
+    either input when a key is hot.
+    """
+    side_keys = side.select(F.col(key).alias("__join")).distinct()
+    missing = anchor_keys.join(side_keys, "__join", "left_anti")
+    pads = missing.select(*_nulls(side), "__join")
+    return side.withColumn("__join", F.col(key)).unionByName(pads)
+
+
+def _nulls(df: DataFrame) -> list[Column]:
+    return [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+
+
 def link_accounts(c: DataFrame, b: DataFrame, s: DataFrame) -> DataFrame:
     """CRM, billing and support linked on account, as two full outer joins in order.
 
-    Both joins use the CRM account as the left key, so they reduce to one
-    co-partitioned pass: CRM rows left-joined to billing and support on
-    account, plus billing and support rows of accounts without a CRM row
-    (anti joins against distinct CRM accounts) and rows with a NULL account,
-    which never match and bypass the shuffle.
+    Both joins use the CRM account as the left key, so they reduce to CRM
+    rows joined to billing and then support on account, plus billing and
+    support rows of accounts without a CRM row (anti joins against distinct
+    CRM accounts) and rows with a NULL account, which never match and bypass
+    the shuffle.  The account joins are inner joins against sides padded with
+    one NULL row per CRM account they lack, so an account holding a large
+    share of any feed's rows is split across tasks.
     """
     order = c.columns + b.columns + s.columns
     ck, bk, sk = F.col("crm_account_id"), F.col("billing_account_id"), F.col("support_account_id")
     c_nn = c.filter(ck.isNotNull())
     b_nn = b.filter(bk.isNotNull())
     s_nn = s.filter(sk.isNotNull())
-    crm_keys = c_nn.select(ck.alias("__crm_key")).distinct()
-    with_crm = (c_nn.join(b_nn, ck == bk, "left")
-                .join(s_nn, ck == sk, "left"))
-    billing_only = b_nn.join(crm_keys, bk == F.col("__crm_key"), "left_anti")
-    support_only = s_nn.join(crm_keys, sk == F.col("__crm_key"), "left_anti")
+    crm_keys = c_nn.select(ck.alias("__join")).distinct()
+    with_billing = (c_nn.join(_padded(b_nn, "billing_account_id", crm_keys),
+                              ck == F.col("__join"), "inner").drop("__join"))
+    with_crm = (with_billing.join(_padded(s_nn, "support_account_id", crm_keys),
+                                  ck == F.col("__join"), "inner").drop("__join"))
+    billing_only = b_nn.join(crm_keys, bk == F.col("__join"), "left_anti")
+    support_only = s_nn.join(crm_keys, sk == F.col("__join"), "left_anti")
     parts = [with_crm, c.filter(ck.isNull()), billing_only, b.filter(bk.isNull()),
              support_only, s.filter(sk.isNull())]
     out = _pad(parts[0], [c, b, s], order)

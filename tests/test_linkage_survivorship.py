@@ -115,3 +115,15 @@ def test_golden_ignores_duplicates_and_order(spark):
     once = _gold(spark, rows)
     twice = _gold(spark, list(reversed(rows + rows)))
     assert once == twice
+
+
+def test_left_outer_join_equals_native(spark):
+    from custodian.operators.joins import left_outer_join
+    rnd = random.Random(11)
+    left = [(rnd.choice([None, 1, 2, 3, 3, 3]), i) for i in range(50)]
+    right = [(rnd.choice([None, 3, 3, 3, 4]), i) for i in range(30)]
+    lt = spark.createDataFrame(left, "lk int, lv int")
+    rt = spark.createDataFrame(right, "rk int, rv int")
+    ours = left_outer_join(lt, rt, F.col("lk"), F.col("rk"))
+    native = lt.join(rt, lt.lk == rt.rk, "left").select("lk", "lv", "rk", "rv")
+    assert ours.exceptAll(native).count() == 0 and native.exceptAll(ours).count() == 0
