@@ -125,3 +125,33 @@ def stream_table(spark: SparkSession, source: str, source_schema: T.StructType,
         writer = writer.partitionBy(*partition_by)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def ingest_files(spark: SparkSession, path: str, feed: str, target: str, checkpoint: str,
+                 glob: str | None = None, max_files_per_trigger: int | None = None):
+    """Load new landing *files* of a text feed into its bronze table.
+
+    The same bronze parsing as :func:`ingest_bronze`, fed by the files
+    themselves instead of a landing table.  Marketing files are bound to
+    their own header line inside each micro-batch; each batch goes to its own
+    ``batch_id`` partition with dynamic overwrite, so a replayed batch
+    replaces its output instead of adding it twice.
+    """
+    from custodian.streaming.sources import text_file_stream
+
+    lines = text_file_stream(spark, path, glob, max_files_per_trigger=max_files_per_trigger)
+    if feed == "marketing":
+        def write(batch: DataFrame, batch_id: int) -> None:
+            out = B.stamp_ingestion(B.bronze_marketing(batch), "date").withColumn(
+                "batch_id", F.lit(batch_id).cast("bigint"))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ingestion_date", "batch_id").parquet(target))
+        query = (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    else:
+        out = B.stamp_ingestion(parse_landing(feed, lines), "date")
+        query = (out.writeStream.format("parquet").partitionBy("ingestion_date")
+                 .option("checkpointLocation", checkpoint).option("path", target)
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query

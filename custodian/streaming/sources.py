@@ -35,3 +35,32 @@ def landing_stream(spark: SparkSession, root: str, feed: str,
 def table_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Rows newly appended to a Parquet table written by a stream or batch job."""
     return spark.readStream.schema(like.schema).parquet(path)
+
+
+def text_file_stream(spark: SparkSession, path: str, glob: str | None = None,
+                     partition_column: str = "dt",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing records read from real text files (JSON lines or CSV) in dated folders.
+
+    Each file is read whole so that its lines keep their 0-based numbers
+    (a file is one task's work); ``source_file`` is the file's path and
+    ``landed_at`` its modification time.  ``glob`` (relative to ``path``)
+    reaches files below extra folder levels, such as ``dt=*/*.jsonl/*``.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("value", T.StringType()),
+                           T.StructField(partition_column, T.DateType())])
+    reader = (spark.readStream.schema(schema).format("text").option("wholetext", True)
+              .option("basePath", path))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(f"{path.rstrip('/')}/{glob}" if glob else path)
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    return files.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.posexplode(F.split(body, "\n")).alias("line_no", "value"),
+        F.col(partition_column).alias("dt"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    ).select("source_file", F.col("line_no").cast("bigint"), "dt", "landed_at", "value")
