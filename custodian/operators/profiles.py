@@ -163,10 +163,6 @@ def dq_undecided_rows(std_tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(out)
 
 
-def landing_records(feed: str, landing: DataFrame) -> DataFrame:
-    """Records as a landing reader sees them: marketing headers (line 0) dropped."""
-    return landing.filter(F.col("line_no") > 0) if feed == "marketing" else landing
-
 
 def landing_row_counts(landings: dict[str, DataFrame]) -> DataFrame:
     out = []
@@ -278,12 +274,6 @@ def marketing_header_drift_report(marketing_landing: DataFrame) -> DataFrame:
                     "data_lines", "first_dt", "last_dt"))
 
 
-def record_status_counts(std: DataFrame, feed: str, keys: list[str]) -> DataFrame:
-    """valid / quarantined / undecided counts of standardized rows per key."""
-    p = feed_invalid(feed)
-    return std.groupBy(*keys).agg(F.count_if(~p).alias("valid"), F.count_if(p).alias("quarantined"),
-                                  F.count_if(p.isNull()).alias("undecided"))
-
 
 # Reference SQL (DuckDB dialect) of the landing audits, an independent check.
 LANDING_ROW_COUNTS_SQL = """

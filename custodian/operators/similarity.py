@@ -12,8 +12,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +101,3 @@ def fuzzy_duplicate_candidates(contacts: DataFrame, threshold: float = 0.8) -> D
     return pairs.select(F.col("id_a").alias("contact_id_a"), F.col("id_b").alias("contact_id_b"),
                         "similarity")
 
-
-def required_overlap(length: int, threshold: float) -> int:
-    """Tokens a set of this size must share with a set at Jaccard >= threshold."""
-    return length - int(math.ceil(length * threshold)) + 1
