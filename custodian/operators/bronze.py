@@ -182,9 +182,10 @@ def with_file_header(lines: DataFrame) -> DataFrame:
 def _bind(names: tuple[str, ...]) -> Column:
     """Field of the first header position whose name is in ``names``; NULL if none."""
     header, fields = F.col("_header"), F.col("_fields")
-    positions = [F.array_position(header, F.lit(n)) for n in names]
-    pos = F.least(*[F.when(p > 0, p) for p in positions]) if len(positions) > 1 else \
-        F.when(positions[0] > 0, positions[0])
+    # array_position is 1-based and 0 when absent; least() skips the NULLs.
+    found = [F.when(F.array_position(header, F.lit(n)) > 0, F.array_position(header, F.lit(n)))
+             for n in names]
+    pos = F.least(*found) if len(found) > 1 else found[0]
     return F.when(pos.isNotNull() & (pos <= F.size(fields)), F.element_at(fields, pos.cast("int")))
 
 
