@@ -54,35 +54,35 @@ def std_support(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crm_valid_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).valid("crm")
+    return Layers(spark, root, materialize=True).valid("crm")
 
 
 def crm_quarantine_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).quarantine("crm")
+    return Layers(spark, root, materialize=True).quarantine("crm")
 
 
 def marketing_valid_leads(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).valid("marketing")
+    return Layers(spark, root, materialize=True).valid("marketing")
 
 
 def marketing_quarantine_leads(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).quarantine("marketing")
+    return Layers(spark, root, materialize=True).quarantine("marketing")
 
 
 def billing_valid_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).valid("billing")
+    return Layers(spark, root, materialize=True).valid("billing")
 
 
 def billing_quarantine_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).quarantine("billing")
+    return Layers(spark, root, materialize=True).quarantine("billing")
 
 
 def support_valid_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).valid("support")
+    return Layers(spark, root, materialize=True).valid("support")
 
 
 def support_quarantine_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).quarantine("support")
+    return Layers(spark, root, materialize=True).quarantine("support")
 
 
 def marketing_header_repair(spark: SparkSession, root: str) -> DataFrame:
@@ -94,28 +94,28 @@ def marketing_header_repair(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def dq_undecided_rows(spark: SparkSession, root: str) -> DataFrame:
-    return P.dq_undecided_rows(_silver(Layers(spark, root)))
+    return P.dq_undecided_rows(_silver(Layers(spark, root, materialize=True)))
 
 
 def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return P.quarantine_reasons(_silver(Layers(spark, root)))
+    return P.quarantine_reasons(_silver(Layers(spark, root, materialize=True)))
 
 
 def dq_rule_failure_counts(spark: SparkSession, root: str) -> DataFrame:
-    return P.dq_rule_failure_counts(_silver(Layers(spark, root)))
+    return P.dq_rule_failure_counts(_silver(Layers(spark, root, materialize=True)))
 
 
 def feed_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.feed_null_profile(_silver(Layers(spark, root)))
+    return P.feed_null_profile(_silver(Layers(spark, root, materialize=True)))
 
 
 def phone_quality_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return P.phone_quality_breakdown(layers.std("crm"), layers.std("billing"))
 
 
 def email_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return P.email_case_conflicts(_silver(Layers(spark, root)))
+    return P.email_case_conflicts(_silver(Layers(spark, root, materialize=True)))
 
 
 def file_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +184,7 @@ def lead_account_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_account_records(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return LK.orphan_account_records(layers.valid("crm"), layers.valid("billing"),
                                      layers.valid("support"))
 
@@ -200,7 +200,7 @@ def golden_customer_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return BL.invoice_dedup(Layers(spark, root).valid("billing"))
+    return BL.invoice_dedup(Layers(spark, root, materialize=True).valid("billing"))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -215,27 +215,27 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_monthly_billing(spark: SparkSession, root: str) -> DataFrame:
-    return BL.account_monthly_billing(BL.invoice_dedup(Layers(spark, root).valid("billing")))
+    return BL.account_monthly_billing(BL.invoice_dedup(Layers(spark, root, materialize=True).valid("billing")))
 
 
 def past_due_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return BL.past_due_exposure(BL.invoice_dedup(Layers(spark, root).valid("billing")))
+    return BL.past_due_exposure(BL.invoice_dedup(Layers(spark, root, materialize=True).valid("billing")))
 
 
 def top_customers_by_billed_amount(spark: SparkSession, root: str) -> DataFrame:
-    return BL.top_customers_by_billed_amount(BL.invoice_dedup(Layers(spark, root).valid("billing")))
+    return BL.top_customers_by_billed_amount(BL.invoice_dedup(Layers(spark, root, materialize=True).valid("billing")))
 
 
 def approx_distinct_emails(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_distinct_emails(P.feed_emails(_silver(Layers(spark, root))))
+    return A.approx_distinct_emails(P.feed_emails(_silver(Layers(spark, root, materialize=True))))
 
 
 def approx_invoice_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_invoice_amount_quantiles(BL.invoice_dedup(Layers(spark, root).valid("billing")))
+    return A.approx_invoice_amount_quantiles(BL.invoice_dedup(Layers(spark, root, materialize=True).valid("billing")))
 
 
 def approx_top_email_domains(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_email_domains(P.feed_emails(_silver(Layers(spark, root))))
+    return A.top_email_domains(P.feed_emails(_silver(Layers(spark, root, materialize=True))))
 
 
 # --- histories ---------------------------------------------------------------
@@ -253,13 +253,13 @@ def marketing_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return H.contact_history_scd2(H.contact_versions(Layers(spark, root).std("crm")))
+    return H.contact_history_scd2(H.contact_versions(Layers(spark, root, materialize=True).std("crm")))
 
 
 # --- profiles and reviews ----------------------------------------------------
 
 def sample_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return SM.sample_accounts(Layers(spark, root).std("crm"))
+    return SM.sample_accounts(Layers(spark, root, materialize=True).std("crm"))
 
 
 def _one_ticket_each(support_valid: DataFrame) -> DataFrame:
@@ -269,29 +269,29 @@ def _one_ticket_each(support_valid: DataFrame) -> DataFrame:
 
 
 def support_ticket_profile(spark: SparkSession, root: str) -> DataFrame:
-    return SM.support_ticket_profile(Layers(spark, root).valid("support"))
+    return SM.support_ticket_profile(Layers(spark, root, materialize=True).valid("support"))
 
 
 def campaign_lead_conversion(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return SM.campaign_lead_conversion(latest_lead_snapshot(spark, root), layers.valid("crm"),
                                        layers.valid("billing"))
 
 
 def shared_email_groups(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return P.shared_email_groups(layers.valid("crm"), layers.valid("billing"),
                                  layers.valid("support"))
 
 
 def contact_point_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     return P.contact_point_conflicts(layers.valid("crm"), layers.valid("billing"),
                                      layers.valid("support"))
 
 
 def support_merge_roots(spark: SparkSession, root: str) -> DataFrame:
-    return G.support_merge_roots(_one_ticket_each(Layers(spark, root).valid("support")))
+    return G.support_merge_roots(_one_ticket_each(Layers(spark, root, materialize=True).valid("support")))
 
 
 def _identity_nodes(spark: SparkSession, root: str) -> DataFrame:
