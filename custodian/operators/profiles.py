@@ -299,3 +299,23 @@ SELECT feed, source_file, dt, landed_at, records,
        CAST(CAST(timezone('UTC', landed_at) AS DATE) - dt AS INTEGER) AS lag_days
 FROM f
 """
+
+PHONE_QUALITY_BREAKDOWN_SQL = r"""
+WITH crm AS (
+  SELECT coalesce(json_extract_string(value, '$.contact.phone_primary'),
+                  json_extract_string(value, '$.contact.primary_phone')) AS phone
+  FROM crm_landing
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+phones AS (
+  SELECT 'crm' AS feed, phone FROM crm
+  UNION ALL
+  SELECT 'billing' AS feed, phone FROM billing_landing)
+SELECT feed,
+       CASE WHEN phone IS NULL THEN 'missing'
+            WHEN regexp_matches(phone, '[A-Za-z]') THEN 'has_letters'
+            WHEN regexp_matches(phone, '^\+1[0-9]{10}$') THEN 'e164'
+            ELSE 'other' END AS phone_class,
+       count(*) AS rows, count(DISTINCT phone) AS distinct_phones
+FROM phones
+GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ CASES = {
                                        BL.TOP_CUSTOMERS_BY_BILLED_AMOUNT_SQL),
     "landing_row_counts": (jobs.landing_row_counts, P.LANDING_ROW_COUNTS_SQL),
     "landing_file_inventory": (jobs.landing_file_inventory, P.LANDING_FILE_INVENTORY_SQL),
+    "phone_quality_breakdown": (jobs.phone_quality_breakdown, P.PHONE_QUALITY_BREAKDOWN_SQL),
 }
 
 
