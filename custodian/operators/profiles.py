@@ -305,7 +305,7 @@ WITH crm AS (
   SELECT coalesce(json_extract_string(value, '$.contact.phone_primary'),
                   json_extract_string(value, '$.contact.primary_phone')) AS phone
   FROM crm_landing
-  WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END),
 phones AS (
   SELECT 'crm' AS feed, phone FROM crm
   UNION ALL
@@ -319,3 +319,11 @@ SELECT feed,
 FROM phones
 GROUP BY ALL
 """
+
+CORRUPT_LANDING_LINES_SQL = """
+SELECT 'crm' AS feed, source_file, line_no, dt, landed_at, value FROM crm_landing
+WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+UNION ALL
+SELECT 'support', source_file, line_no, dt, landed_at, value FROM support_landing
+WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+"""

@@ -23,6 +23,7 @@ CASES = {
     "landing_row_counts": (jobs.landing_row_counts, P.LANDING_ROW_COUNTS_SQL),
     "landing_file_inventory": (jobs.landing_file_inventory, P.LANDING_FILE_INVENTORY_SQL),
     "phone_quality_breakdown": (jobs.phone_quality_breakdown, P.PHONE_QUALITY_BREAKDOWN_SQL),
+    "corrupt_landing_lines": (jobs.corrupt_landing_lines, P.CORRUPT_LANDING_LINES_SQL),
 }
 
 
