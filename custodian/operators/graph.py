@@ -19,7 +19,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def support_merge_roots(tickets: DataFrame, max_rounds: int = 64) -> DataFrame:
+def support_merge_roots(tickets: DataFrame) -> DataFrame:
     """Resolve merge chains by pointer doubling.
 
     ``tickets`` has one row per ticket with ``ticket_id``, ``account_id`` and
@@ -49,8 +49,7 @@ def support_merge_roots(tickets: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.least(F.col("ticket_id"), F.coalesce(F.col("target"), F.col("ticket_id"))).alias("path_min"))
     state = _cut(state)
     jump = 1
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         open_rows = state.filter(F.col("end").isNull()).limit(1).count()
         if open_rows == 0 or jump > total:
             break
@@ -67,7 +66,6 @@ def support_merge_roots(tickets: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(is_open, F.least("path_min", "n_min")).otherwise(F.col("path_min")).alias("path_min"))
         state = _cut(state)
         jump *= 2
-        rounds += 1
     # Open tickets landed inside their cycle; a node inside a cycle saw the
     # whole cycle once the jump covered every ticket.
     cyc = state.filter(F.col("end").isNull())
@@ -84,26 +82,51 @@ def support_merge_roots(tickets: DataFrame, max_rounds: int = 64) -> DataFrame:
     return finished.unionByName(opened)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node of each component of a bipartite node-value graph.
+def pair_components(pairs: DataFrame) -> DataFrame:
+    """(node, component) for every node of an edge list: its component's smallest node.
 
-    ``edges`` has ``node`` and ``value``.  Labels start as the node itself and
-    alternate: a value takes the minimum label of its nodes, a node the
-    minimum label of its values.  Minimum aggregates combine on the map side,
-    so a value shared by very many nodes is cheap.  Stops when no label moves.
+    ``pairs`` has two columns of one type; self-links only make their node
+    known.  Alternates large-star and small-star steps: each node links its
+    larger neighbours, then its smaller ones, to the smallest it knows.  Paths
+    halve in every round, so a chain of n nodes takes about log2(n) rounds, and
+    the edge list never grows.  Ends when a round changes no edge.
     """
-    edges = _cut(edges.select("node", "value").distinct())
-    labels = _cut(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        vlab = (edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel")))
-        new = (edges.join(vlab, "value").groupBy("node").agg(F.min("vlabel").alias("label")))
-        new = _cut(new)
-        moved = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                 .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if moved == 0:
+    first, second = pairs.columns
+    nodes = pairs.select(F.col(first).alias("node")).union(pairs.select(second)).distinct()
+    edges = _cut(pairs.filter(F.col(first) != F.col(second))
+                 .select(F.greatest(first, second).alias("hi"), F.least(first, second).alias("lo"))
+                 .distinct())
+    state = None
+    while True:
+        both = edges.union(edges.select("lo", "hi")).toDF("at", "to")
+        least = both.groupBy("at").agg(F.min("to").alias("low"))
+        large = (both.join(least, "at").filter(F.col("to") > F.col("at"))
+                 .select(F.col("to").alias("hi"), F.least("at", "low").alias("lo")).distinct())
+        low = large.groupBy("hi").agg(F.min("lo").alias("low"))
+        small = large.join(low, "hi").select(
+            F.explode(F.array(F.struct("hi", F.col("low").alias("lo")),
+                              F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")))).alias("e"))
+        edges = _cut(small.select("e.hi", "e.lo").filter(F.col("hi") > F.col("lo")).distinct())
+        # Equal edge lists have equal counts and checksums.
+        found = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")),
+                                F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)"))).first())
+        if found == state:
             break
-    return labels
+        state = found
+    return (nodes.join(edges, F.col("node") == F.col("hi"), "left")
+            .select("node", F.coalesce("lo", "node").alias("component")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node (``label``) of each component of a bipartite node-value graph.
+
+    A value links its nodes to the smallest of them, so a value shared by very
+    many nodes costs one link per node.
+    """
+    edges = edges.select("node", "value").distinct()
+    smallest = edges.groupBy("value").agg(F.min("node").alias("first"))
+    links = edges.join(smallest, "value").select("node", "first")
+    return pair_components(links).withColumnRenamed("component", "label")
 
 
 def identity_nodes(crm_valid: DataFrame, billing_valid: DataFrame, support_valid: DataFrame,
