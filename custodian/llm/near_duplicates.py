@@ -104,8 +104,8 @@ def parity_sketch(features: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _sketch_bits(band: int) -> int:
-    """A power of two of at least 64, at or above the sizes of the band below."""
-    return 1 << max(6, band + 1)
+    """A power of two about four times the size: enough that few features meet in a bucket."""
+    return 1 << max(6, band + 3)
 
 
 def _feature_sets(texts: pa.Array, hasher: WordHasher, words: int) -> Iterator[tuple[int, np.ndarray]]:
