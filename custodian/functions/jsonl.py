@@ -17,10 +17,27 @@ from pyspark.sql import functions as F
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
+#: Only what the JSON standard allows counts as JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_map(col: Column) -> Column:
     """Top-level members as map<string,string>: strings unquoted, other values
     as compact JSON text.  NULL when the text does not start with an object."""
-    return F.from_json(col, "map<string,string>")
+    return F.from_json(col, "map<string,string>", STRICT)
+
+
+def unique_entries(entries: Column) -> Column:
+    """Entries (key, value) without those whose key comes again later: the last one counts."""
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+
+
+def unique_members(members: Column) -> Column:
+    """A parsed map in which every key occurs once."""
+    keys = F.map_keys(members)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys),
+                  F.map_from_entries(unique_entries(F.map_entries(members)))).otherwise(members)
 
 
 def _count(text: Column, char: str) -> Column:
@@ -30,7 +47,7 @@ def _count(text: Column, char: str) -> Column:
 def is_single_json_object(col: Column) -> Column:
     """True when the text is exactly one JSON object (white space allowed around it)."""
     skeleton = F.regexp_replace(col, _STRING_LITERAL, '""')
-    wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", STRICT)
     balanced = (_count(skeleton, "{") == _count(skeleton, "}")) & (
         _count(skeleton, "[") == _count(skeleton, "]"))
     return F.coalesce(

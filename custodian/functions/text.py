@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regex: ASCII white space at either end of a string.
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"^\s+|\s+\z"
 
 
 def lower_text(col: Column) -> Column:
@@ -31,7 +31,7 @@ def strict_int(col: Column) -> Column:
     first; ``try_cast`` turns out-of-range values into NULL.
     """
     text = col.cast("string")
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def has_ascii_letter(col: Column) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.functions import is_single_json_object, json_map, parse_iso_utc, split_csv_line
+from custodian.functions import (is_single_json_object, json_map, parse_iso_utc, split_csv_line,
+                                 unique_members)
 
 
 @dataclass(frozen=True)
@@ -140,9 +141,11 @@ def parse_json_lines(lines: DataFrame, spec: JsonSpec, keep: tuple[str, ...] = (
     staged = lines.select(*[F.col(k) for k in keep], "value",
                           is_single_json_object(F.col("value")).alias("__ok"))
     staged = staged.withColumn("__top", F.when(F.col("__ok"), json_map(F.col("value"))))
+    staged = staged.withColumn("__top", unique_members(F.col("__top")))
     for name in spec.structs:
         text = F.col("__top")[name]
         staged = staged.withColumn(f"__{name}", F.when(text.startswith("{"), json_map(text)))
+        staged = staged.withColumn(f"__{name}", unique_members(F.col(f"__{name}")))
     data, rescued = parse_json_fields(staged, spec)
     schema = spec.schema()
     cols = [data[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -190,11 +193,19 @@ def _bind(names: tuple[str, ...]) -> Column:
 
 
 def _rescued_fields() -> Column:
-    """Fields whose header name is not canonical, or beyond the header (as _c<pos>)."""
+    """Fields whose header name is not canonical; without a name, or with one that comes
+    again later in the header, as _c<pos>."""
     header, fields = F.col("_header"), F.col("_fields")
     canonical = F.array(*[F.lit(c) for c in MARKETING_COLUMNS])
+
+    def name(i: Column) -> Column:
+        return F.get(header, i)
+
+    def again(i: Column) -> Column:
+        return F.array_contains(F.slice(header, i + 2, F.size(header)), name(i))
+
     entries = F.transform(fields, lambda f, i: F.struct(
-        F.when(i < F.coalesce(F.size(header), F.lit(0)), F.element_at(header, i + 1))
+        F.when((name(i) != "") & (F.array_contains(canonical, name(i)) | ~F.coalesce(again(i), F.lit(False))), name(i))
          .otherwise(F.concat(F.lit("_c"), i.cast("string"))).alias("key"),
         f.alias("value")))
     kept = F.filter(entries, lambda e: ~F.array_contains(canonical, e["key"]))

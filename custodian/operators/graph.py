@@ -28,8 +28,8 @@ def support_merge_roots(tickets: DataFrame) -> DataFrame:
     still unfinished when the jump length exceeds the number of tickets are on
     or lead into a cycle; their root is the smallest ticket of that cycle.
     """
-    n = F.regexp_extract("merge_ref", r"^merged-into:([0-9]+)$", 1)
-    ptr = F.when(F.col("merge_ref").rlike(r"^merged-into:[0-9]+$"),
+    n = F.regexp_extract("merge_ref", r"^merged-into:([0-9]+)\z", 1)
+    ptr = F.when(F.col("merge_ref").rlike(r"^merged-into:[0-9]+\z"),
                  F.concat(F.col("account_id").cast("string"), F.lit("-"), n))
     nodes = tickets.select("ticket_id", ptr.alias("target"))
     ids = nodes.select(F.col("ticket_id").alias("target"), F.lit(True).alias("exists"))

@@ -51,7 +51,7 @@ def feed_null_profile(std_tables: dict[str, DataFrame]) -> DataFrame:
 def phone_class(col: Column) -> Column:
     return (F.when(col.isNull(), "missing")
             .when(col.rlike("[A-Za-z]"), "has_letters")
-            .when(col.rlike(r"^\+1[0-9]{10}$"), "e164")
+            .when(col.rlike(r"^\+1[0-9]{10}\z"), "e164")
             .otherwise("other"))
 
 
@@ -64,7 +64,7 @@ def phone_quality_breakdown(crm_std: DataFrame, billing_std: DataFrame) -> DataF
 
 def unicode_normalized_email(col: Column) -> Column:
     """Lower-cased (Unicode), then stripped of Unicode white space at both ends."""
-    return F.regexp_replace(F.lower(col), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(F.lower(col), r"(?U)^\s+|\s+\z", "")
 
 
 def feed_emails(std_tables: dict[str, DataFrame]) -> DataFrame:

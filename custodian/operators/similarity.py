@@ -58,10 +58,11 @@ def contact_profile(first: Column, last: Column, address: Column, postal: Column
 
 
 def shingles(col: Column, n: int = 3) -> Column:
-    """Distinct n-code-point substrings."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(col) - n + 1, F.lit(0))),
-        lambda i: F.substring(col, i, n)))
+    """Distinct n-code-point substrings; none of a shorter text."""
+    # sequence(1, 0) would count down, so short texts need their own case.
+    return F.when(F.length(col) >= n, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.length(col) - n + 1), lambda i: F.substring(col, i, n)))
+    ).otherwise(F.array().cast("array<string>"))
 
 
 def jaccard_pairs(records: DataFrame, threshold: float) -> DataFrame:

@@ -64,7 +64,7 @@ def support_ticket_profile(support_valid: DataFrame) -> DataFrame:
     issue = F.when(has_sep, F.regexp_extract(after, r"^(.*[A-Za-z0-9])", 1))
     rest_after_issue = F.substring(after, F.length(issue) + 1, 1 << 30)
     decorated = has_sep & F.coalesce(rest_after_issue.rlike(r"\S"), F.lit(False))
-    csat_num = F.when(F.col("csat").rlike("^[1-5]$"), F.col("csat").cast("int"))
+    csat_num = F.when(F.col("csat").rlike(r"^[1-5]\z"), F.col("csat").cast("int"))
     return (tickets.select(issue.alias("issue"), F.lower("priority").alias("priority"),
                            decorated.alias("decorated"),
                            F.col("ticket_text").contains("\n").alias("long_body"),

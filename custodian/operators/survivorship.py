@@ -47,18 +47,23 @@ DEFAULT_POLICY: dict[str, Rule] = {
 def load_policy(text: str) -> dict[str, Rule]:
     """Policy from YAML text of the form ``attr: {rule: name, source_priority: [..]}``.
 
-    The source name ``web`` means the marketing feed.
+    The attributes may stand below a top-level key ``survivorship``.  The source
+    name ``web`` means the marketing feed.  An unknown rule is an error.
     """
     import yaml
 
     raw = yaml.safe_load(text) or {}
+    raw = raw.get("survivorship", raw) or {}
     aliases = {"web": "marketing"}
     kinds = {"most_recent": "most_recent", "longest_string": "longest_string",
              "longest": "longest_string", "prefer_source": "prefer_source"}
     policy = {}
     for attr, spec in raw.items():
         spec = spec or {}
-        kind = kinds.get(spec.get("rule", "most_recent"), "most_recent")
+        rule = spec.get("rule", "most_recent")
+        if rule not in kinds:
+            raise ValueError(f"unknown survivorship rule for {attr}: {rule}")
+        kind = kinds[rule]
         prio = tuple(aliases.get(s, s) for s in spec.get("source_priority", []) or [])
         if attr == "updated_at" and kind == "most_recent" and not prio:
             kind = "latest"

@@ -71,14 +71,8 @@ class Layers:
         self._folder: str | None = None
 
     def landing(self, feed: str) -> DataFrame:
-        """The feed's landing records, spread over the cluster's cores when the
-        scan itself yields fewer splits (parsing is CPU-bound per line).  Large
-        inputs already split into many more partitions and are left alone."""
-        df = read_landing(self.spark, self.root, feed)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-        return df
+        """The feed's landing records, in the splits of their files."""
+        return read_landing(self.spark, self.root, feed)
 
     def bronze(self, feed: str, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
         return parse_landing(feed, self.landing(feed), keep)

@@ -40,8 +40,9 @@ def dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
     keep = []
     for ts in pdf["landed_at"]:
         ts = pd.Timestamp(ts)
-        keep.append(last is None or ts - last > WINDOW)
-        last = ts
+        # A line older than the state comes late: nothing before it is known.
+        keep.append(last is None or ts < last or ts - last > WINDOW)
+        last = ts if last is None else max(last, ts)
     expiry = int(last.timestamp() * 1000) + WINDOW_MS
     if expiry <= state.getCurrentWatermarkMs():
         state.remove()

@@ -60,12 +60,13 @@ def _bronze_columns(feed: str, spec: B.JsonSpec | None) -> Callable[[DataFrame],
     return build
 
 
-def bronze_marketing_stream(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
+def bronze_marketing_stream(lines: DataFrame, lateness: str = "365 days") -> DataFrame:
     """Marketing bronze rows of a landing stream, bound to each file's header.
 
     All lines of a landing file share its arrival time, so the header join
     includes arrival time as a key; with a watermark on it the join state of
-    a file is dropped once the watermark passes.
+    a file is dropped once the watermark passes.  Files that arrive out of
+    order by more than ``lateness`` would be lost, hence the long default.
     """
     from custodian.functions import split_csv_line
 

@@ -29,7 +29,7 @@ from custodian.operators.survivorship import (DEFAULT_POLICY, account_email_keys
                                               customer_candidates, golden_record)
 from custodian.plans.layers import standardize_landing
 from custodian.sources.landing import BILLING_LANDING_SCHEMA, FEEDS, landing_schema
-from custodian.streaming.sources import landing_stream
+from custodian.streaming.sources import landing_stream, path_exists
 from custodian.streaming.state import VersionedSnapshot
 
 GOLDEN_SCHEMA = T.StructType([
@@ -83,9 +83,9 @@ class GoldenState:
 
     def valid(self, feed: str, before: int | None = None, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or self.schemas.get(feed)
-        try:
+        if path_exists(self.spark, self.valid_path(feed)):
             df = self.spark.read.parquet(self.valid_path(feed))
-        except Exception:
+        else:
             return self.spark.createDataFrame([], schema.add(BATCH, T.LongType()) if schema else
                                               T.StructType([]))
         if before is not None:
