@@ -103,14 +103,14 @@ def gold_change_log(crm: DataFrame, billing: DataFrame, support: DataFrame,
         "id", "source", "record_time", "email", "phone", "first_name", "last_name", "updated_at",
         start.alias("avail"), F.col("end"))
     contrib = _union([
-        own.withColumn("end", F.lit(None).cast("date")),
-        lead_contrib,
-        leads.select(F.col("email").alias("id"), "source", "record_time", "email", "phone",
+        own.withColumns({"end": F.lit(None).cast("date"), "lead_only": F.lit(False)}),
+        lead_contrib.withColumn("lead_only", F.lit(False)),
+        leads.select(F.lit(True).alias("lead_only"), F.col("email").alias("id"), "source", "record_time", "email", "phone",
                      "first_name", "last_name", "updated_at", "avail",
                      F.lit(None).cast("date").alias("end")),
     ]).withColumn("kind", F.when(F.col("end").isNull(), "p").otherwise("t"))
     # Partial maxima per id, day and kind; ``end`` is one day per account for temporaries.
-    daily = (contrib.groupBy("id", "avail", "kind")
+    daily = (contrib.groupBy("id", "lead_only", "avail", "kind")
              .agg(*[F.max(rule_key(a, policy[a])).alias(f"k_{a}") for a in ATTRS],
                   F.max("end").alias("end")))
     # Lead-only ids exist while no account holds their email as a key.
@@ -119,36 +119,36 @@ def gold_change_log(crm: DataFrame, billing: DataFrame, support: DataFrame,
         F.col("email").alias("id"), F.col("end").alias("day"), F.lit(-1).alias("d"))
     email_ids = leads.select(F.col("email").alias("id")).distinct()
     key_events = (openings.unionByName(closings).join(email_ids, "id", "left_semi")
-                  .groupBy("id", "day").agg(F.sum("d").alias("d")))
-    ends = daily.filter(F.col("kind") == "t").select("id", F.col("end").alias("day"))
-    days = _union([daily.select("id", F.col("avail").alias("day")), ends,
-                   key_events.select("id", "day")]).distinct()
-    p = daily.filter(F.col("kind") == "p").select("id", F.col("avail").alias("day"),
+                  .groupBy("id", F.lit(True).alias("lead_only"), "day").agg(F.sum("d").alias("d")))
+    ends = daily.filter(F.col("kind") == "t").select("id", "lead_only", F.col("end").alias("day"))
+    step = ["id", "lead_only", "day"]
+    days = _union([daily.select("id", "lead_only", F.col("avail").alias("day")), ends,
+                   key_events.select(*step)]).distinct()
+    p = daily.filter(F.col("kind") == "p").select("id", "lead_only", F.col("avail").alias("day"),
                                                  *[F.col(f"k_{a}").alias(f"p_{a}") for a in ATTRS])
-    t = daily.filter(F.col("kind") == "t").select("id", F.col("avail").alias("day"),
+    t = daily.filter(F.col("kind") == "t").select("id", "lead_only", F.col("avail").alias("day"),
                                                  *[F.col(f"k_{a}").alias(f"t_{a}") for a in ATTRS],
                                                  F.col("end").alias("t_end"))
-    grid = (days.join(p, ["id", "day"], "left").join(t, ["id", "day"], "left")
-            .join(key_events, ["id", "day"], "left"))
-    w = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    is_email_id = F.col("id").contains("@")
+    grid = (days.join(p, step, "left").join(t, step, "left")
+            .join(key_events, step, "left"))
+    w = Window.partitionBy("id", "lead_only").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     grid = grid.select(
-        "id", "day",
+        *step,
         *[F.max(f"p_{a}").over(w).alias(f"rp_{a}") for a in ATTRS],
         *[F.max(f"t_{a}").over(w).alias(f"rt_{a}") for a in ATTRS],
         F.max("t_end").over(w).alias("t_end"),
         F.sum(F.coalesce("d", F.lit(0))).over(w).alias("active"),
         F.max(F.when(F.col("p_email").isNotNull() | F.col("t_email").isNotNull(), F.lit(1)))
         .over(w).alias("seen"))
-    exists = F.col("seen").isNotNull() & (~is_email_id | (F.col("active") == 0))
+    exists = F.col("seen").isNotNull() & (~F.col("lead_only") | (F.col("active") == 0))
     values = []
     for a in ATTRS:
         temp = F.when(F.col("t_end").isNull() | (F.col("day") < F.col("t_end")), F.col(f"rt_{a}"))
         best = F.greatest(F.col(f"rp_{a}"), temp)["value"]
         text = utc_text(best) if a == "updated_at" else best
         values.append(F.when(exists, text).alias(a))
-    states = grid.select("id", "day", *values)
-    w2 = Window.partitionBy("id").orderBy("day")
+    states = grid.select(*step, *values)
+    w2 = Window.partitionBy("id", "lead_only").orderBy("day")
     states = states.select("id", "day", *ATTRS, *[F.lag(a).over(w2).alias(f"old_{a}") for a in ATTRS])
     pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"old_{a}").alias("old_value"),
                                F.col(a).alias("new_value")) for a in ATTRS])

@@ -9,10 +9,13 @@ its columns under a source prefix.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodian.operators.joins import full_outer_join
+from custodian.operators.survivorship import account_email_keys, lead_customer_ids
 
 CRM_LINK = [("account_id", "account_id"), ("contact_id", "contact_id"), ("email", "email"),
             ("phone", "phone"), ("first_name", "first_name"), ("last_name", "last_name"),
@@ -41,11 +44,6 @@ def prefix_columns(df: DataFrame, prefix: str, renames: list[tuple[str, str]]) -
     return df.select(*[F.col(src).alias(prefix + dst) for src, dst in renames])
 
 
-def link_on_key(anchor: DataFrame, other: DataFrame, anchor_key: str, other_key: str) -> DataFrame:
-    """Full outer equi-join of two prefixed tables; both key columns are kept."""
-    return full_outer_join(anchor, other, F.col(anchor_key), F.col(other_key))
-
-
 def link_on_fallback(linked: DataFrame, other: DataFrame, candidates: list[str],
                      other_key: str) -> DataFrame:
     """Full outer join on the first non-NULL candidate column against ``other_key``."""
@@ -97,7 +95,9 @@ def link_accounts(c: DataFrame, b: DataFrame, s: DataFrame) -> DataFrame:
     CRM accounts) and rows with a NULL account, which never match and bypass
     the shuffle.  The account joins are inner joins against sides padded with
     one NULL row per CRM account they lack, so an account holding a large
-    share of any feed's rows is split across tasks.
+    share of any feed's rows is split across tasks.  Adaptive execution splits
+    a join only if no later join relies on its partitions; the second join
+    therefore compares accounts as bigint and shuffles for itself.
     """
     order = c.columns + b.columns + s.columns
     ck, bk, sk = F.col("crm_account_id"), F.col("billing_account_id"), F.col("support_account_id")
@@ -108,7 +108,8 @@ def link_accounts(c: DataFrame, b: DataFrame, s: DataFrame) -> DataFrame:
     with_billing = (c_nn.join(_padded(b_nn, "billing_account_id", crm_keys),
                               ck == F.col("__join"), "inner").drop("__join"))
     with_crm = (with_billing.join(_padded(s_nn, "support_account_id", crm_keys),
-                                  ck == F.col("__join"), "inner").drop("__join"))
+                                  ck.cast("bigint") == F.col("__join").cast("bigint"), "inner")
+                .drop("__join"))
     billing_only = b_nn.join(crm_keys, bk == F.col("__join"), "left_anti")
     support_only = s_nn.join(crm_keys, sk == F.col("__join"), "left_anti")
     parts = [with_crm, c.filter(ck.isNull()), billing_only, b.filter(bk.isNull()),
@@ -134,40 +135,58 @@ def customers_linkage_full(crm: DataFrame, billing: DataFrame, support: DataFram
                        stamp.alias("linkage_ingestion_date"))
 
 
-def linkage_source_mix(linkage: DataFrame) -> DataFrame:
-    """Rows and distinct ids per combination of sources present on a row."""
-    letters = F.concat(
-        F.when(F.col("crm_account_id").isNotNull(), "C").otherwise(""),
-        F.when(F.col("billing_account_id").isNotNull(), "B").otherwise(""),
-        F.when(F.col("support_ticket_id").isNotNull(), "S").otherwise(""),
-        F.when(F.col("marketing_lead_id").isNotNull(), "M").otherwise(""))
-    return (linkage.groupBy(letters.alias("sources"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("customer_unique_id").alias("customer_ids")))
-
-
-def customer_id_crosswalk(linkage: DataFrame) -> DataFrame:
-    """Distinct (source, record_id, customer_unique_id) over the linkage rows."""
-    pairs = F.array(
-        F.struct(F.lit("crm").alias("source"), F.col("crm_contact_id").alias("record_id")),
-        F.struct(F.lit("billing").alias("source"), F.col("billing_invoice_id").alias("record_id")),
-        F.struct(F.lit("support").alias("source"), F.col("support_ticket_id").alias("record_id")),
-        F.struct(F.lit("marketing").alias("source"), F.col("marketing_lead_id").alias("record_id")))
-    return (linkage.select(F.explode(pairs).alias("p"), "customer_unique_id")
-            .filter(F.col("p.record_id").isNotNull())
-            .select("p.source", "p.record_id", "customer_unique_id")
-            .distinct())
-
-
-def lead_account_matches(linkage: DataFrame) -> DataFrame:
+def _counted(df: DataFrame, prefix: str, email: str) -> DataFrame:
+    """Rows per (account, email) of a valid table, under its linkage prefix."""
+    return (df.groupBy(F.col("account_id").alias(f"{prefix}_account_id"), F.col(email).alias(f"{prefix}_email"))
+            .agg(F.count(F.lit(1)).alias(f"{prefix}_rows")))
+
+
+def linkage_source_mix(crm: DataFrame, billing: DataFrame, support: DataFrame,
+                       marketing: DataFrame) -> DataFrame:
+    """Linkage rows and distinct ids per combination of sources present on a row.
+
+    The linkage depends on accounts and emails alone, so it is made of their
+    distinct pairs; each result row stands for the product of the rows behind it.
+    """
+    leads = (marketing.groupBy(F.col("email").alias("marketing_email"))
+             .agg(F.count(F.lit(1)).alias("marketing_rows")))
+    accounts = link_accounts(_counted(crm, "crm", "email"), _counted(billing, "billing", "email"),
+                             _counted(support, "support", "requester_email"))
+    linked = link_on_fallback(accounts, leads, ["crm_email", "billing_email", "support_email"],
+                              "marketing_email")
+    counts = {"C": F.col("crm_rows"), "B": F.col("billing_rows"), "S": F.col("support_rows"),
+              "M": F.col("marketing_rows")}
+    sources = F.concat(*[F.when(n.isNotNull(), letter).otherwise("") for letter, n in counts.items()])
+    rows = reduce(lambda a, b: a * b, [F.coalesce(n, F.lit(1)) for n in counts.values()])
+    return (linked.groupBy(sources.alias("sources"))
+            .agg(F.sum(rows).alias("rows"), F.count_distinct(linkage_id()).alias("customer_ids")))
+
+
+def customer_id_crosswalk(crm: DataFrame, billing: DataFrame, support: DataFrame,
+                          marketing: DataFrame) -> DataFrame:
+    """Distinct (source, record_id, customer_unique_id) of the records in the linkage."""
+    def own(df: DataFrame, source: str, record: str) -> DataFrame:
+        return df.select(F.lit(source).alias("source"), F.col(record).alias("record_id"),
+                         F.col("account_id").cast("string").alias("customer_unique_id"))
+
+    leads = lead_customer_ids(marketing.select("lead_id", "email").distinct(),
+                              account_email_keys(crm, billing, support))
+    return (own(crm, "crm", "contact_id").unionByName(own(billing, "billing", "invoice_id"))
+            .unionByName(own(support, "support", "ticket_id"))
+            .unionByName(leads.select(F.lit("marketing").alias("source"), F.col("lead_id").alias("record_id"),
+                                      "customer_unique_id"))
+            .filter(F.col("record_id").isNotNull()).distinct())
+
+
+def lead_account_matches(crm: DataFrame, billing: DataFrame, support: DataFrame,
+                         marketing: DataFrame) -> DataFrame:
     """Marketing emails the linkage attaches to accounts, with the ids they reach."""
-    attached = linkage.filter(
-        F.col("marketing_lead_id").isNotNull()
-        & (F.col("crm_account_id").isNotNull() | F.col("billing_account_id").isNotNull()
-           | F.col("support_account_id").isNotNull()))
-    ids = F.array_sort(F.collect_set("customer_unique_id"))
-    return (attached.groupBy("marketing_email")
-            .agg(ids.alias("customer_ids"), F.count_distinct("marketing_lead_id").alias("lead_ids"))
+    leads = (marketing.filter(F.col("lead_id").isNotNull())
+             .groupBy(F.col("email").alias("marketing_email"))
+             .agg(F.count_distinct("lead_id").alias("lead_ids")))
+    ids = (account_email_keys(crm, billing, support).groupBy(F.col("email").alias("marketing_email"))
+           .agg(F.array_sort(F.collect_list("customer_unique_id")).alias("customer_ids")))
+    return (leads.join(ids, "marketing_email")
             .select("marketing_email", F.size("customer_ids").cast("bigint").alias("accounts"),
                     "customer_ids", "lead_ids"))
 

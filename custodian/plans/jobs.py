@@ -35,6 +35,10 @@ def _silver(layers: Layers) -> dict[str, DataFrame]:
     return {f: layers.std(f) for f in FEEDS}
 
 
+def _valid(layers: Layers) -> list[DataFrame]:
+    return [layers.valid(f) for f in ("crm", "billing", "support", "marketing")]
+
+
 # --- silver tables -----------------------------------------------------------
 
 def std_crm_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -172,15 +176,15 @@ def customers_linkage_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linkage_source_mix(spark: SparkSession, root: str) -> DataFrame:
-    return LK.linkage_source_mix(Layers(spark, root, materialize=True).linkage())
+    return LK.linkage_source_mix(*_valid(Layers(spark, root, materialize=True)))
 
 
 def customer_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    return LK.customer_id_crosswalk(Layers(spark, root, materialize=True).linkage())
+    return LK.customer_id_crosswalk(*_valid(Layers(spark, root, materialize=True)))
 
 
 def lead_account_matches(spark: SparkSession, root: str) -> DataFrame:
-    return LK.lead_account_matches(Layers(spark, root, materialize=True).linkage())
+    return LK.lead_account_matches(*_valid(Layers(spark, root, materialize=True)))
 
 
 def orphan_account_records(spark: SparkSession, root: str) -> DataFrame:

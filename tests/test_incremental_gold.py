@@ -74,3 +74,14 @@ def test_history_upserted_per_batch_equals_batch_history(spark, small_root):
                                   max_files_per_trigger=5)
     want = jobs.contact_history_scd2(spark, small_root)
     assert _bag_equal(got, want.select(*got.columns))
+
+
+def test_change_log_keeps_no_lead_of_its_own_for_a_matched_email_without_at_sign(spark):
+    from custodian.operators.changelog import gold_change_log
+    from tests.helpers import BILLING_STD, CRM_STD, LANDED, MARKETING_STD, SUPPORT_STD, frame
+
+    contact = {"account_id": 7, "contact_id": "7-1", "email": "nomail", "phone": "+1", "updated_at": LANDED}
+    lead = {"lead_id": "7-L", "email": "nomail", "created_at": LANDED}
+    tables = [frame(spark, schema, rows).withColumn("landed_at", F.lit(LANDED)) for schema, rows in (
+        (CRM_STD, [contact]), (BILLING_STD, []), (SUPPORT_STD, []), (MARKETING_STD, [lead]))]
+    assert {r["customer_unique_id"] for r in gold_change_log(*tables).collect()} == {"7"}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from custodian.operators import linkage as LK
 from custodian.operators import survivorship as SV
 from custodian.operators.joins import full_outer_join
+from custodian.plans.layers import Layers
 from tests.helpers import BILLING_STD, CRM_STD, MARKETING_STD, SUPPORT_STD, frame
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -49,7 +50,7 @@ def test_linkage_cases(spark):
     assert len(link.columns) == 47
     assert link.count() == 28
     assert link.select("customer_unique_id").distinct().count() == 11
-    mix = {(r["sources"]): r["rows"] for r in LK.linkage_source_mix(link).collect()}
+    mix = {(r["sources"]): r["rows"] for r in LK.linkage_source_mix(crm, bil, sup, mkt).collect()}
     assert mix == {"CBSM": 16, "BM": 2, "SM": 1, "CB": 1, "M": 2, "S": 1, "CM": 2, "C": 1,
                    "CS": 1, "CSM": 1}
     ids2 = {r[0] for r in link.filter(F.col("billing_account_id") == 2)
@@ -65,14 +66,41 @@ def test_candidate_ids_equal_linkage_ids(spark):
     ids_link = {r[0] for r in link.select("customer_unique_id").distinct().collect()}
     ids_cand = {r[0] for r in cand.select("customer_unique_id").distinct().collect()}
     assert ids_link == ids_cand
-    walk = LK.customer_id_crosswalk(link).filter(F.col("source") == "marketing")
-    from_cand = cand.filter(F.col("source") == "marketing").select(
-        "source", "record_id", "customer_unique_id").distinct()
-    assert walk.exceptAll(from_cand).count() == 0 and from_cand.exceptAll(walk).count() == 0
+    walk = {tuple(r) for r in LK.customer_id_crosswalk(crm, bil, sup, mkt).collect()}
+    assert walk == {tuple(r) for r in cand.select("source", "record_id", "customer_unique_id").collect()}
     gold = SV.golden_record(cand)
     assert gold.count() == 11
 
 
+def test_linkage_reports_equal_a_count_over_the_linkage(spark, small_root):
+    layers = Layers(spark, small_root, materialize=True)
+    landed = [layers.valid(f) for f in ("crm", "billing", "support", "marketing")]
+    columns = ["crm_account_id", "crm_contact_id", "billing_account_id", "billing_invoice_id",
+               "support_account_id", "support_ticket_id", "marketing_lead_id", "marketing_email",
+               "customer_unique_id"]
+    for tables in (_case_tables(spark), landed):
+        mix, walk, reached = {}, set(), {}
+        for r in LK.customers_linkage_full(*tables).select(columns).collect():
+            ids = {"crm": r["crm_contact_id"], "billing": r["billing_invoice_id"],
+                   "support": r["support_ticket_id"], "marketing": r["marketing_lead_id"]}
+            present = {"C": r["crm_account_id"], "B": r["billing_account_id"],
+                       "S": r["support_ticket_id"], "M": r["marketing_lead_id"]}
+            mix.setdefault("".join(k for k, v in present.items() if v is not None), []).append(
+                r["customer_unique_id"])
+            walk |= {(s, i, r["customer_unique_id"]) for s, i in ids.items() if i is not None}
+            accounts = (r["crm_account_id"], r["billing_account_id"], r["support_account_id"])
+            if ids["marketing"] is not None and any(a is not None for a in accounts):
+                hit = reached.setdefault(r["marketing_email"], (set(), set()))
+                hit[0].add(r["customer_unique_id"]), hit[1].add(ids["marketing"])
+        assert {r["sources"]: (r["rows"], r["customer_ids"]) for r in
+                LK.linkage_source_mix(*tables).collect()} == {k: (len(v), len(set(v))) for k, v in mix.items()}
+        found = [tuple(r) for r in LK.customer_id_crosswalk(*tables).collect()]
+        assert len(found) == len(walk) and set(found) == walk
+        assert {r["marketing_email"]: (r["accounts"], r["customer_ids"], r["lead_ids"]) for r in
+                LK.lead_account_matches(*tables).collect()} == {
+                    e: (len(a), sorted(a), len(leads)) for e, (a, leads) in reached.items()}
+
+
 def test_full_outer_join_equals_native(spark):
     rnd = random.Random(7)
     left = [(rnd.choice([None, 1, 2, 3, 3, 3, 4]), i) for i in range(60)]
