@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = current.rsplit("/", 1)[0]
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not current:
         sc.setCheckpointDir(root)
@@ -52,3 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The lasting folder of a job over one landing root, the same on every call.
+
+    A job that keeps its tables and streaming checkpoints here resumes where its
+    last call ended.  Landing files are taken as unchangeable once they are there.
+    """
+    return f"{checkpoint_root(spark)}/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

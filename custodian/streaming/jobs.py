@@ -1,14 +1,15 @@
 """Streaming and table-writing jobs: ``(spark, root)`` in, result DataFrame out.
 
-Each run writes below a fresh folder of the session's checkpoint root, so a
-call always reflects exactly the landing tables it was given.
+Each job keeps its tables and checkpoints in one lasting folder per landing root,
+so a later call loads only new landing files and a stopped one resumes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodian.session import run_folder
+from custodian.plans import jobs as batch
+from custodian.session import job_folder, run_folder
 from custodian.streaming import history as HS
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
@@ -17,10 +18,9 @@ from custodian.streaming.ingest import ingest_bronze, read_bronze
 
 
 def _bronze_ingest(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    base = run_folder(spark, f"bronze_{feed}")
-    target = f"{base}/tables/{U.BRONZE_TABLES[feed]}"
-    ingest_bronze(spark, root, feed, target, f"{base}/checkpoints/{U.BRONZE_TABLES[feed]}")
-    return read_bronze(spark, feed, target)
+    wh = U.lasting_warehouse(spark, root)
+    U.update_bronze(spark, root, wh, feed)
+    return read_bronze(spark, feed, wh.table(U.BRONZE_TABLES[feed]))
 
 
 def bronze_crm_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -39,28 +39,88 @@ def bronze_support_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _bronze_ingest(spark, root, "support")
 
 
+def std_crm_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "crm", U.STD_TABLES["crm"])
+
+
+def std_marketing(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "marketing", U.STD_TABLES["marketing"])
+
+
+def std_billing(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "billing", U.STD_TABLES["billing"])
+
+
+def std_support(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "support", U.STD_TABLES["support"])
+
+
+def crm_valid_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "crm", U.VALID_TABLES["crm"])
+
+
+def crm_quarantine_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "crm", U.QUARANTINE_TABLES["crm"])
+
+
+def marketing_valid_leads(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "marketing", U.VALID_TABLES["marketing"])
+
+
+def marketing_quarantine_leads(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "marketing", U.QUARANTINE_TABLES["marketing"])
+
+
+def billing_valid_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "billing", U.VALID_TABLES["billing"])
+
+
+def billing_quarantine_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "billing", U.QUARANTINE_TABLES["billing"])
+
+
+def support_valid_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "support", U.VALID_TABLES["support"])
+
+
+def support_quarantine_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return U.silver_table(spark, root, "support", U.QUARANTINE_TABLES["support"])
+
+
+def customers_linkage_full(spark: SparkSession, root: str) -> DataFrame:
+    return U.replace_table(spark, U.lasting_warehouse(spark, root), U.LINKAGE_TABLE, batch.customers_linkage_full(spark, root))
+
+
+def golden_customer_records(spark: SparkSession, root: str) -> DataFrame:
+    return U.replace_table(spark, U.lasting_warehouse(spark, root), U.GOLDEN_TABLE, batch.golden_customer_records(spark, root))
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    return U.replace_table(spark, U.lasting_warehouse(spark, root), "customer_360", batch.customer_360(spark, root))
+
+
 def master_data_update(spark: SparkSession, root: str) -> DataFrame:
-    return U.master_data_update(spark, root, run_folder(spark, "master_data"))
+    return U.master_data_update(spark, root, U.lasting_warehouse(spark, root).root)
 
 
 def publish_catalog_tables(spark: SparkSession, root: str, database: str = "masterdata") -> DataFrame:
-    warehouse = run_folder(spark, "master_data")
-    U.master_data_update(spark, root, warehouse)
-    return U.publish_tables(spark, U.Warehouse(warehouse), database)
+    warehouse = U.lasting_warehouse(spark, root)
+    U.master_data_update(spark, root, warehouse.root)
+    return U.publish_tables(spark, warehouse, database)
 
 
 def daily_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    base = run_folder(spark, "daily_quality_summary")
+    base = job_folder(spark, root, "daily_quality_summary")
     return SU.daily_quality_summary(spark, root, f"{base}/state", f"{base}/checkpoint")
 
 
 def hourly_landing_volume(spark: SparkSession, root: str) -> DataFrame:
-    base = run_folder(spark, "hourly_landing_volume")
+    base = job_folder(spark, root, "hourly_landing_volume")
     return SU.hourly_landing_volume(spark, root, f"{base}/state", f"{base}/checkpoint")
 
 
 def stream_redelivered_line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    base = run_folder(spark, "redelivered_line_dedup")
+    base = job_folder(spark, root, "redelivered_line_dedup")
     return SU.stream_redelivered_line_dedup(spark, root, f"{base}/table", f"{base}/checkpoint")
 
 
@@ -87,11 +147,11 @@ def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def golden_record_upsert(spark: SparkSession, root: str) -> DataFrame:
-    base = run_folder(spark, "golden_upsert")
+    base = job_folder(spark, root, "golden_upsert")
     return UP.golden_record_upsert(spark, root, f"{base}/state", f"{base}/checkpoint")
 
 
 
 def contact_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    base = run_folder(spark, "contact_history")
+    base = job_folder(spark, root, "contact_history")
     return HS.contact_history_scd2(spark, root, f"{base}/state", f"{base}/checkpoint")

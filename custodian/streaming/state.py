@@ -44,5 +44,17 @@ class VersionedSnapshot:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
 
+    def latest_path(self) -> str:
+        """The folder of the latest committed snapshot."""
+        return f"{self.path}/v={self.committed_versions()[-1]}"
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next snapshot; readers of older ones aren't disturbed."""
+        root, fs = self._fs()
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        taken = [int(n[2:]) for n in names if n.startswith("v=")]
+        df.write.parquet(f"{self.path}/v={max(taken, default=-1) + 1}")
+        return self.read()
+
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/v={version}")

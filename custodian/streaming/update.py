@@ -12,14 +12,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custodian.operators import quality as Q
 from custodian.operators import standardize as S
 from custodian.operators.linkage import customers_linkage_full
 from custodian.operators.survivorship import customer_candidates, golden_record
+from custodian.plans.layers import Layers
+from custodian.session import job_folder
 from custodian.sources.landing import FEEDS
 from custodian.streaming.ingest import ingest_bronze, stream_table
+from custodian.streaming.state import VersionedSnapshot
 
 BRONZE_TABLES = {"crm": "crm_contacts", "marketing": "marketing_contacts", "billing": "billing",
                  "support": "support"}
@@ -53,10 +56,6 @@ class Warehouse:
         return f"{self.root}/checkpoints/{name}"
 
 
-def read_silver(spark: SparkSession, wh: Warehouse, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(wh.table(name)).select(*columns)
-
-
 STD_COLUMNS = {
     "crm": ["account_id", "address", "city", "contact_id", "email", "first_name", "last_name",
             "phone", "country_code", "postal_code", "updated_at", "dt", "ingestion_date"],
@@ -70,52 +69,90 @@ STD_COLUMNS = {
 }
 
 
-def update_bronze(spark: SparkSession, root: str, wh: Warehouse) -> None:
-    for feed in FEEDS:
-        name = BRONZE_TABLES[feed]
-        ingest_bronze(spark, root, feed, wh.table(name), wh.checkpoint(name))
+def update_bronze(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> None:
+    name = BRONZE_TABLES[feed]
+    ingest_bronze(spark, root, feed, wh.table(name), wh.checkpoint(name))
 
 
-def update_silver(spark: SparkSession, wh: Warehouse) -> None:
-    for feed in FEEDS:
-        bronze_path = wh.table(BRONZE_TABLES[feed])
-        bronze_schema = spark.read.parquet(bronze_path).schema
-        std_name = STD_TABLES[feed]
-        part = (SILVER_PARTITION[feed],)
-        stream_table(spark, bronze_path, bronze_schema, S.STANDARDIZERS[feed],
-                     wh.table(std_name), wh.checkpoint(std_name), part)
-        std_schema = spark.read.parquet(wh.table(std_name)).schema
-        for target, keep in ((VALID_TABLES[feed], lambda df, f=feed: Q.valid_rows(df, f)),
-                             (QUARANTINE_TABLES[feed], lambda df, f=feed: Q.quarantine_rows(df, f))):
-            stream_table(spark, wh.table(std_name), std_schema, keep, wh.table(target),
-                         wh.checkpoint(target), part)
+def silver_schema(spark: SparkSession, root: str, feed: str) -> T.StructType:
+    """Columns of a feed's silver tables; stated, because an empty table shows none."""
+    return Layers(spark, root).std(feed).schema
+
+
+def update_std(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> None:
+    """Standardize the rows that are new in the feed's bronze table."""
+    stream_table(spark, wh.table(BRONZE_TABLES[feed]), Layers(spark, root).bronze_table(feed).schema,
+                 S.STANDARDIZERS[feed], wh.table(STD_TABLES[feed]), wh.checkpoint(STD_TABLES[feed]),
+                 (SILVER_PARTITION[feed],))
+
+
+def update_split(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str) -> None:
+    """Add new standardized rows to the feed's valid or quarantine table."""
+    keep = Q.valid_rows if name == VALID_TABLES[feed] else Q.quarantine_rows
+    stream_table(spark, wh.table(STD_TABLES[feed]), silver_schema(spark, root, feed),
+                 lambda rows: keep(rows, feed), wh.table(name), wh.checkpoint(name),
+                 (SILVER_PARTITION[feed],))
+
 
+def read_silver(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str) -> DataFrame:
+    schema = silver_schema(spark, root, feed)
+    return spark.read.schema(schema).parquet(wh.table(name)).select(*STD_COLUMNS[feed])
 
-def valid_tables(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    return {f: read_silver(spark, wh, VALID_TABLES[f], STD_COLUMNS[f]) for f in FEEDS}
 
+def lasting_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that all jobs over a landing root share."""
+    return Warehouse(job_folder(spark, root, "master_data"))
 
-def update_linkage_and_gold(spark: SparkSession, wh: Warehouse) -> None:
+
+def silver_table(spark: SparkSession, root: str, feed: str, name: str) -> DataFrame:
+    """A silver table of the root's warehouse, after loading the new landing files."""
+    wh = lasting_warehouse(spark, root)
+    update_bronze(spark, root, wh, feed)
+    update_std(spark, root, wh, feed)
+    if name != STD_TABLES[feed]:
+        update_split(spark, root, wh, feed, name)
+    return read_silver(spark, root, wh, feed, name)
+
+
+def replace_table(spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table that is computed in full; earlier contents stay as older versions."""
+    return VersionedSnapshot(spark, wh.table(name), rows.schema).replace(rows)
+
+
+def update_linkage_and_gold(spark: SparkSession, root: str, wh: Warehouse) -> None:
     """Recompute linkage and gold from the full valid tables and replace them."""
-    v = valid_tables(spark, wh)
-    linkage = customers_linkage_full(v["crm"], v["billing"], v["support"], v["marketing"])
-    linkage.write.mode("overwrite").parquet(wh.table(LINKAGE_TABLE))
-    gold = golden_record(customer_candidates(v["crm"], v["billing"], v["support"], v["marketing"]))
-    gold.write.mode("overwrite").parquet(wh.table(GOLDEN_TABLE))
+    valid = [read_silver(spark, root, wh, f, VALID_TABLES[f])
+             for f in ("crm", "billing", "support", "marketing")]
+    replace_table(spark, wh, LINKAGE_TABLE, customers_linkage_full(*valid))
+    replace_table(spark, wh, GOLDEN_TABLE, golden_record(customer_candidates(*valid)))
 
 
-def table_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    rows = [(name, spark.read.parquet(wh.table(name)).count()) for name in TABLE_ORDER]
+def table_location(spark: SparkSession, wh: Warehouse, name: str) -> str:
+    if name in (LINKAGE_TABLE, GOLDEN_TABLE):
+        return VersionedSnapshot(spark, wh.table(name), T.StructType()).latest_path()
+    return wh.table(name)
+
+
+def table_counts(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    silver = {tables[f]: f for tables in (STD_TABLES, VALID_TABLES, QUARANTINE_TABLES) for f in FEEDS}
+    rows = []
+    for name in TABLE_ORDER:
+        table = (read_silver(spark, root, wh, silver[name], name) if name in silver
+                 else spark.read.parquet(table_location(spark, wh, name)))
+        rows.append((name, table.count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def master_data_update(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """Run every stage for all available landing files; report rows per table."""
     wh = Warehouse(warehouse)
-    update_bronze(spark, root, wh)
-    update_silver(spark, wh)
-    update_linkage_and_gold(spark, wh)
-    return table_counts(spark, wh)
+    for feed in FEEDS:
+        update_bronze(spark, root, wh, feed)
+        update_std(spark, root, wh, feed)
+        update_split(spark, root, wh, feed, VALID_TABLES[feed])
+        update_split(spark, root, wh, feed, QUARANTINE_TABLES[feed])
+    update_linkage_and_gold(spark, root, wh)
+    return table_counts(spark, root, wh)
 
 
 TIERS = {**{t: "bronze" for t in BRONZE_TABLES.values()},
@@ -157,7 +194,7 @@ def publish_tables(spark: SparkSession, wh: Warehouse, database: str) -> DataFra
             clauses.append(f"COMMENT '{_quote(COMMENTS[name])}'")
         if name in TIERS:
             clauses.append(f"TBLPROPERTIES ('quality' = '{TIERS[name]}')")
-        clauses.append(f"LOCATION '{_quote(wh.table(name))}'")
+        clauses.append(f"LOCATION '{_quote(table_location(spark, wh, name))}'")
         spark.sql(f"CREATE TABLE {qualified} {' '.join(clauses)}")
         part_cols = [c.name for c in spark.catalog.listColumns(qualified) if c.isPartition]
         if part_cols:
