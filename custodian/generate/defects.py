@@ -77,24 +77,22 @@ def inject_case_noise(df: DataFrame, column: str, rate: float, key: str, tag: st
 
 
 def inject_time_drift(df: DataFrame, column: str, day: Column, key: str, tag: str) -> DataFrame:
-    """A random minute from 08:00 UTC of ``day``, shifted by -8..-3 or +3..+5 hours."""
+    """A random minute from 08:00 UTC of ``day``, shifted by up to twelve hours either way."""
     k = F.col(key)
     base = F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400 + 8 * 3600
                                + (draw(f"{tag}|min", k) % 600) * 60)
-    choices = F.array(*[F.lit(h) for h in (-8, -7, -6, -5, -4, -3, 3, 4, 5)])
-    shift = F.element_at(choices, (draw(f"{tag}|h", k) % 9 + 1).cast("int"))
+    shift = (draw(f"{tag}|h", k) % 25 - 12).cast("int")
     return df.withColumn(column, F.timestamp_add("HOUR", shift, base))
 
 
 def inject_bad_phones(df: DataFrame, column: str, key: str, tag: str,
                       null_rate: float = 0.05, letter_rate: float = 0.10) -> DataFrame:
-    """NULL for a share of rows, letters for a share of the rest, else +1 and 10 digits."""
+    """NULL for a share of rows, a letter among the digits for a share of the rest, else +1 and 10 digits."""
     k = F.col(key)
     digits = F.lpad((draw(f"{tag}|d", k) % 10000000000).cast("string"), 10, "0")
     clean = F.concat(F.lit("+1"), digits)
-    letters = F.concat(F.lit("+1-555-"), F.substring(F.lit("abcxyz"), (draw(f"{tag}|l", k) % 4 + 1)
-                                                     .cast("int"), F.lit(3)),
-                       F.lit("-"), F.substring(digits, 7, 4))
+    letter = F.char(draw(f"{tag}|l", k) % 26 + 97)
+    letters = F.overlay(clean, letter, (draw(f"{tag}|at", k) % 10 + 3).cast("int"), F.lit(1))
     out = (F.when(_hit(f"{tag}|null", k, null_rate), F.lit(None).cast("string"))
            .when(_hit(f"{tag}|letters", k, letter_rate), letters).otherwise(clean))
     return df.withColumn(column, out)
