@@ -5,9 +5,8 @@
 * ``ingest_bronze`` streams a feed's landing records through the bronze parser
   into a Parquet table partitioned by load date.  The file source checkpoint
   and the file sink's commit log make reruns and restarts exactly-once.
-  Marketing lines are bound to their file's header by a stream-stream join on
-  (file, arrival time); arrival time carries a watermark, so join state is
-  dropped once a file can no longer receive lines.
+  Marketing lines first meet their file's header (``attach_headers``), at
+  whatever time and in whatever order the two land.
 * ``stream_table`` processes rows newly appended to an upstream table; one
   table may feed several targets.
 """
@@ -21,9 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from custodian.functions import split_csv_line
 from custodian.operators import bronze as B
 from custodian.plans.layers import parse_landing
-from custodian.streaming.sources import _is_dir, landing_stream
+from custodian.sources.landing import LINE_SCHEMA
+from custodian.streaming.sources import _is_dir, landing_stream, path_exists
+from custodian.streaming.state import BatchTable, VersionedSnapshot
+
 
 def pin_schema(spark: SparkSession, location: str, infer: Callable[[], T.StructType]) -> T.StructType:
     """The schema stored at ``location``; on the first run ``infer()`` is stored there."""
@@ -60,25 +63,43 @@ def _bronze_columns(feed: str, spec: B.JsonSpec | None) -> Callable[[DataFrame],
     return build
 
 
-def bronze_marketing_stream(lines: DataFrame, lateness: str = "365 days") -> DataFrame:
-    """Marketing bronze rows of a landing stream, bound to each file's header.
+HEADER_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("_header", T.ArrayType(T.StringType())),
+])
+HEADED_SCHEMA = T.StructType([*LINE_SCHEMA.fields, HEADER_SCHEMA["_header"]])
+
+
+def attach_headers(spark: SparkSession, lines: DataFrame, base: str) -> str:
+    """Write all new data lines of a marketing stream with their file's header; returns the table's path.
 
-    All lines of a landing file share its arrival time, so the header join
-    includes arrival time as a key; with a watermark on it the join state of
-    a file is dropped once the watermark passes.  Files that arrive out of
-    order by more than ``lateness`` would be lost, hence the long default.
+    The headers of all files are kept in a small table.  Lines that land before
+    their header wait in a snapshot and are written once it has come, so no
+    line is lost however late or out of order it lands.
     """
-    from custodian.functions import split_csv_line
+    headers = BatchTable(spark, f"{base}/headers", HEADER_SCHEMA)
+    headed = BatchTable(spark, f"{base}/headed", HEADED_SCHEMA)
+    waiting = VersionedSnapshot(spark, f"{base}/waiting", LINE_SCHEMA)
+    if not path_exists(spark, headed.path):  # the next stream needs the folder, even if nothing has landed
+        headed.write(spark.createDataFrame([], HEADED_SCHEMA), 0)
+
+    def attach(batch: DataFrame, batch_id: int) -> None:
+        headers.write(B.csv_headers(batch), batch_id)
+        data = (batch.filter(F.col("line_no") > 0).select(*LINE_SCHEMA.names)
+                .unionByName(waiting.read(before=batch_id)))
+        known = headers.read().groupBy("source_file").agg(F.min("_header").alias("_header"))
+        headed.write(data.join(known, "source_file"), batch_id)
+        waiting.write(data.join(known, "source_file", "left_anti"), batch_id)
+
+    query = (lines.writeStream.foreachBatch(attach).option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return headed.path
+
 
-    wm = lines.withWatermark("landed_at", lateness)
-    headers = wm.filter(F.col("line_no") == 0).select(
-        F.col("source_file").alias("__h_file"), F.col("landed_at").alias("__h_landed"),
-        split_csv_line(F.col("value")).alias("_header"))
-    data = wm.filter(F.col("line_no") > 0)
-    bound = (data.join(headers, (F.col("source_file") == F.col("__h_file"))
-                       & (F.col("landed_at") == F.col("__h_landed")), "inner")
-             .withColumn("_fields", split_csv_line(F.col("value"))))
-    return B.bind_marketing(bound, ("dt",))
+def bronze_marketing_stream(spark: SparkSession, headed: str) -> DataFrame:
+    """Marketing bronze rows of the lines newly written by ``attach_headers``."""
+    lines = spark.readStream.schema(HEADED_SCHEMA).parquet(headed)
+    return B.bind_marketing(lines.withColumn("_fields", split_csv_line(F.col("value"))))
 
 
 def ingest_bronze(spark: SparkSession, root: str, feed: str, target: str, checkpoint: str,
@@ -86,7 +107,8 @@ def ingest_bronze(spark: SparkSession, root: str, feed: str, target: str, checkp
     """Run the feed's bronze stream until all available landing files are loaded."""
     stream = landing_stream(spark, root, feed, max_files_per_trigger)
     if feed == "marketing":
-        out = B.stamp_ingestion(bronze_marketing_stream(stream), "date")
+        headed = attach_headers(spark, stream, f"{checkpoint}_headers")
+        out = B.stamp_ingestion(bronze_marketing_stream(spark, headed), "date")
     else:
         spec = None
         if feed in FEED_SPECS:

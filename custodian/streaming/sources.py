@@ -38,11 +38,6 @@ def landing_stream(spark: SparkSession, root: str, feed: str,
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(root)
 
 
-def table_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Rows newly appended to a Parquet table written by a stream or batch job."""
-    return spark.readStream.schema(like.schema).parquet(path)
-
-
 def text_file_stream(spark: SparkSession, path: str, glob: str | None = None,
                      partition_column: str = "dt",
                      max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Versioned snapshots: small running results kept exactly-once across micro-batches.
+"""Results kept exactly-once across micro-batches: versioned snapshots and batch tables.
 
 A ``foreachBatch`` function reads the latest committed snapshot older than its
 batch, folds the batch into it and writes the result as the snapshot of its
 own batch id.  A replayed batch rewrites the same snapshot from the same
 input, so the result is idempotent per batch; a snapshot counts only once its
-write has committed (Spark's ``_SUCCESS`` marker).
+write has committed (Spark's ``_SUCCESS`` marker).  A batch table only grows:
+every batch writes a folder of its own, and a replayed batch replaces it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from custodian.streaming.sources import path_exists
+
 
 class VersionedSnapshot:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -58,3 +61,21 @@ class VersionedSnapshot:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+
+class BatchTable:
+    """Rows added by micro-batches, one folder per batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches (empty before the first one)."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -3,10 +3,12 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from custodian.plans import jobs
 from custodian.plans.layers import Layers
+from custodian.sources.landing import FEEDS
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
 from custodian.streaming.ingest import ingest_bronze, read_bronze
@@ -72,6 +74,38 @@ def test_redelivered_dedup_stream_equals_batch(spark, odd_root):
     assert _bag_equal(got, SU.redelivered_line_dedup_batch(lines))
 
 
+def _land(spark, root, landing, part, keep):
+    for feed in FEEDS:
+        rows = spark.read.parquet(f"{root}/{feed}_landing.parquet").filter(keep)
+        rows.write.parquet(f"{landing}/{feed}_landing.parquet/part={part}")
+
+
+@pytest.mark.parametrize("newer", [
+    "landed_at >= '2025-02-15'",
+    "coalesce(rand(7) < 0.5, false)",  # lines of one file, its header among them, land apart
+])
+def test_late_records_give_the_result_of_one_load(spark, odd_root, newer):
+    """What lands first must not matter to marketing leads, hourly volumes and the line dedup."""
+    base = _folder(spark, "late")
+    marked = f"{base}/marked"
+    for feed in FEEDS:
+        rows = spark.read.parquet(f"{odd_root}/{feed}_landing.parquet")
+        rows.withColumn("_newer", F.expr(newer)).write.parquet(f"{marked}/{feed}_landing.parquet")
+
+    def load(landing, state):
+        ingest_bronze(spark, landing, "marketing", f"{state}/leads", f"{state}/leads_ckpt")
+        return (_comparable(read_bronze(spark, "marketing", f"{state}/leads")),
+                SU.hourly_landing_volume(spark, landing, f"{state}/volume", f"{state}/volume_ckpt"),
+                SU.stream_redelivered_line_dedup(spark, landing, f"{state}/lines", f"{state}/lines_ckpt"))
+
+    _land(spark, marked, f"{base}/landing", "newer", "_newer")
+    load(f"{base}/landing", f"{base}/two")
+    _land(spark, marked, f"{base}/landing", "older", "NOT _newer")
+    for late, once in zip(load(f"{base}/landing", f"{base}/two"), load(odd_root, f"{base}/one")):
+        assert once.count() > 0
+        assert _bag_equal(late, once)
+
+
 def test_master_data_update_is_restartable(spark, small_root):
     wh = _folder(spark, "master")
     first = {r[0]: r[1] for r in U.master_data_update(spark, small_root, wh).collect()}
