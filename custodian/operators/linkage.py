@@ -202,3 +202,41 @@ def orphan_account_records(crm_valid: DataFrame, billing_valid: DataFrame,
             .select("account_id",
                     F.coalesce("invoice_rows", F.lit(0)).cast("bigint").alias("invoice_rows"),
                     F.coalesce("ticket_rows", F.lit(0)).cast("bigint").alias("ticket_rows")))
+
+
+def linkage_key_skew(crm: DataFrame, billing: DataFrame, support: DataFrame,
+                     marketing: DataFrame) -> DataFrame:
+    """Rows on either side of every key of the three linkage joins, and the rows they make.
+
+    The joined rows are never built: only the keys that later joins use are carried,
+    with the number of rows that each combination stands for.
+    """
+    def matches(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+        """left and right hold (key, rows)."""
+        sides = (left.select("key", F.col("rows").alias("l"), F.lit(0).cast("bigint").alias("r"))
+                 .unionByName(right.select("key", F.lit(0).cast("bigint").alias("l"), F.col("rows").alias("r"))))
+        sums = sides.groupBy("key").agg(F.sum("l").alias("left_rows"), F.sum("r").alias("right_rows"))
+        n, m = F.col("left_rows"), F.col("right_rows")
+        return sums.select(F.lit(name).alias("join_name"), F.col("key").cast("string").alias("join_key"), n, m,
+                           F.when((n > 0) & (m > 0) & F.col("key").isNotNull(), n * m).otherwise(n + m)
+                           .alias("output_rows"))
+
+    def side(df: DataFrame, key: str, rows: Column) -> DataFrame:
+        return df.select(F.col(key).alias("key"), rows.cast("bigint").alias("rows"))
+
+    c, b, s = (_counted(crm, "crm", "email"), _counted(billing, "billing", "email"),
+               _counted(support, "support", "requester_email"))
+    one = F.lit(1)
+    no_support = s.limit(0)
+    crm_billing = link_accounts(c, b, no_support)
+    accounts = link_accounts(c, b, s)
+    product = F.coalesce("crm_rows", one) * F.coalesce("billing_rows", one)
+    email = F.coalesce("crm_email", "billing_email", "support_email")
+    return (matches("billing", side(c, "crm_account_id", F.col("crm_rows")),
+                    side(b, "billing_account_id", F.col("billing_rows")))
+            .unionByName(matches("support", side(crm_billing, "crm_account_id", product),
+                                 side(s, "support_account_id", F.col("support_rows"))))
+            .unionByName(matches("marketing",
+                                 side(accounts.withColumn("key", email), "key",
+                                      product * F.coalesce("support_rows", one)),
+                                 side(marketing, "email", one))))

@@ -222,7 +222,7 @@ def _variant_kind(v: Column) -> Column:
             .otherwise("number"))
 
 
-def json_field_paths(lines: DataFrame, max_depth: int = 16) -> DataFrame:
+def json_field_paths(lines: DataFrame) -> DataFrame:
     """(line columns..., field_path, kind) for every member of every JSON-object line.
 
     Objects are expanded level by level; the loop stops at the first level
@@ -233,19 +233,18 @@ def json_field_paths(lines: DataFrame, max_depth: int = 16) -> DataFrame:
                     F.explode(F.from_json("value", "map<string,variant>")).alias("field_path", "v")))
     levels = []
     level = base
-    for _ in range(max_depth):
+    while True:
         level = level.withColumn("kind", _variant_kind(F.col("v")))
         levels.append(level.drop("v"))
         nested = level.filter(F.col("kind") == "object")
         if nested.limit(1).count() == 0:
-            break
+            return union_all(levels)
         level = nested.select(
             "source_file", "line_no", "dt",
             F.explode(F.col("v").cast("map<string,variant>")).alias("__k", "v"),
             "field_path").select("source_file", "line_no", "dt",
                                  F.concat(F.col("field_path"), F.lit("."), F.col("__k")).alias("field_path"),
                                  "v")
-    return union_all(levels)
 
 
 def landing_schema_profile(landings: dict[str, DataFrame]) -> DataFrame:

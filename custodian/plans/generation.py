@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodian.generate import defects as D
 from custodian.generate import feeds as G
 from custodian.session import run_folder
 from custodian.sources.files import scan_partitioned
 from custodian.sources.landing import read_table
 
-START, DAYS = "2025-01-01", 30
+START, DAYS = "2025-01-01", 90
+ACCOUNTS_PER_FILE = 500_000
 
 
 def _customers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -26,20 +28,25 @@ def generate_base_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inject_feed_defects(spark: SparkSession, root: str) -> DataFrame:
-    """CRM contacts of the base population after typos, shared emails, bad phones,
-    time drift, the phone-field rename and next-day redeliveries."""
+    """CRM contacts of the base population after typos, case noise, missing and shared values,
+    bad phones, time drift, the phone-field rename, next-day redeliveries and repeated rows.
+
+    ``header`` holds the names that an export of the row's month would use for its columns."""
     rows = G.crm_contacts(_customers(spark, root), START, DAYS)
-    return rows.select("account_id", "contact_id", "first_name", "last_name", "email", "phone",
-                       "contact", "updated_at", "country_code", "addr_line1", "city", "postal", "dt")
+    rows = D.inject_duplicates(rows, 0.01, "contact_id", "contacts|dup", {"addr_line1": F.upper("addr_line1")})
+    rows = D.inject_header_drift(rows.withColumn("_month", F.month("dt")), "_month", G.MARKETING_HEADERS)
+    return rows.withColumnRenamed("_header", "header").select("account_id", "contact_id", "first_name", "last_name", "email", "phone",
+                       "contact", "updated_at", "country_code", "addr_line1", "city", "postal", "dt", "header")
 
 
 def generate_landing_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write the four feeds as landing tables under ``out``; return their paths."""
     customers = _customers(spark, root)
-    made = {"crm": G.generate_crm(customers, START, DAYS),
-            "marketing": G.generate_marketing(customers, START, DAYS),
+    files = 1 + customers.count() // ACCOUNTS_PER_FILE
+    made = {"crm": G.generate_crm(customers, START, DAYS, files_per_day=2 * files),
+            "marketing": G.generate_marketing(customers, START, DAYS, files_per_day=files),
             "billing": G.generate_billing(customers, START, DAYS),
-            "support": G.generate_support(customers, START, DAYS)}
+            "support": G.generate_support(customers, START, DAYS, files_per_day=2 * files)}
     paths = {}
     for feed, df in made.items():
         paths[feed] = f"{out}/{feed}_landing.parquet"

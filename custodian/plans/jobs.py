@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodian.operators import approx as A
+from custodian.operators import backlog as BK
 from custodian.operators import billing as BL
 from custodian.operators import bronze as B
 from custodian.operators import graph as G
@@ -136,6 +137,12 @@ def daily_quality_summary_batch(spark: SparkSession, root: str) -> DataFrame:
     return SU.status_counts(rows, ["feed", "dt"])
 
 
+def quarantine_backlog(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root, materialize=True)
+    std = {feed: layers.std(feed) for feed in ("crm", "billing", "support")}
+    return BK.quarantine_backlog(std | {"marketing": marketing_header_repair(spark, root)})
+
+
 # --- landing audits ----------------------------------------------------------
 
 def _landings(layers: Layers, feeds=FEEDS) -> dict[str, DataFrame]:
@@ -187,6 +194,10 @@ def lead_account_matches(spark: SparkSession, root: str) -> DataFrame:
     return LK.lead_account_matches(*_valid(Layers(spark, root, materialize=True)))
 
 
+def linkage_key_skew(spark: SparkSession, root: str) -> DataFrame:
+    return LK.linkage_key_skew(*_valid(Layers(spark, root, materialize=True)))
+
+
 def orphan_account_records(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root, materialize=True)
     return LK.orphan_account_records(layers.valid("crm"), layers.valid("billing"),

@@ -29,9 +29,13 @@ JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "true"}
 
 
 def size_output(df: DataFrame, n: int | None = None, by: list[str] | None = None) -> DataFrame:
-    """Control the number of output files: hash by ``by`` columns, or coalesce to ``n``."""
+    """Control the output files: rows gathered by the columns ``by``, or ``n`` files at most.
+
+    Adaptive execution splits a value of ``by`` with many rows over several tasks
+    and merges small ones.
+    """
     if by:
-        return df.repartition(n, *by) if n else df.repartition(*by)
+        return df.hint("rebalance", *by)
     return df.coalesce(n) if n else df
 
 
