@@ -30,8 +30,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw nine tenths of the tokens, flattening the sources' shares without repeating any."""
-    return mixing.mix_documents(docs, budget=0.9, max_repeats=1.0).drop("mix")
+    """Flatten the sources' shares by repeating smaller ones, up to 1.25 times; every source is read in full."""
+    return mixing.mix_documents(docs, budget=None, max_repeats=1.25).drop("mix")
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

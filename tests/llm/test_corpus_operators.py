@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from custodian.llm import (chat_format, decontamination, fingerprints, html_text, mixing, near_duplicates,
                            pseudonyms, quality_model, sharding, url_rules)
 
@@ -219,6 +220,21 @@ def test_mix_meets_budget_and_limits(spark):
     assert mixing.mix_documents(corpus.limit(0)).count() == 0
 
 
+def test_mix_without_budget_reads_every_source_in_full(spark):
+    sizes = {"big": 700, "middle": 250, "small": 49, "single": 1}
+    names = [s for s, n in sizes.items() for _ in range(n)]
+    corpus = spark.createDataFrame([(i, words_of(7 + i % 5), s, "") for i, s in enumerate(names)], DOCS)
+    rows = corpus_pipeline.mixed_documents(spark, corpus, "").collect()
+    assert {r.doc_id for r in rows} == set(range(1000))
+    read = {s: sum(r.source == s for r in rows) / n for s, n in sizes.items()}
+    assert read["big"] == 1 < read["middle"] < read["small"] <= 1.25
+
+
+def test_mix_keeps_a_source_of_one_document(spark):
+    corpus = spark.createDataFrame([(0, words_of(100), "one", ""), (1, words_of(10), "other", "")], DOCS)
+    assert {r.doc_id for r in mixing.mix_documents(corpus, budget=0.5, max_repeats=1.0).collect()} == {0, 1}
+
+
 def test_grades_of_held_out_texts(spark):
     kinds = [lambda i: f"vile {words_of(20, i % 40)}", lambda i: f"{words_of(20, i % 40)}".replace(" ", "!! "),
              lambda i: words_of(20, i % 40)]
