@@ -126,7 +126,7 @@ def _weigh(tree: PageTree) -> None:
         links = node.chars / plain * node.link_chars + page * node.chars
         freedom = node.chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
         node.density = node.chars / tags * log(1 + freedom) / log(1 + log(links + e))
-        if node.parent:
+        if node.parent and node.tag not in INLINE:  # bold words don't make a paragraph an article
             node.parent.total += node.density
 
 
@@ -141,34 +141,32 @@ def _largest(node: Node) -> Node:
     return best
 
 
-def _article(tree: PageTree) -> list[Node]:
+def _article(tree: PageTree) -> list[Node | str]:
     """The nodes that together hold the main text, in page order."""
-    best = _largest(tree.root)
-    node = best
-    while node:
-        if node.tag in ARTICLE:
-            return [node]
-        node = node.parent
-    stack = [best]
-    while stack:
-        at = stack.pop()
-        if at.tag in ARTICLE and 2 * at.chars >= best.chars:
-            return [at]
-        stack.extend(at.children())
-    threshold, node = best.density, best
+    best = node = _largest(tree.root)
+    threshold = best.density
     while node:
         threshold, node = min(threshold, node.density), node.parent
-    found, stack = [], [tree.root]
+    found: list[Node | str] = []
+    stack: list[Node | str] = [tree.root]
     while stack:
         node = stack.pop()
-        if node is best or node.tag == "h1" or node.density >= threshold and not node.total:
+        if isinstance(node, str):
+            if len(node) - node.count(" ") >= threshold and not node.isspace():
+                found.append(node)
+        elif node.noise:
+            continue
+        elif node is best or node.tag == "h1":
             found.append(node)
         elif node.density >= threshold:
-            stack.extend(reversed(list(node.children())))
+            if all(c.tag in INLINE for c in node.children()):
+                found.append(node)
+            else:
+                stack.extend(reversed(node.parts))
     return found
 
 
-def _blocks(node: Node) -> Iterator[str]:
+def _blocks(node: Node | str) -> Iterator[str]:
     """Text of each block, with white space as single spaces."""
     text: list[str] = []
     stack: list[Node | str | None] = [node]

@@ -115,6 +115,14 @@ def test_page_text_without_furniture():
     assert html_text.main_text("<article>" + "<div>" * 3000 + "deep") == "deep"
 
 
+def test_page_text_in_several_articles():
+    long = "A sentence with enough words to be the text of an article. " * 3
+    line = long.strip()
+    split = "".join(f"<article><p>{i} {long}</p><p>{long}</p></article>" for i in range(3))
+    want = "\n".join(f"{i} {line}\n{line}" for i in range(3))
+    assert html_text.main_text(f"<nav><a href='/'>No</a></nav><div>{split}</div><footer>No</footer>") == want
+
+
 def test_page_rows(spark):
     rows = spark.createDataFrame([(1, None, "<p>é b</p>", 0), (2, "u", None, 0)], "page_id long, url string, html string, text int")
     assert {tuple(r) for r in html_text.extract_pages(rows).collect()} == {(1, None, "é b", 3), (2, "u", "", 0)}
