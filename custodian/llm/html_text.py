@@ -23,13 +23,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements that never hold article text.
-NOISE = frozenset("""head title script style noscript template nav footer aside form button select textarea input
+NOISE = frozenset("""head title script style noscript template nav footer aside button select textarea input
     iframe object svg canvas audio video menu dialog""".split())
 #: Words in class, id or role that name page furniture.
 FURNITURE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     contentinfo cookie cookies discussion disqus footer form gdpr masthead menu modal nav navbar navigation newsletter
     notice popup promo promoted related replies respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
+COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that end when one of the same group begins beside them.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in g}
@@ -37,10 +38,13 @@ CONTAINERS = frozenset("ul ol dl table body".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "noise", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "noise", "names", "lost", "plain", "outside", "titles",
+                 "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, noise: bool):
-        self.tag, self.parent, self.noise = tag, parent, noise
+    def __init__(self, tag: str, parent: Node | None, noise: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.noise, self.names = tag, parent, noise or bool(names), names
+        self.lost = noise or parent is not None and parent.lost
+        self.plain = self.outside = self.titles = 0
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -74,7 +78,7 @@ class PageTree(HTMLParser):
             self._close_to(("p",), CONTAINERS)
         if tag in SIBLINGS:
             self._close_to(SIBLINGS[tag], CONTAINERS)
-        self.at.parts.append(node := Node(tag, self.at, self._is_noise(tag, attrs)))
+        self.at.parts.append(node := Node(tag, self.at, *self._noise(tag, attrs)))
         self.nodes.append(node)
         if tag not in VOID:
             self.at = node
@@ -82,15 +86,16 @@ class PageTree(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
-    def _is_noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NOISE:
-            return True
+    def _noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, frozenset[str]]:
+        """Whether an element never holds article text, and the names that make it likely furniture."""
         named = {w for k, v in attrs if v and k in ("class", "id", "role")
                  for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", v).lower())}
+        if tag in NOISE or tag == "article" and not named.isdisjoint(("comment", "comments")):
+            return True, frozenset()
         if tag == "header" or "header" in named:
-            return not self._within_article()
-        return tag not in ARTICLE and not named.isdisjoint(FURNITURE) or \
-            tag == "article" and not named.isdisjoint(("comment", "comments"))
+            outside = not self._within_article()
+            return tag == "header" and outside, frozenset(("header",) if outside else ())
+        return False, frozenset() if tag in ARTICLE else FURNITURE & (named | {tag})
 
     def _within_article(self) -> bool:
         node = self.at
@@ -105,6 +110,32 @@ class PageTree(HTMLParser):
         self.at.parts.append(data)
 
 
+def _keep_wrappers(tree: PageTree) -> None:
+    """Furniture stays in the page where it encloses the longest article or most of the unlinked text."""
+    root = tree.root
+    for node in reversed(tree.nodes):
+        if not node.lost:
+            own = sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str) and not p.isspace())
+            node.plain, node.outside = node.plain + own, node.outside + own
+        node.titles += node.tag == "h1"
+        if up := node.parent:
+            up.titles += node.titles
+            if node.tag != "a":
+                up.plain += node.plain
+                up.outside += 0 if node.noise else node.outside
+    articles = [n for n in tree.nodes if n.tag in ARTICLE and not n.lost]
+    node = max(articles, key=lambda n: n.plain, default=None)
+    if node and node.plain > root.outside:
+        while node:
+            node.noise, node = False, node.parent
+    titled = any(n.titles for n in articles)
+    for node in tree.nodes:
+        # Long reader comments below a title are no article, nor is anything beside an article with a title.
+        if node.names and not node.lost and 2 * node.plain > root.plain and \
+                (node.titles == root.titles or not titled and node.names.isdisjoint(COMMENTS)):
+            node.noise = False
+
+
 def _weigh(tree: PageTree) -> None:
     """Set every node's counts, density and sum of its children's densities."""
     for node in reversed(tree.nodes):
@@ -188,6 +219,7 @@ def _blocks(node: Node | str) -> Iterator[str]:
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line breaks; empty if there is none."""
     tree = PageTree(html or "")
+    _keep_wrappers(tree)
     _weigh(tree)
     return "\n".join(b for node in _article(tree) for b in _blocks(node) if b)
 
@@ -196,7 +228,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars (code points).
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments.  NULL, empty or textless pages give an
+    scripts, styles and reader comments, but not an article that a form or an element
+    named like one of these encloses.  NULL, empty or textless pages give an
     empty text; repeated rows keep their number and other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

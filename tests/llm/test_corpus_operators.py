@@ -123,6 +123,17 @@ def test_page_text_in_several_articles():
     assert html_text.main_text(f"<nav><a href='/'>No</a></nav><div>{split}</div><footer>No</footer>") == want
 
 
+def test_page_text_within_form_or_named_wrapper():
+    long = "A sentence with enough words to be the text of an article. " * 3
+    line = long.strip()
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<form>", "</form>"),
+                       ("<div class='page with-header no-comments'>", "</div>")):
+        for inner in (f"<article><p>{long}</p></article>", f"<p>{long}</p>"):
+            assert html_text.main_text(f"{start}<div class='sidebar'>No</div>{inner}{end}<p></p>") == line
+    thread = f"<div class='comments'><p>{long * 5}</p></div>"
+    assert html_text.main_text(f"<div><h1>Title</h1><p>{long}</p></div>{thread}") == f"Title\n{line}"
+
+
 def test_page_rows(spark):
     rows = spark.createDataFrame([(1, None, "<p>é b</p>", 0), (2, "u", None, 0)], "page_id long, url string, html string, text int")
     assert {tuple(r) for r in html_text.extract_pages(rows).collect()} == {(1, None, "é b", 3), (2, "u", "", 0)}
