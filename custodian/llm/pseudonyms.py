@@ -118,12 +118,14 @@ class Pseudonymizer:
         return _refill(m[0], digits[0] + moved)
 
     def phone(self, m: re.Match) -> str:
-        digits = re.sub(r"\D", "", m[2])
+        before, number = (m[1], m[2]) if m[2] else (m[3], m[4])
+        digits = re.sub(r"\D", "", number)
         if not 7 <= len(digits) <= 14:
             return m[0]
-        # National numbers and their area begin with 2-9 where the original's do.
-        area = digits[0] > "1"
-        return m[1] + _refill(m[2], self.text("phone", digits, lambda d: not area or d[0] > "1"))
+        # Area and exchange begin with 2-9 where the original's do.
+        area, exchange = digits[0] > "1", m[4] and before != "0"
+        return before + _refill(number, self.text(
+            "phone", digits, lambda d: (d[0] > "1") == area and (not exchange or d[3] > "1")))
 
     def address(self, m: re.Match) -> str:
         octets = [int(o) for o in m[0].split(".")]
@@ -138,7 +140,26 @@ class Pseudonymizer:
         digits = m[0].replace("-", "")
         return _refill(m[0], self.text("id", digits, valid)) if valid(digits) else m[0]
 
+    def slashed_day(self, m: re.Match) -> str:
+        """Month first where that can be; parts of one digit keep it."""
+        month_first = int(m[7]) <= 12
+        month, day = (int(m[7]), int(m[8])) if month_first else (int(m[8]), int(m[7]))
+        try:
+            x = date(int(m[9]), month, day).toordinal() - _FIRST_DAY
+        except ValueError:
+            return m[0]
+        if not 0 <= x < _DAYS:
+            return m[0]
+        while True:
+            x = self._move("day", x, _DAYS)
+            new = date.fromordinal(_FIRST_DAY + x)
+            a, b = (new.month, new.day) if month_first else (new.day, new.month)
+            if (month_first or a > 12) and a < 10 ** len(m[7]) and b < 10 ** len(m[8]):
+                return f"{a:0{len(m[7])}}/{b:0{len(m[8])}}/{new.year}"
+
     def day(self, m: re.Match) -> str:
+        if m[7]:
+            return self.slashed_day(m)
         order = (1, 2, 3) if m[1] else (6, 5, 4)
         year, month, day = (int(m[i]) for i in order)
         try:
@@ -177,12 +198,16 @@ def _refill(form: str, digits: str) -> str:
 #: What each kind looks like; its method validates it.
 PATTERNS = {
     "email": re.compile(r"([A-Za-z0-9][A-Za-z0-9._%+-]*)@([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", re.ASCII),
-    "secret": re.compile(r"((?:AKIA|(?:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?))"
+    "secret": re.compile(r"((?:AKIA|(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?))"
                          r"([A-Za-z0-9_/+-]{8,})", re.ASCII),
     "address": re.compile(r"\d{1,3}(?:\.\d{1,3}){3}", re.ASCII),
-    "day": re.compile(r"(\d{4})-(\d\d)-(\d\d)|(\d\d)\.(\d\d)\.(\d{4})", re.ASCII),
+    "day": re.compile(r"(\d{4})-(\d\d)-(\d\d)|(\d\d)\.(\d\d)\.(\d{4})|(\d\d?)/(\d\d?)/(\d{4})", re.ASCII),
     "national_id": re.compile(r"\d{3}-\d\d-\d{4}", re.ASCII),
-    "phone": re.compile(r"(\+\d{1,3}[ .-]?|(?=\(\d{3}\) ))(\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})", re.ASCII),
+    "phone": re.compile(r"(\+\d{1,3}[ .-]?|(?=\(\d{3}\) ))(\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})"
+                        # National forms: 1-415-555-2671 and (415)555-2671; 01 23 45 67 89 and 020 7946 0958.
+                        r"|(?<!\d-)(1[ .-]?|0|)((?<!0)(?:\([2-9]\d\d\) ?[2-9]\d\d[ .-]?|[2-9]\d\d(?:-[2-9]\d\d-"
+                        r"|\.[2-9]\d\d\.| [2-9]\d\d ))\d{4}|(?<=0)(?:\d(?:[ .-]\d\d){4}"
+                        r"|\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}))(?!-\d)", re.ASCII),
     "card": re.compile(r"\d(?:[ -]?\d){12,18}", re.ASCII),
 }
 #: One scan for all kinds.  A value doesn't begin or end within a longer word or number.

@@ -187,6 +187,20 @@ def test_pseudonyms_keep_form_and_can_be_undone(spark):
     assert [rows[i].text for i in (2, 3, 4)] == [clean, None, ""]
 
 
+def test_pseudonyms_of_national_phones_slashed_dates_and_upper_case_secrets():
+    # Made-up personal data.
+    values = ["415-555-2671", "(415)555-2671", "415.555.2671", "1-415-555-2671", "01 23 45 67 89", "020 7946 0958",
+              "03/12/1985", "3/4/1985", "25/12/1985", "PASSWORD=Abcd1234efgh", "API_KEY: 99aa88bb77cc", "Token=abcdefgh12"]
+    there, back = pseudonyms.Pseudonymizer(b"key"), pseudonyms.Pseudonymizer(b"key", -1)
+    for value in values * 2 + [f"{a}-{a + 1}-{a + 2000}" for a in range(200, 990, 7) if a % 100 < 99]:
+        new, counts = there.replace(f"x {value}, y")
+        assert sum(counts.values()) == 1 and value not in new, value
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"x {value}, y") or "=" in value or ":" in value
+        assert back.replace(new)[0] == f"x {value}, y"
+    for text in ("13/13/1985", "02/30/1985", "115-555-2671", "12-415-555-2671", "415-555-2671-1"):
+        assert there.replace(text) == (text, {})
+
+
 def test_cycle_is_one_permutation():
     for size in (2, 3, 10, 257):
         cycle = pseudonyms.Cycle(b"k", "t", size)
