@@ -30,6 +30,11 @@ FURNITURE = frozenset("""ad ads advert advertisement adverts banner breadcrumb b
     contentinfo cookie cookies discussion disqus footer form gdpr masthead menu modal nav navbar navigation newsletter
     notice popup promo promoted related replies respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
+#: Of these, words that also name an article's subject, and the words that show they don't.
+AMBIGUOUS = frozenset("notice promoted related search share social".split())
+PARTS = FURNITURE | frozenset("""area article articles bar block box btn button buttons container content field group
+    icon icons input inner items item left links list media module more panel posts right section site stories this top
+    bottom tools wrap wrapper""".split())
 COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that end when one of the same group begins beside them.
@@ -88,8 +93,10 @@ class PageTree(HTMLParser):
 
     def _noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, frozenset[str]]:
         """Whether an element never holds article text, and the names that make it likely furniture."""
-        named = {w for k, v in attrs if v and k in ("class", "id", "role")
-                 for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", v).lower())}
+        named = set()
+        for name in (n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split()):
+            words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) - {""}
+            named |= words if words <= PARTS else words - AMBIGUOUS  # share-buttons, but not share-price
         if tag in NOISE or tag == "article" and not named.isdisjoint(("comment", "comments")):
             return True, frozenset()
         if tag == "header" or "header" in named:
@@ -172,28 +179,62 @@ def _largest(node: Node) -> Node:
     return best
 
 
+def _plain(part: Node | str) -> int:
+    """Characters outside links; none in parts that are mostly links.
+
+    A single block, such as a line with the author's linked name, may hold more of them.
+    """
+    if isinstance(part, str):
+        return 0 if part.isspace() else len(part) - part.count(" ")
+    if part.noise:
+        return 0
+    block = all(c.tag in INLINE for c in part.children())
+    return part.chars - part.link_chars if part.link_chars <= part.chars * (0.8 if block else 0.5) else 0
+
+
+def _outermost(node: Node) -> Node:
+    """Climbs from the densest subtree as long as what stands beside it holds more text than links.
+
+    Density grows with size, so short sections, leads and last lines beside a long one
+    would not reach a threshold that comes from it.
+    """
+    while up := node.parent:
+        beside = [p for p in up.parts if p is not node]
+        links = sum(p.link_chars for p in beside if isinstance(p, Node) and not p.noise)
+        if links > sum(map(_plain, beside)):
+            break
+        node = up
+    return node
+
+
 def _article(tree: PageTree) -> list[Node | str]:
     """The nodes that together hold the main text, in page order."""
     best = node = _largest(tree.root)
     threshold = best.density
+    path = set()
     while node:
-        threshold, node = min(threshold, node.density), node.parent
+        threshold = min(threshold, node.density)
+        path.add(node)
+        node = node.parent
+    top = _outermost(best)
     found: list[Node | str] = []
-    stack: list[Node | str] = [tree.root]
+    stack: list[tuple[Node | str, bool]] = [(tree.root, False)]
     while stack:
-        node = stack.pop()
+        node, within = stack.pop()
         if isinstance(node, str):
-            if len(node) - node.count(" ") >= threshold and not node.isspace():
+            if not node.isspace() and (within or _plain(node) >= threshold):
                 found.append(node)
         elif node.noise:
             continue
-        elif node is best or node.tag == "h1":
+        elif node is best or node.tag == "h1" or within and node not in path and _plain(node):
             found.append(node)
+        elif node in path:
+            stack.extend((p, within or node is top) for p in reversed(node.parts))
         elif node.density >= threshold:
             if all(c.tag in INLINE for c in node.children()):
                 found.append(node)
             else:
-                stack.extend(reversed(node.parts))
+                stack.extend((p, False) for p in reversed(node.parts))
     return found
 
 

@@ -134,6 +134,28 @@ def test_page_text_within_form_or_named_wrapper():
     assert html_text.main_text(f"<div><h1>Title</h1><p>{long}</p></div>{thread}") == f"Title\n{line}"
 
 
+SENTENCE = "A sentence with enough words to be the text of an article, and some more of them."
+
+
+def parts(*numbers):
+    return "".join(f"<section><h2>Part</h2>{f'<p>{SENTENCE}</p>' * n}</section>" for n in numbers)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<article><h1>Title</h1>{parts(3, 3, 4)}</article>", ["Title", *["Part", *[SENTENCE] * 3] * 2, "Part", *[SENTENCE] * 4]),
+    (f"<main>{parts(1, 9, 1)}<p>The end.</p></main>",
+     ["Part", SENTENCE, "Part", *[SENTENCE] * 9, "Part", SENTENCE, "The end."]),
+    (f"<div><p>Lead.</p><p>By <a href='/x'>Jane Doe</a></p><div>{f'<p>{SENTENCE}</p>' * 8}</div><ul><li>one<li>two</ul>Last.</div>",
+     ["Lead.", "By Jane Doe", *[SENTENCE] * 8, "one", "two", "Last."]),
+    (f"<article><p>{SENTENCE}</p><div class='share-price'>Shares fell.</div><div id='search-results'><p>{SENTENCE}</p></div>"
+     "<div class='share-buttons'>No</div><div class='site-search'>No</div></article>", [SENTENCE, "Shares fell.", SENTENCE]),
+])
+def test_articles_come_out_whole_and_menus_stay_out(page, text):
+    menu = "<ul><li><a href='/'>Home page</a><li><a href='/n'>All of the news</a></ul>"
+    thread = f"<div class='comments'><p>{SENTENCE}</p></div>"
+    assert html_text.main_text(f"<div>{menu}</div>{page}<div>{menu * 3}</div>{thread}<footer>No</footer>").split("\n") == text
+
+
 def test_page_rows(spark):
     rows = spark.createDataFrame([(1, None, "<p>é b</p>", 0), (2, "u", None, 0)], "page_id long, url string, html string, text int")
     assert {tuple(r) for r in html_text.extract_pages(rows).collect()} == {(1, None, "é b", 3), (2, "u", "", 0)}
