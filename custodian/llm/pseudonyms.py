@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from custodian.llm.tables import corpus_table
 
 ROUNDS = 8
+#: Characters that are read as one number.
+PIECE = 64
 
 _DIGITS, _HEX = string.digits, string.digits + "abcdef"
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
@@ -88,7 +90,12 @@ class Pseudonymizer:
         return cycle.step(x, self.by)
 
     def text(self, kind: str, value: str, valid: Callable[[str], bool] = lambda _: True) -> str:
-        """Move `value` among the texts with letters and digits in the same places."""
+        """Move `value` among the texts with letters and digits in the same places.
+
+        Long ones are moved piece by piece, so that the work grows with their length only.
+        """
+        if len(value) > PIECE:
+            return "".join(self.text(kind, value[i:i + PIECE]) for i in range(0, len(value), PIECE))
         alphabets, size, x = _alphabets(kind, value), 1, 0
         for a, c in zip(alphabets, value, strict=True):
             x, size = x * len(a) + a.index(c), size * len(a)
