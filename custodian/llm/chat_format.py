@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
-_ATTACHMENT = re.compile(r"<\|(?:image|audio|document):\d+\|>")
+_ATTACHMENT = re.compile(r"<\|(?:image|audio|document|file):\d+\|>")
 
 #: Type of the `content` column: text parts carry text; the others carry ref and size.
 CONTENT = "array<struct<type:string,text:string,ref:string,size:array<double>>>"
@@ -32,13 +32,18 @@ def unescape(text: str) -> str:
     return text.replace("<;", "<")
 
 
+def _sizes(part: dict) -> list[float]:
+    return [1 if s is None else s for s in part["size"] or []]
+
+
 @dataclass
 class PartVisitor:
     """Flattens parts in order; keeps text spans, attachment references and token counts.
 
     An image of `size` [width, height] takes a token per patch, audio of [seconds]
     and a document of [pages] a fixed number per unit.  A missing size counts as one
-    patch, second or page.
+    patch, second or page.  A part of any other type is a file of one token; a NULL part
+    is nothing.
     """
 
     patch: int = 28
@@ -53,8 +58,12 @@ class PartVisitor:
         self.out.append(text)
         self.length += len(text)
 
-    def visit(self, part: dict, learned: bool) -> None:
-        getattr(self, f"visit_{part['type'] or 'text'}", self.visit_text)(part, learned)
+    def visit(self, part: dict | None, learned: bool) -> None:
+        if part is not None:
+            getattr(self, f"visit_{part['type'] or 'text'}", self.visit_file)(part, learned)
+
+    def visit_file(self, part: dict, learned: bool) -> None:
+        self._attach("file", part, 1)
 
     def visit_text(self, part: dict, learned: bool) -> None:
         start = self.length
@@ -63,14 +72,14 @@ class PartVisitor:
             self.loss.append((start, self.length))
 
     def visit_image(self, part: dict, learned: bool) -> None:
-        width, height = [*(part["size"] or []), 1, 1][:2]
+        width, height = [*_sizes(part), 1, 1][:2]
         self._attach("image", part, ceil(width / self.patch) * ceil(height / self.patch))
 
     def visit_audio(self, part: dict, learned: bool) -> None:
-        self._attach("audio", part, ceil((part["size"] or [1])[0] * self.per_second))
+        self._attach("audio", part, ceil([*_sizes(part), 1][0] * self.per_second))
 
     def visit_document(self, part: dict, learned: bool) -> None:
-        self._attach("document", part, ceil((part["size"] or [1])[0] * self.per_page))
+        self._attach("document", part, ceil([*_sizes(part), 1][0] * self.per_page))
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
         self.write(f"<|{kind}:{len(self.attachments)}|>")
