@@ -39,6 +39,7 @@ class RuleTrie:
 
     def __init__(self, rules: Iterable[Rule]):
         self.hosts: dict = {}
+        self.longest_end = 0
         for rule in rules:
             node = self.hosts
             for label in reversed(rule.host.split(".")):
@@ -49,6 +50,7 @@ class RuleTrie:
             for segment in whole:
                 node = node.setdefault(segment, {})
             ends = node.setdefault(None, {})
+            self.longest_end = max(self.longest_end, len(last))
             if last not in ends or rule.verdict == "block":
                 ends[last] = rule
 
@@ -65,13 +67,12 @@ class RuleTrie:
                     best = rule
         return best
 
-    @staticmethod
-    def _on_path(node: dict | None, segments: list[str]) -> Iterator[Rule]:
+    def _on_path(self, node: dict | None, segments: list[str]) -> Iterator[Rule]:
         for segment in [*segments, ""]:
             if node is None:
                 return
             if ends := node.get(None):
-                for n in range(len(segment) + 1):
+                for n in range(min(len(segment), self.longest_end) + 1):
                     if segment[:n] in ends:
                         yield ends[segment[:n]]
             node = node.get(segment) if segment else None
