@@ -105,14 +105,14 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def with_shard(docs: DataFrame, shards: int) -> DataFrame:
-    """The documents with a column `shard`; rows that repeat a doc_id stay together."""
-    placed = shard_documents(docs, shards).groupBy("doc_id").agg(F.min("shard").alias("_shard"))
-    return docs.join(placed.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left") \
-        .select(*[docs[c] for c in docs.columns if c != "shard"], F.col("_shard").alias("shard"))
+    """The documents with a column `shard`, which replaces one of that name; rows that repeat a doc_id stay together."""
+    placed = shard_documents(docs, shards).groupBy(F.col("doc_id").alias("id")).agg(F.min("shard").alias("shard"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c.lower() != "shard"]).alias("row"))
+    return rows.join(placed, F.col("row.doc_id").eqNullSafe(F.col("id")), "left").select("row.*", "shard")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """`documents` in 40 shards of equal row counts, copies of a text side by side."""
     placed = shard_documents(corpus_table(spark, root, "documents"), 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-                         F.col("slot").cast("int"), F.lit(None).cast("int").alias("grown_shard"))
+                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
