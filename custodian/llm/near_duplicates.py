@@ -345,7 +345,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 def one_of_each_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns unchanged, without near duplicates of a smaller doc_id.
 
-    Documents without words, and those with a NULL doc_id, all stay.
+    Documents without words, those with a NULL doc_id and rows that repeat a doc_id all stay.
     """
     found = near_duplicate_components(docs, words, percent)
     copies = found.filter("doc_id <> component_id").select("doc_id")
