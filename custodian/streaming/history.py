@@ -1,29 +1,19 @@
-"""Type-2 contact history upserted per batch of landed CRM files.
+"""Type-2 contact history, kept up to date as CRM files land.
 
-Each micro-batch's CRM lines are standardized and reduced to contact
-versions.  Versions of the touched contacts are merged into the version
-table (greatest attributes per contact and ``updated_at``), and the history
-of those contacts alone is rebuilt and merged into the history table.  A late
-file therefore re-opens and re-closes the intervals of its contacts, and a
-replayed batch rewrites the same snapshots.
+The history of every contact that a micro-batch touches is built again from all its
+standardized rows and merged into the history table.  A late file therefore re-opens
+and re-closes the intervals of its contacts, and running a batch again changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodian.operators import history as H
-from custodian.plans.layers import standardize_landing
-from custodian.streaming.sources import landing_stream
-from custodian.streaming.state import VersionedSnapshot
+from custodian.streaming import update as U
+from custodian.streaming.tables import merge_rows, read_merged
 
-VERSION_SCHEMA = T.StructType([
-    T.StructField("contact_id", T.StringType()), T.StructField("updated_at", T.TimestampType()),
-    T.StructField("account_id", T.IntegerType()),
-    *[T.StructField(c, T.StringType()) for c in H.CONTACT_ATTRS if c != "account_id"],
-])
 HISTORY_SCHEMA = T.StructType([
     T.StructField("contact_id", T.StringType()), T.StructField("account_id", T.IntegerType()),
     *[T.StructField(c, T.StringType()) for c in H.CONTACT_ATTRS if c != "account_id"],
@@ -32,35 +22,18 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def fold_history(versions: VersionedSnapshot, history: VersionedSnapshot, batch: DataFrame,
-                 batch_id: int) -> None:
-    fresh = H.contact_versions(standardize_landing("crm", batch))
-    touched = fresh.select("contact_id").distinct()
-    old_versions = versions.read(before=batch_id)
-    merged = (old_versions.join(touched, "contact_id", "left_semi").unionByName(
-        fresh.select(*VERSION_SCHEMA.names))
-        .groupBy("contact_id", "updated_at")
-        .agg(F.max(F.struct(*H.CONTACT_ATTRS)).alias("a"))
-        .select("contact_id", "updated_at", *[F.col(f"a.{c}").alias(c) for c in H.CONTACT_ATTRS]))
-    versions.write(old_versions.join(touched, "contact_id", "left_anti").unionByName(
-        merged.select(*VERSION_SCHEMA.names)), batch_id)
-    rebuilt = H.contact_history_scd2(
-        versions.read(before=batch_id + 1).join(touched, "contact_id", "left_semi"))
-    old_history = history.read(before=batch_id)
-    history.write(old_history.join(touched, "contact_id", "left_anti").unionByName(
-        rebuilt.select(*HISTORY_SCHEMA.names)), batch_id)
-
-
-def contact_history_scd2(spark: SparkSession, root: str, state_root: str, checkpoint: str,
+def contact_history_scd2(spark: SparkSession, root: str, wh: U.Warehouse, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    versions = VersionedSnapshot(spark, f"{state_root}/versions", VERSION_SCHEMA)
-    history = VersionedSnapshot(spark, f"{state_root}/history", HISTORY_SCHEMA)
+    name, table = U.STD_TABLES["crm"], f"{base}/history"
+    U.update_bronze(spark, root, wh, "crm")
+    U.update_std(spark, root, wh, "crm")
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_history(versions, history, batch, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("contact_id").filter("contact_id IS NOT NULL").distinct().checkpoint()
+        rows = U.read_silver(spark, root, wh, "crm", name).join(touched, "contact_id", "left_semi")
+        merge_rows(spark, table, HISTORY_SCHEMA, "contact_id", touched, H.contact_history_scd2(H.contact_versions(rows)))
 
-    query = (landing_stream(spark, root, "crm", max_files_per_trigger).writeStream
-             .foreachBatch(fold).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (U.silver_stream(spark, root, wh, "crm", name, max_files_per_trigger).writeStream.foreachBatch(merge)
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return history.read()
+    return read_merged(spark, table, HISTORY_SCHEMA, "contact_id")

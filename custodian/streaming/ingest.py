@@ -25,7 +25,7 @@ from custodian.operators import bronze as B
 from custodian.plans.layers import parse_landing
 from custodian.sources.landing import LINE_SCHEMA
 from custodian.streaming.sources import _is_dir, landing_stream, path_exists
-from custodian.streaming.state import BatchTable, VersionedSnapshot
+from custodian.streaming.tables import BATCH, read_batches, write_batch
 
 
 def pin_schema(spark: SparkSession, location: str, infer: Callable[[], T.StructType]) -> T.StructType:
@@ -73,27 +73,26 @@ def attach_headers(spark: SparkSession, lines: DataFrame, base: str) -> str:
     """Write all new data lines of a marketing stream with their file's header; returns the table's path.
 
     The headers of all files are kept in a small table.  Lines that land before
-    their header wait in a snapshot and are written once it has come, so no
+    their header wait: each batch takes over those that the batch before left, so no
     line is lost however late or out of order it lands.
     """
-    headers = BatchTable(spark, f"{base}/headers", HEADER_SCHEMA)
-    headed = BatchTable(spark, f"{base}/headed", HEADED_SCHEMA)
-    waiting = VersionedSnapshot(spark, f"{base}/waiting", LINE_SCHEMA)
-    if not path_exists(spark, headed.path):  # the next stream needs the folder, even if nothing has landed
-        headed.write(spark.createDataFrame([], HEADED_SCHEMA), 0)
+    headers, headed, waiting = f"{base}/headers", f"{base}/headed", f"{base}/waiting"
+    if not path_exists(spark, headed):  # the next stream needs the folder, even if nothing has landed
+        spark.createDataFrame([], HEADED_SCHEMA).write.parquet(headed)
 
     def attach(batch: DataFrame, batch_id: int) -> None:
-        headers.write(B.csv_headers(batch), batch_id)
-        data = (batch.filter(F.col("line_no") > 0).select(*LINE_SCHEMA.names)
-                .unionByName(waiting.read(before=batch_id)))
-        known = headers.read().groupBy("source_file").agg(F.min("_header").alias("_header"))
-        headed.write(data.join(known, "source_file"), batch_id)
-        waiting.write(data.join(known, "source_file", "left_anti"), batch_id)
+        write_batch(B.csv_headers(batch), headers, batch_id)
+        left = read_batches(spark, waiting, LINE_SCHEMA).filter(F.col(BATCH) == batch_id - 1)
+        data = batch.filter(F.col("line_no") > 0).select(*LINE_SCHEMA.names).unionByName(left.drop(BATCH))
+        known = (read_batches(spark, headers, HEADER_SCHEMA).groupBy("source_file")
+                 .agg(F.min("_header").alias("_header")))
+        write_batch(data.join(known, "source_file").select(*HEADED_SCHEMA.names), headed, batch_id)
+        write_batch(data.join(known, "source_file", "left_anti"), waiting, batch_id)
 
     query = (lines.writeStream.foreachBatch(attach).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return headed.path
+    return headed
 
 
 def bronze_marketing_stream(spark: SparkSession, headed: str) -> DataFrame:

@@ -111,7 +111,7 @@ def publish_catalog_tables(spark: SparkSession, root: str, database: str = "mast
 
 def daily_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     base = job_folder(spark, root, "daily_quality_summary")
-    return SU.daily_quality_summary(spark, root, f"{base}/state", f"{base}/checkpoint")
+    return SU.daily_quality_summary(spark, root, U.lasting_warehouse(spark, root), base)
 
 
 def hourly_landing_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -148,10 +148,9 @@ def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
 
 def golden_record_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = job_folder(spark, root, "golden_upsert")
-    return UP.golden_record_upsert(spark, root, f"{base}/state", f"{base}/checkpoint")
-
+    return UP.golden_record_upsert(spark, root, U.lasting_warehouse(spark, root), base)
 
 
 def contact_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     base = job_folder(spark, root, "contact_history")
-    return HS.contact_history_scd2(spark, root, f"{base}/state", f"{base}/checkpoint")
+    return HS.contact_history_scd2(spark, root, U.lasting_warehouse(spark, root), base)

@@ -22,7 +22,6 @@ from custodian.plans.layers import Layers
 from custodian.session import job_folder
 from custodian.sources.landing import FEEDS
 from custodian.streaming.ingest import ingest_bronze, stream_table
-from custodian.streaming.state import VersionedSnapshot
 
 BRONZE_TABLES = {"crm": "crm_contacts", "marketing": "marketing_contacts", "billing": "billing",
                  "support": "support"}
@@ -94,6 +93,22 @@ def update_split(spark: SparkSession, root: str, wh: Warehouse, feed: str, name:
                  (SILVER_PARTITION[feed],))
 
 
+def update_valid(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> None:
+    """Bring the feed's bronze, standardized and valid tables up to date."""
+    update_bronze(spark, root, wh, feed)
+    update_std(spark, root, wh, feed)
+    update_split(spark, root, wh, feed, VALID_TABLES[feed])
+
+
+def silver_stream(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows newly added to a silver table."""
+    reader = spark.readStream.schema(silver_schema(spark, root, feed))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(wh.table(name))
+
+
 def read_silver(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str) -> DataFrame:
     schema = silver_schema(spark, root, feed)
     return spark.read.schema(schema).parquet(wh.table(name)).select(*STD_COLUMNS[feed])
@@ -115,8 +130,9 @@ def silver_table(spark: SparkSession, root: str, feed: str, name: str) -> DataFr
 
 
 def replace_table(spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a table that is computed in full; earlier contents stay as older versions."""
-    return VersionedSnapshot(spark, wh.table(name), rows.schema).replace(rows)
+    """Replace a table that is computed in full from other tables; returns the written rows."""
+    rows.write.mode("overwrite").parquet(wh.table(name))
+    return spark.read.schema(rows.schema).parquet(wh.table(name))
 
 
 def update_linkage_and_gold(spark: SparkSession, root: str, wh: Warehouse) -> None:
@@ -127,18 +143,12 @@ def update_linkage_and_gold(spark: SparkSession, root: str, wh: Warehouse) -> No
     replace_table(spark, wh, GOLDEN_TABLE, golden_record(customer_candidates(*valid)))
 
 
-def table_location(spark: SparkSession, wh: Warehouse, name: str) -> str:
-    if name in (LINKAGE_TABLE, GOLDEN_TABLE):
-        return VersionedSnapshot(spark, wh.table(name), T.StructType()).latest_path()
-    return wh.table(name)
-
-
 def table_counts(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     silver = {tables[f]: f for tables in (STD_TABLES, VALID_TABLES, QUARANTINE_TABLES) for f in FEEDS}
     rows = []
     for name in TABLE_ORDER:
         table = (read_silver(spark, root, wh, silver[name], name) if name in silver
-                 else spark.read.parquet(table_location(spark, wh, name)))
+                 else spark.read.parquet(wh.table(name)))
         rows.append((name, table.count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -194,7 +204,7 @@ def publish_tables(spark: SparkSession, wh: Warehouse, database: str) -> DataFra
             clauses.append(f"COMMENT '{_quote(COMMENTS[name])}'")
         if name in TIERS:
             clauses.append(f"TBLPROPERTIES ('quality' = '{TIERS[name]}')")
-        clauses.append(f"LOCATION '{_quote(table_location(spark, wh, name))}'")
+        clauses.append(f"LOCATION '{_quote(wh.table(name))}'")
         spark.sql(f"CREATE TABLE {qualified} {' '.join(clauses)}")
         part_cols = [c.name for c in spark.catalog.listColumns(qualified) if c.isPartition]
         if part_cols:

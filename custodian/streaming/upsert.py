@@ -1,19 +1,16 @@
 """Incremental golden records: merge only customers whose candidates changed.
 
-Each batch of landing records is standardized and its valid rows appended to
-per-feed valid tables (one partition per batch, replaced on replay).  The
-customers whose candidate sets can have changed are
+Golden records are chosen from the valid silver tables.  The customers whose candidates
+a micro-batch of new valid rows can change are
 
 * the accounts of new CRM, billing and support rows;
-* every email of a new row, and every email that was or is a lead-matching
-  key of a touched account (a lead moves between an account and its own
-  email id when those keys change);
-* the accounts holding such an email as a key, before or after the batch.
-
-Their golden rows are recomputed from the full valid tables and merged into
-the previous golden snapshot; ids that no longer exist are deleted.  The
-result after any split of the input into batches equals the golden records
-computed over all of it at once.
+* the accounts that hold an email of a new lead;
+* every email of a new lead, and every email on any row of the accounts above, because
+  a lead without a matching account is a customer under its own email.
+
+Their golden rows are computed from all valid rows and merged into the golden table; ids
+that no longer exist are deleted.  The result after any split of the input into batches
+equals the golden records computed over all of it at once.
 """
 
 from __future__ import annotations
@@ -24,139 +21,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.operators import quality as Q
-from custodian.operators.survivorship import (DEFAULT_POLICY, account_email_keys,
-                                              customer_candidates, golden_record)
-from custodian.plans.layers import standardize_landing
-from custodian.sources.landing import BILLING_LANDING_SCHEMA, FEEDS, landing_schema
-from custodian.streaming.sources import landing_stream, path_exists
-from custodian.streaming.state import VersionedSnapshot
+from custodian.operators.survivorship import Rule, customer_candidates, golden_record
+from custodian.streaming import update as U
+from custodian.streaming.tables import merge_rows, read_merged
 
+KEY = "customer_unique_id"
 GOLDEN_SCHEMA = T.StructType([
-    T.StructField("customer_unique_id", T.StringType()), T.StructField("email", T.StringType()),
-    T.StructField("phone", T.StringType()), T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()), T.StructField("updated_at", T.TimestampType()),
-])
-ENVELOPE = T.StructType([
-    T.StructField("feed", T.StringType()), T.StructField("source_file", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("dt", T.DateType()),
-    T.StructField("landed_at", T.TimestampType()), T.StructField("value", T.StringType()),
+    *[T.StructField(c, T.StringType()) for c in (KEY, "email", "phone", "first_name", "last_name")],
+    T.StructField("updated_at", T.TimestampType()),
 ])
-BATCH = "batch_id"
-
-
-def envelope(feed: str, records: DataFrame) -> DataFrame:
-    """Landing records of any feed in one shape; billing rows travel as JSON text."""
-    if feed == "billing":
-        cols = [c for c in BILLING_LANDING_SCHEMA.names if c not in ("source_file", "landed_at")]
-        return records.select(F.lit(feed).alias("feed"), "source_file",
-                              F.lit(None).cast("bigint").alias("line_no"),
-                              F.col("invoice_date").alias("dt"), "landed_at",
-                              F.to_json(F.struct(*cols)).alias("value"))
-    return records.select(F.lit(feed).alias("feed"), "source_file", "line_no", "dt", "landed_at",
-                          "value")
-
-
-def open_envelope(feed: str, batch: DataFrame) -> DataFrame:
-    rows = batch.filter(F.col("feed") == feed)
-    if feed != "billing":
-        return rows.select(*landing_schema(feed).names)
-    cols = T.StructType([f for f in BILLING_LANDING_SCHEMA.fields
-                         if f.name not in ("source_file", "landed_at")])
-    return rows.select("source_file", "landed_at",
-                       F.from_json("value", cols).alias("r")).select(
-        "source_file", "landed_at", *[F.col(f"r.{c}").alias(c) for c in cols.names])
-
-
-class GoldenState:
-    """Valid tables and the golden snapshot of an incremental golden-record job."""
-
-    def __init__(self, spark: SparkSession, root: str, policy=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.policy = policy or DEFAULT_POLICY
-        self.golden = VersionedSnapshot(spark, f"{self.root}/golden", GOLDEN_SCHEMA)
-        self.schemas: dict[str, T.StructType] = {}
-
-    def valid_path(self, feed: str) -> str:
-        return f"{self.root}/valid_{feed}"
-
-    def valid(self, feed: str, before: int | None = None, schema: T.StructType | None = None) -> DataFrame:
-        schema = schema or self.schemas.get(feed)
-        if path_exists(self.spark, self.valid_path(feed)):
-            df = self.spark.read.parquet(self.valid_path(feed))
-        else:
-            return self.spark.createDataFrame([], schema.add(BATCH, T.LongType()) if schema else
-                                              T.StructType([]))
-        if before is not None:
-            df = df.filter(F.col(BATCH) < before)
-        return df
-
-    def fold(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Apply one batch of envelope records; returns the old and new golden rows of
-        the customers it touched (``side`` = old / new)."""
-        new_rows = {}
-        for feed in FEEDS:
-            std = standardize_landing(feed, open_envelope(feed, batch))
-            valid = Q.valid_rows(std, feed).drop("ingestion_date")
-            self.schemas[feed] = valid.schema
-            (valid.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
-             .parquet(self.valid_path(feed)))
-            new_rows[feed] = self.valid(feed).filter(F.col(BATCH) == batch_id).drop(BATCH)
-        before = {f: self.valid(f, batch_id, self.schemas[f]).drop(BATCH) for f in FEEDS}
-        after = {f: self.valid(f, batch_id + 1, self.schemas[f]).drop(BATCH) for f in FEEDS}
-
-        touched = reduce(lambda a, b: a.unionByName(b), [
-            new_rows[f].select(F.col("account_id").cast("string").alias("id"))
-            for f in ("crm", "billing", "support")]).filter(F.col("id").isNotNull()).distinct()
-        new_emails = reduce(lambda a, b: a.unionByName(b), [
-            new_rows["crm"].select(F.col("email").alias("e")),
-            new_rows["billing"].select(F.col("email").alias("e")),
-            new_rows["support"].select(F.col("requester_email").alias("e")),
-            new_rows["marketing"].select(F.col("email").alias("e"))])
-        keys_old = account_email_keys(before["crm"], before["billing"], before["support"])
-        keys_new = account_email_keys(after["crm"], after["billing"], after["support"])
-        touched_keys = (keys_old.unionByName(keys_new)
-                        .join(touched.withColumnRenamed("id", "customer_unique_id"),
-                              "customer_unique_id", "left_semi").select(F.col("email").alias("e")))
-        emails = new_emails.unionByName(touched_keys).filter(F.col("e").isNotNull()).distinct()
-        holders = (keys_old.unionByName(keys_new).join(emails, F.col("email") == F.col("e"),
-                                                       "left_semi")
-                   .select(F.col("customer_unique_id").alias("id")))
-        affected = (touched.unionByName(emails.select(F.col("e").alias("id")))
-                    .unionByName(holders).distinct())
-        affected = affected.checkpoint(eager=True)
-
-        cands = customer_candidates(after["crm"], after["billing"], after["support"],
-                                    after["marketing"])
-        cands = cands.join(affected.withColumnRenamed("id", "customer_unique_id"),
-                           "customer_unique_id", "left_semi")
-        fresh = golden_record(cands, "customer_unique_id", self.policy)
-        previous = self.golden.read(before=batch_id)
-        keep = previous.join(affected.withColumnRenamed("id", "customer_unique_id"),
-                             "customer_unique_id", "left_anti")
-        merged = keep.unionByName(fresh.select(*GOLDEN_SCHEMA.names))
-        self.golden.write(merged, batch_id)
-        old = previous.join(affected.withColumnRenamed("id", "customer_unique_id"),
-                            "customer_unique_id", "left_semi")
-        new = self.golden.read(before=batch_id + 1).join(
-            affected.withColumnRenamed("id", "customer_unique_id"), "customer_unique_id", "left_semi")
-        return old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
-
-
-def golden_record_upsert(spark: SparkSession, root: str, state_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream all available landing files through the incremental golden merge."""
-    state = GoldenState(spark, state_root)
-    streams = [envelope(f, landing_stream(spark, root, f, max_files_per_trigger)) for f in FEEDS]
-    stream = reduce(lambda a, b: a.unionByName(b), streams)
+FEED_ORDER = ("crm", "billing", "support", "marketing")
+
+
+def contact_points(feed: str, rows: DataFrame) -> DataFrame:
+    """(id, email) of silver rows: the account as text, NULL for leads, and the row's email."""
+    account = F.lit(None) if feed == "marketing" else F.col("account_id")
+    email = "requester_email" if feed == "support" else "email"
+    return rows.select(account.cast("string").alias("id"), F.col(email).alias("email"))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        state.fold(batch, batch_id)
 
-    query = (stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+def affected_customers(new: DataFrame, points: DataFrame) -> DataFrame:
+    """Ids whose candidates the new contact points can change; ``points`` are those of all accounts."""
+    leads = new.filter("id IS NULL").select("email").distinct()
+    accounts = new.select("id").filter("id IS NOT NULL").unionByName(
+        points.join(leads, "email", "left_semi").select("id")).distinct()
+    emails = leads.unionByName(points.join(accounts, "id", "left_semi").select("email"))
+    return (accounts.select(F.col("id").alias(KEY)).unionByName(emails.select(F.col("email").alias(KEY)))
+            .filter(F.col(KEY).isNotNull()).distinct())
+
+
+def golden_record_upsert(spark: SparkSession, root: str, wh: U.Warehouse, base: str,
+                         policy: dict[str, Rule] | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load new landing files and merge the customers they touch into the golden table."""
+    table = f"{base}/golden"
+    for feed in FEED_ORDER:
+        U.update_valid(spark, root, wh, feed)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        valid = [U.read_silver(spark, root, wh, f, U.VALID_TABLES[f]) for f in FEED_ORDER]
+        points = reduce(DataFrame.unionByName, map(contact_points, FEED_ORDER[:3], valid[:3])).distinct()
+        touched = affected_customers(batch.distinct(), points).checkpoint()
+        candidates = customer_candidates(*valid).join(touched, KEY, "left_semi")
+        merge_rows(spark, table, GOLDEN_SCHEMA, KEY, touched, golden_record(candidates, KEY, policy))
+
+    new = reduce(DataFrame.unionByName, [
+        contact_points(f, U.silver_stream(spark, root, wh, f, U.VALID_TABLES[f], max_files_per_trigger)) for f in FEED_ORDER])
+    query = (new.writeStream.foreachBatch(merge).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return state.golden.read()
-
+    return read_merged(spark, table, GOLDEN_SCHEMA, KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custodian.functions import utc_date, utc_text
 from custodian.plans import jobs
 from custodian.streaming import upsert as UP
+from custodian.streaming.update import Warehouse
 
 ATTRS = ["email", "phone", "first_name", "last_name", "updated_at"]
 
@@ -45,8 +46,8 @@ def _bag_equal(a, b):
 def test_upsert_in_daily_batches_equals_batch_gold(spark, small_root):
     base = os.path.join(spark.conf.get("spark.checkpoint.dir"), "t_upsert", uuid.uuid4().hex)
     _split_by_day(spark, small_root, f"{base}/landing")
-    got = UP.golden_record_upsert(spark, f"{base}/landing", f"{base}/s", f"{base}/c",
-                                  max_files_per_trigger=8)
+    got = UP.golden_record_upsert(spark, f"{base}/landing", Warehouse(f"{base}/wh"), f"{base}/s",
+                                  max_files_per_trigger=60)
     want = jobs.golden_customer_records(spark, small_root)
     assert _bag_equal(got, want.select(*got.columns))
 
@@ -70,8 +71,8 @@ def test_history_upserted_per_batch_equals_batch_history(spark, small_root):
     _split_by_day(spark, small_root, f"{base}/landing")
     # Files arrive a few landing days at a time, and versions reach the history
     # out of updated_at order, so later batches re-open and re-close intervals.
-    got = HS.contact_history_scd2(spark, f"{base}/landing", f"{base}/s", f"{base}/c",
-                                  max_files_per_trigger=5)
+    got = HS.contact_history_scd2(spark, f"{base}/landing", Warehouse(f"{base}/wh"), f"{base}/s",
+                                  max_files_per_trigger=25)
     want = jobs.contact_history_scd2(spark, small_root)
     assert _bag_equal(got, want.select(*got.columns))
 

@@ -11,6 +11,7 @@ from custodian.plans.layers import Layers
 from custodian.sources.landing import FEEDS
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
+from custodian.streaming import upsert as UP
 from custodian.streaming.ingest import ingest_bronze, read_bronze
 
 
@@ -57,10 +58,10 @@ def test_new_landing_file_adds_only_its_rows(spark, small_root):
 
 def test_daily_quality_stream_equals_batch(spark, small_root):
     base = _folder(spark, "daily")
-    stream = SU.daily_quality_summary(spark, small_root, f"{base}/s", f"{base}/c")
+    stream = SU.daily_quality_summary(spark, small_root, U.Warehouse(f"{base}/wh"), base)
     batch = jobs.daily_quality_summary_batch(spark, small_root)
     assert _bag_equal(stream, batch)
-    rerun = SU.daily_quality_summary(spark, small_root, f"{base}/s", f"{base}/c")
+    rerun = SU.daily_quality_summary(spark, small_root, U.Warehouse(f"{base}/wh"), base)
     assert _bag_equal(rerun, batch)
 
 
@@ -85,7 +86,7 @@ def _land(spark, root, landing, part, keep):
     "coalesce(rand(7) < 0.5, false)",  # lines of one file, its header among them, land apart
 ])
 def test_late_records_give_the_result_of_one_load(spark, odd_root, newer):
-    """What lands first must not matter to marketing leads, hourly volumes and the line dedup."""
+    """What lands first must not matter to leads, volumes, the line dedup, quality counts and golden records."""
     base = _folder(spark, "late")
     marked = f"{base}/marked"
     for feed in FEEDS:
@@ -96,7 +97,9 @@ def test_late_records_give_the_result_of_one_load(spark, odd_root, newer):
         ingest_bronze(spark, landing, "marketing", f"{state}/leads", f"{state}/leads_ckpt")
         return (_comparable(read_bronze(spark, "marketing", f"{state}/leads")),
                 SU.hourly_landing_volume(spark, landing, f"{state}/volume", f"{state}/volume_ckpt"),
-                SU.stream_redelivered_line_dedup(spark, landing, f"{state}/lines", f"{state}/lines_ckpt"))
+                SU.stream_redelivered_line_dedup(spark, landing, f"{state}/lines", f"{state}/lines_ckpt"),
+                SU.daily_quality_summary(spark, landing, U.Warehouse(f"{state}/wh"), f"{state}/daily"),
+                UP.golden_record_upsert(spark, landing, U.Warehouse(f"{state}/wh"), f"{state}/golden"))
 
     _land(spark, marked, f"{base}/landing", "newer", "_newer")
     load(f"{base}/landing", f"{base}/two")
