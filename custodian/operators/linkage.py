@@ -120,16 +120,37 @@ def link_accounts(c: DataFrame, b: DataFrame, s: DataFrame) -> DataFrame:
     return out
 
 
+def link_leads(linked: DataFrame, leads: DataFrame, emails: DataFrame) -> DataFrame:
+    """Full outer join of linked account rows and leads on the account rows' first email.
+
+    ``emails`` holds exactly the emails that account rows are compared by, so the joined
+    table is read once: an inner join gives all its rows, as leads are padded with one
+    NULL row for every email that they lack and one for rows without an email.
+    """
+    def tagged(email: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), email), F.lit("-"))
+
+    key = F.col("marketing_email")
+    known = emails.select(F.col("email").alias("__email")).distinct()
+    own = leads.filter(key.isNotNull()).select("*", tagged(key).alias("__join"))
+    missing = known.join(leads.select(key).distinct(), F.col("__email") == key, "left_anti")
+    none = leads.sparkSession.range(1).select(*_nulls(leads), F.lit("-").alias("__join"))
+    side = own.unionByName(missing.select(*_nulls(leads), tagged(F.col("__email")).alias("__join"))).unionByName(none)
+    first = F.coalesce("crm_email", "billing_email", "support_email")
+    both = linked.join(side, tagged(first) == F.col("__join")).drop("__join")
+    rest = leads.join(known, key == F.col("__email"), "left_anti")
+    return both.unionByName(rest.select(*_nulls(linked), *leads.columns))
+
+
 def customers_linkage_full(crm: DataFrame, billing: DataFrame, support: DataFrame,
                            marketing: DataFrame, as_of=None) -> DataFrame:
-    """The 47-column linkage table over the four valid tables."""
+    """The 47-column linkage table over the four valid tables, whose emails are never NULL."""
     c = prefix_columns(crm, "crm_", CRM_LINK)
     b = prefix_columns(billing, "billing_", BILLING_LINK)
     s = prefix_columns(support, "support_", SUPPORT_LINK)
     m = prefix_columns(marketing, "marketing_", MARKETING_LINK)
     cbs = link_accounts(c, b, s)
-    cbsm = link_on_fallback(cbs, m, ["crm_email", "billing_email", "support_email"],
-                            "marketing_email")
+    cbsm = link_leads(cbs, m, account_email_keys(crm, billing, support))
     stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     return cbsm.select(*cbsm.columns, linkage_id().alias("customer_unique_id"),
                        stamp.alias("linkage_ingestion_date"))

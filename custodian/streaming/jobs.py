@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodian.plans import jobs as batch
+from custodian.operators import summary as SM
+from custodian.operators.billing import invoice_dedup
+from custodian.operators.linkage import customers_linkage_full as link_customers
+from custodian.operators.survivorship import customer_candidates, golden_record
 from custodian.session import job_folder, run_folder
 from custodian.streaming import history as HS
 from custodian.streaming import summaries as SU
@@ -88,15 +91,21 @@ def support_quarantine_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_linkage_full(spark: SparkSession, root: str) -> DataFrame:
-    return U.replace_table(spark, U.lasting_warehouse(spark, root), U.LINKAGE_TABLE, batch.customers_linkage_full(spark, root))
+    wh = U.lasting_warehouse(spark, root)
+    return U.replace_table(spark, wh, U.LINKAGE_TABLE, link_customers(*U.valid_tables(spark, root, wh)))
 
 
 def golden_customer_records(spark: SparkSession, root: str) -> DataFrame:
-    return U.replace_table(spark, U.lasting_warehouse(spark, root), U.GOLDEN_TABLE, batch.golden_customer_records(spark, root))
+    wh = U.lasting_warehouse(spark, root)
+    return U.replace_table(spark, wh, U.GOLDEN_TABLE, golden_record(customer_candidates(*U.valid_tables(spark, root, wh))))
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
-    return U.replace_table(spark, U.lasting_warehouse(spark, root), "customer_360", batch.customer_360(spark, root))
+    wh = U.lasting_warehouse(spark, root)
+    crm, billing, support, marketing = U.valid_tables(spark, root, wh)
+    candidates = customer_candidates(crm, billing, support, marketing)
+    summary = SM.customer_summary(candidates, invoice_dedup(billing))
+    return U.replace_table(spark, wh, "customer_360", SM.customer_360(golden_record(candidates), summary))
 
 
 def master_data_update(spark: SparkSession, root: str) -> DataFrame:

@@ -129,6 +129,14 @@ def silver_table(spark: SparkSession, root: str, feed: str, name: str) -> DataFr
     return read_silver(spark, root, wh, feed, name)
 
 
+def valid_tables(spark: SparkSession, root: str, wh: Warehouse) -> list[DataFrame]:
+    """The valid CRM, billing, support and marketing rows, after loading the new landing files."""
+    feeds = ("crm", "billing", "support", "marketing")
+    for feed in feeds:
+        update_valid(spark, root, wh, feed)
+    return [read_silver(spark, root, wh, feed, VALID_TABLES[feed]) for feed in feeds]
+
+
 def replace_table(spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a table that is computed in full from other tables; returns the written rows."""
     rows.write.mode("overwrite").parquet(wh.table(name))
