@@ -9,6 +9,8 @@ removed.  All three checks run in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it.
+
+    A filter on a parsed field is pushed below the parsing, where Spark writes out every
+    mention in full; nested ones would multiply to hundreds of parses per line.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def json_map(col: Column) -> Column:
     """Top-level members as map<string,string>: strings unquoted, other values
     as compact JSON text.  NULL when the text does not start with an object."""
@@ -35,9 +46,11 @@ def unique_entries(entries: Column) -> Column:
 
 def unique_members(members: Column) -> Column:
     """A parsed map in which every key occurs once."""
-    keys = F.map_keys(members)
-    return F.when(F.size(F.array_distinct(keys)) < F.size(keys),
-                  F.map_from_entries(unique_entries(F.map_entries(members)))).otherwise(members)
+    def unique(m: Column) -> Column:
+        keys = F.map_keys(m)
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys),
+                      F.map_from_entries(unique_entries(F.map_entries(m)))).otherwise(m)
+    return once(members, unique)
 
 
 def _count(text: Column, char: str) -> Column:
@@ -48,12 +61,10 @@ def is_single_json_object(col: Column) -> Column:
     """True when the text is exactly one JSON object (white space allowed around it)."""
     skeleton = F.regexp_replace(col, _STRING_LITERAL, '""')
     wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", STRICT)
-    balanced = (_count(skeleton, "{") == _count(skeleton, "}")) & (
-        _count(skeleton, "[") == _count(skeleton, "]"))
+    balanced = once(skeleton, lambda s: (_count(s, "{") == _count(s, "}")) & (_count(s, "[") == _count(s, "]")))
     return F.coalesce(
         json_map(col).isNotNull()
-        & (F.size(wrapped) == 1)
-        & F.element_at(wrapped, 1).isNotNull()
+        & once(wrapped, lambda w: (F.size(w) == 1) & F.get(w, F.lit(0)).isNotNull())
         & balanced,
         F.lit(False),
     )

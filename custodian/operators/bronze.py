@@ -12,13 +12,14 @@ columns silently.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.functions import (is_single_json_object, json_map, parse_iso_utc, split_csv_line,
+from custodian.functions import (is_single_json_object, json_map, once, parse_iso_utc, split_csv_line,
                                  unique_members)
 
 
@@ -104,6 +105,10 @@ def _unknown_entries(members: Column, known: list[str], prefix: str) -> Column:
     return unknown
 
 
+def _struct_of(names: tuple[str, ...]) -> Callable[[Column], Column]:
+    return lambda m: F.when(m.isNotNull(), F.struct(*[m[n].alias(n) for n in names]))
+
+
 def parse_json_fields(parsed: DataFrame, spec: JsonSpec) -> tuple[dict[str, Column], Column]:
     """Data columns and ``_rescued`` from a frame holding ``__ok`` and ``__top``.
 
@@ -122,7 +127,7 @@ def parse_json_fields(parsed: DataFrame, spec: JsonSpec) -> tuple[dict[str, Colu
                             F.create_map(F.lit(name), text)))
     for name, members in spec.structs.items():
         inner = F.col(f"__{name}")
-        data[name] = F.when(inner.isNotNull(), F.struct(*[inner[m].alias(m) for m in members]))
+        data[name] = once(inner, _struct_of(members))
         parts.append(_unknown_entries(inner, list(members), f"{name}."))
         parts.append(F.when(top[name].isNotNull() & inner.isNull(),
                             F.create_map(F.lit(name), top[name])))
@@ -144,7 +149,7 @@ def parse_json_lines(lines: DataFrame, spec: JsonSpec, keep: tuple[str, ...] = (
     staged = staged.withColumn("__top", unique_members(F.col("__top")))
     for name in spec.structs:
         text = F.col("__top")[name]
-        staged = staged.withColumn(f"__{name}", F.when(text.startswith("{"), json_map(text)))
+        staged = staged.withColumn(f"__{name}", once(text, lambda t: F.when(t.startswith("{"), json_map(t))))
         staged = staged.withColumn(f"__{name}", unique_members(F.col(f"__{name}")))
     data, rescued = parse_json_fields(staged, spec)
     schema = spec.schema()

@@ -63,16 +63,16 @@ def _flag(c: Column) -> Column:
 
 
 def pair_features(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
+    # Made once per contact rather than per pair.
+    contacts = contacts.withColumn("grams", shingles(contact_profile(
+        F.col("first_name"), F.col("last_name"), F.col("address"), F.col("postal_code"))))
     left = contacts.select(*[F.col(c).alias(f"l_{c}") for c in contacts.columns])
     right = contacts.select(*[F.col(c).alias(f"r_{c}") for c in contacts.columns])
     j = (pairs.join(left, F.col("left_contact_id") == F.col("l_contact_id"), "left")
          .join(right, F.col("right_contact_id") == F.col("r_contact_id"), "left"))
-    lp = shingles(contact_profile(F.col("l_first_name"), F.col("l_last_name"), F.col("l_address"),
-                                  F.col("l_postal_code")))
-    rp = shingles(contact_profile(F.col("r_first_name"), F.col("r_last_name"), F.col("r_address"),
-                                  F.col("r_postal_code")))
-    union = F.size(F.array_union(lp, rp))
-    jac = F.coalesce(F.when(union > 0, F.size(F.array_intersect(lp, rp)) / union), F.lit(0.0))
+    j = j.withColumn("shared", F.size(F.array_intersect("l_grams", "r_grams")))
+    union = F.size("l_grams") + F.size("r_grams") - F.col("shared")
+    jac = F.coalesce(F.when((union > 0) & (F.col("shared") >= 0), F.col("shared") / union), F.lit(0.0))
     feats = {
         "same_account": _flag(F.col("l_account_id") == F.col("r_account_id")),
         "same_email": _flag(F.col("l_email") == F.col("r_email")),

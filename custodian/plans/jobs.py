@@ -18,6 +18,7 @@ from custodian.operators import graph as G
 from custodian.operators import history as H
 from custodian.operators import linkage as LK
 from custodian.operators import matching as MM
+from custodian.operators import persons as PM
 from custodian.operators import profiles as P
 from custodian.operators import quality as Q
 from custodian.operators import similarity as SIM
@@ -382,6 +383,13 @@ def contact_match_model(spark: SparkSession, root: str, model_path: str | None =
     return MM.score_pairs(model, features)
 
 
+def person_master(spark: SparkSession, root: str) -> DataFrame:
+    """A person id for every CRM contact, matched as the stewards' decisions teach."""
+    checkpoint_root(spark)
+    model = MM.fit_match_model(contact_match_features(spark, root).checkpoint())
+    return PM.person_master(latest_contact_version(spark, root).checkpoint(), model)
+
+
 def gold_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Golden attribute changes per landing day (UTC date of arrival)."""
     from custodian.operators.changelog import gold_change_log as changes
