@@ -231,7 +231,11 @@ def bronze_marketing(lines: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataF
 
 def repaired_marketing_fields(lines: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
     """Marketing leads with fields bound through each month's header synonyms."""
-    bound = with_file_header(lines)
+    return bind_repaired(with_file_header(lines), keep)
+
+
+def bind_repaired(bound: DataFrame, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
+    """The same from lines carrying ``_header`` and ``_fields``."""
     cols = [_bind(MARKETING_SYNONYMS[c]).alias(c) for c in MARKETING_COLUMNS]
     return bound.select(*cols, *[F.col(k) for k in keep])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -222,27 +223,26 @@ def _variant_kind(v: Column) -> Column:
             .otherwise("number"))
 
 
-def json_field_paths(lines: DataFrame) -> DataFrame:
-    """(line columns..., field_path, kind) for every member of every JSON-object line.
+def json_field_paths(lines: DataFrame, kind: Callable[[Column], Column] = _variant_kind,
+                     keep: tuple[str, ...] = ("source_file", "line_no", "dt")) -> DataFrame:
+    """(line columns to keep, field_path, kind) for every member of every JSON-object line.
 
     Objects are expanded level by level; the loop stops at the first level
     without nested objects (one small check per level).
     """
     base = (lines.filter(is_single_json_object(F.col("value")))
-            .select("source_file", "line_no", "dt",
-                    F.explode(F.from_json("value", "map<string,variant>")).alias("field_path", "v")))
+            .select(*keep, F.explode(F.from_json("value", "map<string,variant>")).alias("field_path", "v")))
     levels = []
     level = base
     while True:
-        level = level.withColumn("kind", _variant_kind(F.col("v")))
+        level = level.withColumn("kind", kind(F.col("v")))
         levels.append(level.drop("v"))
         nested = level.filter(F.col("kind") == "object")
         if nested.limit(1).count() == 0:
             return union_all(levels)
         level = nested.select(
-            "source_file", "line_no", "dt",
-            F.explode(F.col("v").cast("map<string,variant>")).alias("__k", "v"),
-            "field_path").select("source_file", "line_no", "dt",
+            *keep, F.explode(F.col("v").cast("map<string,variant>")).alias("__k", "v"),
+            "field_path").select(*keep,
                                  F.concat(F.col("field_path"), F.lit("."), F.col("__k")).alias("field_path"),
                                  "v")
 
@@ -259,6 +259,19 @@ def landing_schema_profile(landings: dict[str, DataFrame]) -> DataFrame:
     return union_all(out)
 
 
+def landing_schema_null_keys(landings: dict[str, DataFrame]) -> DataFrame:
+    """Per feed and field path: lines that hold it, that hold it as null, and that lack it."""
+    out = []
+    for feed, df in landings.items():
+        considered = df.agg(F.count_if(is_single_json_object(F.col("value"))).alias("n"))
+        paths = json_field_paths(df, keep=()).groupBy("field_path").agg(
+            F.count(F.lit(1)).alias("present_lines"), F.count_if(F.col("kind") == "null").alias("null_lines"))
+        out.append(paths.join(F.broadcast(considered)).select(  # one row
+            F.lit(feed).alias("feed"), "field_path", "present_lines", "null_lines",
+            (F.col("n") - F.col("present_lines")).alias("absent_lines")))
+    return union_all(out)
+
+
 def marketing_header_drift_report(marketing_landing: DataFrame) -> DataFrame:
     """Distinct header texts with the files, data lines and dates that use them."""
     from custodian.functions import split_csv_line

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodian.functions import draw
@@ -53,15 +53,33 @@ def sample_accounts(crm_std: DataFrame, fraction_threshold: int = 42949673,
             .drop("ingestion_date"))
 
 
+def ticket_issue(text: Column) -> tuple[Column, Column, Column]:
+    """Whether the first line names an issue, what follows its ``: ``, and the issue.
+
+    The issue ends with its last letter or digit; it is empty without one, and NULL
+    without ``: ``.
+    """
+    first_line = F.substring_index(text, "\n", 1)
+    has_sep = F.instr(first_line, ": ") > 0
+    after = F.substring(first_line, F.instr(first_line, ": ") + 2, 1 << 30)
+    return has_sep, after, F.when(has_sep, F.regexp_extract(after, r"(?s)^(.*[A-Za-z0-9])", 1))
+
+
+def support_issues(tickets: DataFrame) -> DataFrame:
+    """(ticket_id, issue, issue_state) once per ticket; the state is named, empty or missing."""
+    latest = (tickets.filter("ticket_id IS NOT NULL").groupBy("ticket_id")
+              .agg(F.max(F.struct("created_at", "ticket_text")).alias("t")))
+    issue = ticket_issue(F.col("t.ticket_text"))[2]
+    state = F.when(F.col("issue").isNull(), "missing").when(F.col("issue") == "", "empty").otherwise("named")
+    return latest.select("ticket_id", issue.alias("issue")).withColumn("issue_state", state)
+
+
 def support_ticket_profile(support_valid: DataFrame) -> DataFrame:
     """Tickets per issue and priority, with decoration, long bodies, merges and csat."""
     best = F.max(F.struct("created_at", "ticket_text", "priority", "merge_ref", "csat"))
     tickets = (support_valid.filter(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
                .agg(best.alias("t")).select("ticket_id", "t.*"))
-    first_line = F.substring_index(F.col("ticket_text"), "\n", 1)
-    has_sep = F.instr(first_line, ": ") > 0
-    after = F.substring(first_line, F.instr(first_line, ": ") + 2, 1 << 30)
-    issue = F.when(has_sep, F.regexp_extract(after, r"^(.*[A-Za-z0-9])", 1))
+    has_sep, after, issue = ticket_issue(F.col("ticket_text"))
     rest_after_issue = F.substring(after, F.length(issue) + 1, 1 << 30)
     decorated = has_sep & F.coalesce(rest_after_issue.rlike(r"\S"), F.lit(False))
     csat_num = F.when(F.col("csat").rlike(r"^[1-5]\z"), F.col("csat").cast("int"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodian.functions import date_start_utc
+from custodian.functions import date_start_utc, utc_text
 
 CANDIDATE_COLUMNS = ("customer_unique_id", "source", "record_id", "record_time", "email",
                      "phone", "first_name", "last_name", "updated_at")
@@ -44,6 +44,26 @@ DEFAULT_POLICY: dict[str, Rule] = {
 }
 
 
+#: The rules behind DEFAULT_POLICY in the form of a rule file.
+CURRENT_RULES = """
+survivorship:
+  email: {rule: most_recent, source_priority: [crm, web, support]}
+  phone: {rule: longest_string}
+  first_name: {rule: prefer_source, source_priority: [crm, support]}
+  last_name: {rule: prefer_source, source_priority: [crm, support]}
+  updated_at: {rule: most_recent}
+"""
+#: A proposal that trusts billing first.
+BILLING_FIRST_RULES = """
+survivorship:
+  email: {rule: prefer_source, source_priority: [billing, crm]}
+  phone: {rule: most_recent}
+  first_name: {rule: prefer_source, source_priority: [billing, crm]}
+  last_name: {rule: prefer_source, source_priority: [billing, crm]}
+  updated_at: {rule: most_recent}
+"""
+
+
 def load_policy(text: str) -> dict[str, Rule]:
     """Policy from YAML text of the form ``attr: {rule: name, source_priority: [..]}``.
 
@@ -149,6 +169,28 @@ def golden_record(records: DataFrame, key: str = "customer_unique_id",
     return records.groupBy(key).agg(*aggs)
 
 
+def policy_preview(records: DataFrame, current: str, proposed: str,
+                   key: str = "customer_unique_id") -> DataFrame:
+    """(key, attribute, old_value, new_value) of all golden values that a proposed rule file changes.
+
+    Both files are evaluated in one aggregation.  An attribute that one of them lacks is NULL there.
+    """
+    sides = {"old": load_policy(current), "new": load_policy(proposed)}
+    gold = records.groupBy(key).agg(*[
+        rule_column(attr, rule).alias(f"{side}_{attr}") for side, policy in sides.items() for attr, rule in policy.items()])
+
+    def shown(side: str, attr: str) -> Column:
+        if attr not in sides[side]:
+            return F.lit(None).cast("string")
+        value = F.col(f"{side}_{attr}")
+        return utc_text(value) if attr == "updated_at" else value.cast("string")
+
+    pairs = [F.struct(F.lit(a).alias("attribute"), shown("old", a).alias("old_value"), shown("new", a).alias("new_value"))
+             for a in sorted({*sides["old"], *sides["new"]})]
+    return (gold.select(key, F.explode(F.array(*pairs)).alias("p")).select(key, "p.*")
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
 def account_email_keys(crm_valid: DataFrame, billing_valid: DataFrame,
                        support_valid: DataFrame) -> DataFrame:
     """Distinct (customer_unique_id, email) pairs that marketing leads are matched on.

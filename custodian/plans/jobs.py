@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodian.functions import utc_date
 from custodian.operators import approx as A
+from custodian.operators import as_of as AO
 from custodian.operators import backlog as BK
 from custodian.operators import billing as BL
 from custodian.operators import bronze as B
+from custodian.operators import consent as CO
 from custodian.operators import graph as G
 from custodian.operators import history as H
 from custodian.operators import linkage as LK
@@ -21,14 +24,16 @@ from custodian.operators import matching as MM
 from custodian.operators import persons as PM
 from custodian.operators import profiles as P
 from custodian.operators import quality as Q
+from custodian.operators import schemas as SC
 from custodian.operators import similarity as SIM
 from custodian.operators import standardize as S
 from custodian.operators import summary as SM
 from custodian.operators import survivorship as SV
-from custodian.plans.layers import Layers
-from custodian.session import checkpoint_root, run_folder
+from custodian.plans.layers import Layers, standardize_landing
+from custodian.session import checkpoint_root, job_folder, run_folder
 from custodian.streaming import summaries as SU
-from custodian.sources.landing import FEEDS, read_review_decisions
+from custodian.sources.landing import FEEDS, TEXT_FEEDS, read_review_decisions, read_table
+from custodian.streaming.sources import path_exists
 
 JSON_FEEDS = ("crm", "support")
 
@@ -383,6 +388,51 @@ def contact_match_model(spark: SparkSession, root: str, model_path: str | None =
     return MM.score_pairs(model, features)
 
 
+def invoice_contact_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices with the contact details that were in force on their day."""
+    return AO.invoice_contact_as_of(invoice_dedup(spark, root), contact_history_scd2(spark, root))
+
+
+def marketing_consent_list(spark: SparkSession, root: str) -> DataFrame:
+    return CO.marketing_consent_list(latest_lead_snapshot(spark, root), Layers(spark, root).landing("crm"))
+
+
+def survivorship_policy_preview(spark: SparkSession, root: str, current: str = SV.CURRENT_RULES,
+                                proposed: str = SV.BILLING_FIRST_RULES) -> DataFrame:
+    """What a proposed rule file would change in the golden records; both are given as text."""
+    return SV.policy_preview(Layers(spark, root, materialize=True).candidates(), current, proposed)
+
+
+def landing_schema_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return P.landing_schema_null_keys(_landings(layers, JSON_FEEDS) | {
+        "support_history": read_table(spark, root, "support_history_landing")})
+
+
+def support_issue_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The issue that each valid ticket names, those of the former help desk included."""
+    past = Q.valid_rows(standardize_landing("support", read_table(spark, root, "support_history_landing")), "support")
+    return SM.support_issues(Layers(spark, root).valid("support").unionByName(past))
+
+
+def infer_landing_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the text feeds against the types stored on the first run.
+
+    The first run infers them from the files that landed on a feed's first day.
+    """
+    layers, base, out = Layers(spark, root), job_folder(spark, root, "landing_schemas"), []
+    for feed in TEXT_FEEDS:
+        lines = layers.landing(feed)
+        columns = (SC.csv_columns if feed == "marketing" else SC.json_columns)(lines)
+        path = f"{base}/{feed}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            first = lines.agg(F.min("landed_at")).select(F.date_add(utc_date(F.col("min(landed_at)")), 1)).first()[0]
+            early = columns.filter(utc_date(F.col("landed_at")) < F.lit(first))
+            SC.inferred_types(early, SC.HINTS.get(feed, {})).write.mode("overwrite").parquet(path)
+        out.append(SC.compare_columns(columns, spark.read.parquet(path)).select(F.lit(feed).alias("feed"), "*"))
+    return P.union_all(out)
+
+
 def person_master(spark: SparkSession, root: str) -> DataFrame:
     """A person id for every CRM contact, matched as the stewards' decisions teach."""
     checkpoint_root(spark)

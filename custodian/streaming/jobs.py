@@ -14,6 +14,7 @@ from custodian.operators.linkage import customers_linkage_full as link_customers
 from custodian.operators.survivorship import customer_candidates, golden_record
 from custodian.session import job_folder, run_folder
 from custodian.streaming import history as HS
+from custodian.streaming import lead_links as LL
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
 from custodian.streaming import upsert as UP
@@ -155,6 +156,11 @@ def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
         rows, "feed string, rows_written bigint, rows_read bigint, mismatched bigint")
 
 
+def stream_lead_linking(spark: SparkSession, root: str) -> DataFrame:
+    """Leads and the accounts that share an email, with the time each link became known."""
+    return LL.stream_lead_linking(spark, root, job_folder(spark, root, "lead_links"))
+
+
 def golden_record_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = job_folder(spark, root, "golden_upsert")
     return UP.golden_record_upsert(spark, root, U.lasting_warehouse(spark, root), base)
