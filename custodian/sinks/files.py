@@ -14,6 +14,7 @@ and empty text survive a write and read-back:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -68,6 +69,25 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def write_landing_files(lines: DataFrame, path: str) -> None:
+    """Write landing lines as real files below ``dt=<day>`` folders, in order of ``line_no``.
+
+    Each ``source_file`` gets a folder and so a file of its own; lines keep their bytes.
+    """
+    (lines.select("dt", F.sha1("source_file").alias("file"), "line_no", "value").repartition("dt", "file")
+     .sortWithinPartitions("dt", "file", "line_no").drop("line_no").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").partitionBy("dt", "file").text(path))
+
+
+def bag_differences(a: DataFrame, b: DataFrame, by: str) -> DataFrame:
+    """(by, mismatched): rows in a but not b plus rows in b but not a, counting repeats."""
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        row = F.to_json(F.struct(*[df[c] for c in sorted(a.columns)]), {"ignoreNullFields": "false"})
+        return df.select(by, row.alias("row"), F.lit(sign).alias("sign"))
+    rows = side(a, 1).unionByName(side(b, -1)).groupBy(by, "row").agg(F.abs(F.sum("sign")).alias("apart"))
+    return rows.groupBy(by).agg(F.sum("apart").alias("mismatched"))
+
+
 def bag_difference_count(a: DataFrame, b: DataFrame) -> int:
     """Rows in a but not b plus rows in b but not a, counting repeats."""
     b = b.select(*a.columns)

@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from custodian.functions import split_csv_line
 from custodian.operators import bronze as B
 from custodian.plans.layers import parse_landing
-from custodian.sources.landing import LINE_SCHEMA
-from custodian.streaming.sources import _is_dir, landing_stream, path_exists
+from custodian.sources.landing import BILLING_LANDING_SCHEMA, LINE_SCHEMA
+from custodian.streaming.sources import (_is_dir, landing_stream, number_lines, path_exists,
+                                         text_file_stream)
 from custodian.streaming.tables import BATCH, read_batches, write_batch
 
 
@@ -151,29 +152,30 @@ def stream_table(spark: SparkSession, source: str, source_schema: T.StructType,
 
 def ingest_files(spark: SparkSession, path: str, feed: str, target: str, checkpoint: str,
                  glob: str | None = None, max_files_per_trigger: int | None = None):
-    """Load new landing *files* of a text feed into its bronze table.
+    """Load new landing *files* of a feed into its bronze table.
 
-    The same bronze parsing as :func:`ingest_bronze`, fed by the files
-    themselves instead of a landing table.  Marketing files are bound to
-    their own header line inside each micro-batch; each batch goes to its own
-    ``batch_id`` partition with dynamic overwrite, so a replayed batch
-    replaces its output instead of adding it twice.
+    The same bronze parsing as :func:`ingest_bronze`, fed by the files themselves instead
+    of a landing table: text files for CRM, support and marketing, Parquet files for
+    billing.  Marketing files are bound to their own header line inside each micro-batch,
+    which holds whole files; a replayed batch replaces its output.
     """
-    from custodian.streaming.sources import text_file_stream
-
-    lines = text_file_stream(spark, path, glob, max_files_per_trigger=max_files_per_trigger)
     if feed == "marketing":
-        def write(batch: DataFrame, batch_id: int) -> None:
-            out = B.stamp_ingestion(B.bronze_marketing(batch), "date").withColumn(
-                "batch_id", F.lit(batch_id).cast("bigint"))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ingestion_date", "batch_id").parquet(target))
-        query = (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
+        lines = text_file_stream(spark, path, glob, max_files_per_trigger=max_files_per_trigger)
+        query = (lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(
+                     B.stamp_ingestion(B.bronze_marketing(number_lines(batch)), "date"), target, batch_id))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+        return query
+    if feed == "billing":
+        schema = T.StructType([f for f in BILLING_LANDING_SCHEMA.fields if f.name not in ("source_file", "landed_at")])
+        reader = spark.readStream.schema(schema).option("basePath", path)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = reader.parquet(f"{path.rstrip('/')}/{glob}" if glob else path)
     else:
-        out = B.stamp_ingestion(parse_landing(feed, lines), "date")
-        query = (out.writeStream.format("parquet").partitionBy("ingestion_date")
-                 .option("checkpointLocation", checkpoint).option("path", target)
-                 .trigger(availableNow=True).start())
+        rows = text_file_stream(spark, path, glob, max_files_per_trigger=max_files_per_trigger)
+    query = (B.stamp_ingestion(parse_landing(feed, rows), "date").writeStream.format("parquet")
+             .partitionBy("ingestion_date").option("checkpointLocation", checkpoint).option("path", target)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return query

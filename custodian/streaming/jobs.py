@@ -6,19 +6,25 @@ so a later call loads only new landing files and a stopped one resumes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodian.operators import summary as SM
 from custodian.operators.billing import invoice_dedup
 from custodian.operators.linkage import customers_linkage_full as link_customers
 from custodian.operators.survivorship import customer_candidates, golden_record
+from custodian.plans.layers import Layers
 from custodian.session import job_folder, run_folder
+from custodian.sinks import files as FS
+from custodian.sources.landing import FEEDS, read_landing
 from custodian.streaming import history as HS
 from custodian.streaming import lead_links as LL
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
 from custodian.streaming import upsert as UP
-from custodian.streaming.ingest import ingest_bronze, read_bronze
+from custodian.streaming.ingest import ingest_files, read_bronze
 
 
 def _bronze_ingest(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -136,9 +142,6 @@ def stream_redelivered_line_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the standardized feeds to partitioned folders and verify the read-back."""
-    from custodian.plans.layers import Layers
-    from custodian.sinks import files as FS
-
     layers = Layers(spark, root)
     base = run_folder(spark, "landing_export")
     plan = [("crm", "json", "dt"), ("support", "json", "dt"), ("marketing", "csv", "dt"),
@@ -156,6 +159,29 @@ def landing_roundtrip_export(spark: SparkSession, root: str) -> DataFrame:
         rows, "feed string, rows_written bigint, rows_read bigint, mismatched bigint")
 
 
+def file_ingest_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the landing records as real files, load those twice and compare with bronze, by feed and day."""
+    base, out = run_folder(spark, "landing_files"), []
+    for feed in FEEDS:
+        records, path, day = read_landing(spark, root, feed), f"{base}/{feed}", "dt"
+        if feed == "billing":
+            FS.write_parquet(records.drop("source_file", "landed_at"), path, ["invoice_date"])
+            day = "invoice_date"
+        else:
+            FS.write_landing_files(records, path)
+        for _ in range(2):  # the second load finds nothing new
+            ingest_files(spark, path, feed, f"{base}/bronze_{feed}", f"{base}/checkpoint_{feed}")
+        loaded = read_bronze(spark, feed, f"{base}/bronze_{feed}").drop("ingestion_date")
+        apart = FS.bag_differences(loaded, _bronze_ingest(spark, root, feed).drop("ingestion_date"), day)
+        counts = [F.count_if(F.col(c).isNotNull()) if c in loaded.columns else F.lit(0).cast("bigint")
+                  for c in ("_rescued", "_corrupt_record")]
+        rows = loaded.groupBy(day).agg(F.count(F.lit(1)).alias("rows"), counts[0].alias("rescued"), counts[1].alias("corrupt"))
+        out.append(apart.join(rows, day, "left").select(
+            F.lit(feed).alias("feed"), F.col(day).alias("dt"),
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "rescued", "corrupt")], "mismatched"))
+    return reduce(DataFrame.unionByName, out)
+
+
 def stream_lead_linking(spark: SparkSession, root: str) -> DataFrame:
     """Leads and the accounts that share an email, with the time each link became known."""
     return LL.stream_lead_linking(spark, root, job_folder(spark, root, "lead_links"))
