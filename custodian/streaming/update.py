@@ -130,11 +130,15 @@ def silver_table(spark: SparkSession, root: str, feed: str, name: str) -> DataFr
 
 
 def valid_tables(spark: SparkSession, root: str, wh: Warehouse) -> list[DataFrame]:
-    """The valid CRM, billing, support and marketing rows, after loading the new landing files."""
+    """The valid CRM, billing, support and marketing rows, after loading the new landing files.
+
+    They are filtered from the standardized tables, which spares a stream per feed.
+    """
     feeds = ("crm", "billing", "support", "marketing")
     for feed in feeds:
-        update_valid(spark, root, wh, feed)
-    return [read_silver(spark, root, wh, feed, VALID_TABLES[feed]) for feed in feeds]
+        update_bronze(spark, root, wh, feed)
+        update_std(spark, root, wh, feed)
+    return [Q.valid_rows(read_silver(spark, root, wh, feed, STD_TABLES[feed]), feed) for feed in feeds]
 
 
 def replace_table(spark: SparkSession, wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
