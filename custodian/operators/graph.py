@@ -159,8 +159,8 @@ def identity_nodes(crm_valid: DataFrame, billing_valid: DataFrame, support_valid
             .withColumn("node", F.concat(F.col("source"), F.lit(":"), F.col("record_id"))))
 
 
-def identity_clusters(nodes: DataFrame, max_share: int = 100) -> DataFrame:
-    """Connected components over shared account, normalized email or phone digits.
+def linking_values(nodes: DataFrame, max_share: int = 100) -> DataFrame:
+    """(node, value) for accounts, normalized emails and phone digits that link their nodes.
 
     An email or digit string held by more than ``max_share`` nodes is a
     placeholder or shared inbox and makes no links.
@@ -172,12 +172,16 @@ def identity_clusters(nodes: DataFrame, max_share: int = 100) -> DataFrame:
         F.when(F.col("digits").isNotNull(), F.concat(F.lit("p:"), F.col("digits"))))).alias("value")
     ).filter(F.col("value").isNotNull()).distinct()
     share = vals.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
-    usable = (vals.join(share, "value")
-              .filter(F.col("value").startswith("a:") | (F.col("holders") <= max_share))
-              .select("node", "value"))
+    return (vals.join(share, "value")
+            .filter(F.col("value").startswith("a:") | (F.col("holders") <= max_share))
+            .select("node", "value"))
+
+
+def identity_clusters(nodes: DataFrame, max_share: int = 100) -> DataFrame:
+    """Connected components over the values that link nodes."""
     # Every node is its own value too, so isolated nodes keep a label.
     self_edges = nodes.select("node", F.concat(F.lit("n:"), F.col("node")).alias("value"))
-    labels = connected_components(usable.unionByName(self_edges))
+    labels = connected_components(linking_values(nodes, max_share).unionByName(self_edges))
     ids = nodes.select("node", "source", "record_id").distinct()
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (ids.join(labels, "node").join(sized, "label")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from custodian.functions import utc_date
 from custodian.operators import approx as A
 from custodian.operators import as_of as AO
+from custodian.operators import attribution as AT
 from custodian.operators import backlog as BK
 from custodian.operators import billing as BL
 from custodian.operators import bronze as B
 from custodian.operators import consent as CO
+from custodian.operators import corrections as CR
 from custodian.operators import graph as G
 from custodian.operators import history as H
 from custodian.operators import linkage as LK
@@ -24,9 +26,11 @@ from custodian.operators import matching as MM
 from custodian.operators import persons as PM
 from custodian.operators import profiles as P
 from custodian.operators import quality as Q
+from custodian.operators import repair as RP
 from custodian.operators import schemas as SC
 from custodian.operators import similarity as SIM
 from custodian.operators import standardize as S
+from custodian.operators import stewardship as ST
 from custodian.operators import summary as SM
 from custodian.operators import survivorship as SV
 from custodian.plans.layers import Layers, standardize_landing
@@ -440,6 +444,51 @@ def person_master(spark: SparkSession, root: str) -> DataFrame:
     return PM.person_master(latest_contact_version(spark, root).checkpoint(), model)
 
 
+def campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per campaign, month and currency, by the last campaign before each invoice."""
+    return AT.campaign_revenue(invoice_dedup(spark, root), marketing_header_repair(spark, root))
+
+
+def source_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Details that CRM and billing should correct, written to one folder per source system."""
+    layers = Layers(spark, root, materialize=True)
+    details = CR.current_details(H.latest_contact_version(layers.std("crm")), layers.std("billing"))
+    rows, path = CR.source_corrections(details, layers.golden()), run_folder(spark, "source_corrections")
+    rows.write.partitionBy("source").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def quarantine_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that aren't valid, repaired from their account; those that pass now are written per feed."""
+    layers, base, out = Layers(spark, root, materialize=True), run_folder(spark, "quarantine_repair"), []
+    checkpoint_root(spark)
+    values = RP.account_values(layers.valid("crm"), layers.valid("billing")).checkpoint()
+    for feed in ("crm", "billing", "support"):
+        std = layers.std(feed)
+        RP.repaired_rows(feed, std, values).write.parquet(f"{base}/repaired_{feed}")
+        rows = spark.read.parquet(f"{base}/repaired_{feed}")
+        rows.filter("released").select(*std.columns).write.parquet(f"{base}/released_{feed}")
+        none = F.lit(None).cast("string")
+        email, phone, country = (F.col("requester_email"), none, none) if feed == "support" else map(F.col, RP.FILLED)
+        record, day = BK.RECORD_IDS[feed]
+        out.append(rows.select(F.lit(feed).alias("feed"), F.col(record).alias("record_id"), F.col(day).alias("dt"), "account_id",
+                               email.alias("email"), phone.alias("phone"), country.alias("country_code"), "filled", "released"))
+    return P.union_all(out)
+
+
+def steward_ruled_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Every record's identity cluster, and its group once the stewards' verdicts are obeyed.
+
+    Rejected pairs that confirmed ones connect are written to a table for the stewards.
+    """
+    checkpoint_root(spark)
+    nodes = _identity_nodes(spark, root).checkpoint()
+    verdicts = ST.verdict_pairs(MM.labeled_pairs(read_review_decisions(spark, root)), nodes).checkpoint()
+    groups, contradictions = ST.steward_groups(nodes, verdicts)
+    contradictions.write.parquet(run_folder(spark, "contradicting_verdicts"))
+    return G.identity_clusters(nodes).select("node", "cluster_id").join(groups, "node")
+
+
 def gold_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Golden attribute changes per landing day (UTC date of arrival)."""
     from custodian.operators.changelog import gold_change_log as changes
