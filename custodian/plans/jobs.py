@@ -26,6 +26,7 @@ from custodian.operators import matching as MM
 from custodian.operators import persons as PM
 from custodian.operators import profiles as P
 from custodian.operators import quality as Q
+from custodian.operators import registry as RG
 from custodian.operators import repair as RP
 from custodian.operators import schemas as SC
 from custodian.operators import similarity as SIM
@@ -319,10 +320,11 @@ def support_merge_roots(spark: SparkSession, root: str) -> DataFrame:
     return G.support_merge_roots(_one_ticket_each(Layers(spark, root, materialize=True).valid("support")))
 
 
-def _identity_nodes(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root, materialize=True)
+def _identity_nodes(spark: SparkSession, root: str, until: str | None = None) -> DataFrame:
+    layers = Layers(spark, root, materialize=True, until=until)
+    leads = S.std_marketing(B.repaired_marketing_fields(layers.landing("marketing")))
     return G.identity_nodes(layers.valid("crm"), layers.valid("billing"), layers.valid("support"),
-                            latest_lead_snapshot(spark, root))
+                            H.latest_lead_snapshot(leads))
 
 
 def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -489,6 +491,27 @@ def steward_ruled_identities(spark: SparkSession, root: str) -> DataFrame:
     return G.identity_clusters(nodes).select("node", "cluster_id").join(groups, "node")
 
 
+def customer_id_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting customer ids, released once for every month (UTC) in which records landed.
+
+    Each release's ids by record are kept in a table of their own.  A release is never made
+    again, so the job is due when a month is over.
+    """
+    layers, base, made = Layers(spark, root), job_folder(spark, root, "customer_ids"), []
+    months = P.union_all([layers.landing(f).select(F.trunc(utc_date(F.col("landed_at")), "month").alias("month")).distinct() for f in FEEDS])
+    held = spark.createDataFrame([], RG.HELD)
+    for month, end in months.distinct().select("month", F.add_months("month", 1)).orderBy("month").collect():
+        nodes, merges = f"{base}/{month}/nodes", f"{base}/{month}/replaced"
+        if not path_exists(spark, f"{nodes}/_SUCCESS"):
+            clusters = G.identity_clusters(_identity_nodes(spark, root, f"{end}T00:00:00Z")).select("node", "cluster_id").checkpoint()
+            ids, replaced = RG.carried_ids(held, clusters, month)
+            replaced.write.mode("overwrite").parquet(merges)
+            ids.write.mode("overwrite").parquet(nodes)
+        held = spark.read.parquet(nodes)
+        made.append((month, held, spark.read.parquet(merges)))
+    return RG.id_registry(made)
+
+
 def gold_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Golden attribute changes per landing day (UTC date of arrival)."""
     from custodian.operators.changelog import gold_change_log as changes

@@ -10,6 +10,7 @@ columns and pushes filters down to the landing scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodian.operators import bronze as B
 from custodian.operators import quality as Q
@@ -61,18 +62,20 @@ class Layers:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=None, policy=None,
-                 materialize: bool = False):
+                 materialize: bool = False, until: str | None = None):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.policy = policy or DEFAULT_POLICY
         self.materialize = materialize
+        self.until = until
         self._written: dict[str, DataFrame] = {}
         self._folder: str | None = None
 
     def landing(self, feed: str) -> DataFrame:
-        """The feed's landing records, in the splits of their files."""
-        return read_landing(self.spark, self.root, feed)
+        """The feed's landing records, in the splits of their files; with ``until``, those that landed before."""
+        rows = read_landing(self.spark, self.root, feed)
+        return rows if self.until is None else rows.filter(F.col("landed_at") < F.lit(self.until).cast("timestamp"))
 
     def bronze(self, feed: str, keep: tuple[str, ...] = ("dt",)) -> DataFrame:
         return parse_landing(feed, self.landing(feed), keep)
