@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodian.session import run_folder
+from custodian.session import stored
+
+__all__ = ["corpus_table", "stored"]
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table `name` below `root`."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to the shared checkpoint folder and return the written rows.
-
-    Later steps scan the files instead of repeating the work, also after the
-    loss of an executor.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

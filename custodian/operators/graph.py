@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodian.functions import ascii_digits, normalized_email
-from custodian.session import checkpoint_root
+from custodian.session import checkpoint_root, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -120,13 +120,17 @@ def pair_components(pairs: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node (``label``) of each component of a bipartite node-value graph.
 
-    A value links its nodes to the smallest of them, so a value shared by very
-    many nodes costs one link per node.
+    A node links its values to the smallest of them, and the components are those
+    of the values: most nodes of a component hold the same few values, so there
+    are far fewer links between values than between nodes.
     """
-    edges = edges.select("node", "value").distinct()
-    smallest = edges.groupBy("value").agg(F.min("node").alias("first"))
-    links = edges.join(smallest, "value").select("node", "first")
-    return pair_components(links).withColumnRenamed("component", "label")
+    edges = stored(edges.select("node", "value"), "component_edges")
+    home = edges.groupBy("node").agg(F.min("value").alias("home"))
+    links = stored(edges.join(home, "node").select("home", "value").distinct(), "component_links")
+    groups = pair_components(links).toDF("home", "group")
+    placed = stored(home.join(groups, "home").select("node", "group"), "component_nodes")
+    return (placed.join(placed.groupBy("group").agg(F.min("node").alias("label")), "group")
+            .select("node", "label"))
 
 
 def identity_nodes(crm_valid: DataFrame, billing_valid: DataFrame, support_valid: DataFrame,
@@ -171,19 +175,17 @@ def linking_values(nodes: DataFrame, max_share: int = 100) -> DataFrame:
         F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), F.col("email"))),
         F.when(F.col("digits").isNotNull(), F.concat(F.lit("p:"), F.col("digits"))))).alias("value")
     ).filter(F.col("value").isNotNull()).distinct()
-    share = vals.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
-    return (vals.join(share, "value")
-            .filter(F.col("value").startswith("a:") | (F.col("holders") <= max_share))
-            .select("node", "value"))
+    overshared = (vals.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
+                  .filter(~F.col("value").startswith("a:") & (F.col("holders") > max_share)))
+    return vals.join(overshared, "value", "left_anti").select("node", "value")
 
 
 def identity_clusters(nodes: DataFrame, max_share: int = 100) -> DataFrame:
     """Connected components over the values that link nodes."""
-    # Every node is its own value too, so isolated nodes keep a label.
-    self_edges = nodes.select("node", F.concat(F.lit("n:"), F.col("node")).alias("value"))
-    labels = connected_components(linking_values(nodes, max_share).unionByName(self_edges))
-    ids = nodes.select("node", "source", "record_id").distinct()
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (ids.join(labels, "node").join(sized, "label")
-            .select("node", "source", "record_id", F.col("label").alias("cluster_id"),
-                    "cluster_size"))
+    nodes = stored(nodes, "identity_nodes")  # parsing the landing lines is the dear part
+    labels = connected_components(linking_values(nodes, max_share))
+    # A node without a linking value is a cluster of its own.
+    ids = stored(nodes.select("node", "source", "record_id").distinct().join(labels, "node", "left")
+                 .withColumn("cluster_id", F.coalesce("label", "node")).drop("label"), "identity_clusters")
+    sized = ids.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return ids.join(sized, "cluster_id").select("node", "source", "record_id", "cluster_id", "cluster_size")

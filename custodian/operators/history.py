@@ -52,6 +52,15 @@ def latest_lead_snapshot(leads: DataFrame) -> DataFrame:
                       "first_dt", "last_dt", "snapshots")
 
 
+def latest_leads(leads: DataFrame, attrs: tuple[str, ...] = LEAD_ATTRS) -> DataFrame:
+    """``latest_lead_snapshot`` without its day counts: one partial aggregation, and no row per day in the shuffle.
+
+    ``attrs`` may be the first few of LEAD_ATTRS, as ties are broken in their order.
+    """
+    return (leads.filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
+            .agg(F.max(F.struct("dt", *attrs)).alias("b")).select("lead_id", "b.*"))
+
+
 def marketing_snapshot_diff(leads: DataFrame) -> DataFrame:
     """Day-over-day lead changes between consecutive snapshot days.
 

@@ -74,8 +74,8 @@ def steward_groups(nodes: DataFrame, verdicts: DataFrame, max_share: int = 100)
 
     free = bonds.select("bond").distinct().join(contested, "bond", "left_anti")
     free_values = values.join(contested, "bond", "left_anti")
-    alone = free.select(F.col("bond").alias("node"), F.concat(F.lit("n:"), "bond").alias("value"))
-    calm = _cut(connected_components(free_values.toDF("node", "value").unionByName(alone)).toDF("bond", "calm"))
+    linked = connected_components(free_values.toDF("node", "value")).toDF("bond", "calm")
+    calm = _cut(free.join(linked, "bond", "left").select("bond", F.coalesce("calm", "bond").alias("calm")))
     hosts = values.join(contested, "bond", "left_semi").groupBy("value").agg(F.min("bond").alias("host"))
     homes = (free_values.join(calm, "bond").join(hosts, "value").groupBy("calm").agg(F.min("host").alias("host")))
     placed = _cut(calm.join(homes, "calm", "left").select("bond", F.coalesce("host", "calm").alias("place"))
