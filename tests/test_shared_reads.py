@@ -1,8 +1,21 @@
 """Costly steps run once: results read written tables and not their input again."""
 
 from custodian.operators import bronze
+from custodian.operators.graph import identity_clusters
 from custodian.plans import jobs
 
+NODES = "node string, source string, record_id string, account_id int, email string, digits string"
+
+
+def test_clusters_read_their_records_once(spark, tmp_path):
+    rows = [(f"crm:{i}", "crm", str(i), i // 3 if i < 9 else None, "a@x.test" if i in (2, 3) else None, None) for i in range(11)]
+    spark.createDataFrame(rows, NODES).write.parquet(str(tmp_path / "nodes"))
+    found = identity_clusters(spark.read.parquet(str(tmp_path / "nodes")))
+    assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+    assert {r.node: (r.cluster_id, r.cluster_size) for r in found.collect()} == {
+        **{f"crm:{i}": ("crm:0", 6) for i in range(6)}, **{f"crm:{i}": ("crm:6", 3) for i in (6, 7, 8)},
+        "crm:9": ("crm:9", 1), "crm:10": ("crm:10", 1)}
+
 
 def test_releases_parse_the_landing_lines_once(spark, small_root, monkeypatch, tmp_path):
     parsed, parse = [], bronze.repaired_marketing_fields
