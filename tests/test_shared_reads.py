@@ -17,6 +17,10 @@ def test_clusters_read_their_records_once(spark, tmp_path):
         "crm:9": ("crm:9", 1), "crm:10": ("crm:10", 1)}
 
 
+def test_cluster_records_parse_no_landing_line_again(spark, small_root):
+    assert not [f for f in jobs.cluster_golden_records(spark, small_root).inputFiles() if "_landing.parquet" in f]
+
+
 def test_releases_parse_the_landing_lines_once(spark, small_root, monkeypatch, tmp_path):
     parsed, parse = [], bronze.repaired_marketing_fields
     monkeypatch.setattr(bronze, "repaired_marketing_fields", lambda *a: parsed.append(1) or parse(*a))
