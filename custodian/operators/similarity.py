@@ -4,17 +4,20 @@
   obtained from each by at most k deletions, so candidate pairs come from an
   equi-join on deletion variants and are then verified exactly.
 * ``fuzzy_duplicate_candidates``: with records' shingles ordered from rarest
-  to most common, two sets with Jaccard >= t share a token among their first
-  ``|s| - ceil(t*|s|) + 1`` tokens (prefix filtering).  Joining on those
-  prefix tokens finds every qualifying pair; Jaccard is then computed
-  exactly.  Prefix tokens are the rarest ones, so join groups stay small.
+  to most common, two sets with Jaccard >= t share two tokens among their first
+  ``|s| - ceil(t*|s|) + 2`` tokens (prefix filtering).  Joining on pairs of
+  those tokens finds every qualifying pair; Jaccard is then computed exactly.
+  A pair of rare tokens is much rarer than one, so join groups stay small, and
+  a 128-bit sketch of each set drops most other candidates inside the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custodian.session import stored
+
 
 def deletion_variants(col: Column, k: int) -> Column:
     """array<string> of the value and every string made by deleting up to k code points."""
@@ -65,31 +68,60 @@ def shingles(col: Column, n: int = 3) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
+def _sketch(tokens: Column) -> list[Column]:
+    """``low`` and ``high``: 128 bits, of which every token sets one.
+
+    Each bit in which two sketches differ stands for a token that only one of the sets has.
+    """
+    def half(side: int) -> Column:
+        mine = F.filter(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(2)) == side)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(t), F.lit(64)))))
+    return [half(0).alias("low"), half(1).alias("high")]
+
+
+def _token_pairs(tokens: Column) -> Column:
+    """A hash of every two tokens of an array, in their order."""
+    return F.flatten(F.transform(tokens, lambda t, i: F.transform(
+        F.slice(tokens, i + 2, F.size(tokens)), lambda u: F.xxhash64(t, u))))
+
+
 def jaccard_pairs(records: DataFrame, threshold: float) -> DataFrame:
     """Pairs (id_a < id_b) with Jaccard similarity >= threshold of their ``tokens``.
 
     ``records`` has ``id``, ``tokens`` (distinct array) and ``grp``; pairs
-    with equal ``grp`` are excluded.
+    with equal ``grp`` are excluded.  Records with equal tokens are compared as one.
     """
-    recs = records.filter(F.size("tokens") > 0)
-    tok = recs.select("id", F.explode("tokens").alias("t"))
-    freq = tok.groupBy("t").agg(F.count(F.lit(1)).alias("f"))
-    ranked = tok.join(freq, "t").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("f", "t")))
-    sizes = recs.select("id", F.size("tokens").alias("len"))
-    prefix_len = F.col("len") - F.ceil(F.col("len") * F.lit(threshold)) + 1
-    prefix = ranked.join(sizes, "id").filter(F.col("pos") <= prefix_len).select("id", "t")
-    a = prefix.select(F.col("id").alias("id_a"), "t")
-    b = prefix.select(F.col("id").alias("id_b"), "t")
-    cand = a.join(b, "t").filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
-    ra = recs.select(F.col("id").alias("id_a"), F.col("tokens").alias("ta"), F.col("grp").alias("ga"))
-    rb = recs.select(F.col("id").alias("id_b"), F.col("tokens").alias("tb"), F.col("grp").alias("gb"))
-    scored = (cand.join(ra, "id_a").join(rb, "id_b")
-              .filter(~F.col("ga").eqNullSafe(F.col("gb")))
+    recs = stored(records.filter(F.size("tokens") > 0)
+                  .select("id", "grp", F.array_sort("tokens").alias("tokens")), "jaccard_records")
+    sets = stored(recs.groupBy("tokens").agg(F.min("id").alias("set")), "jaccard_sets")
+    members = stored(recs.join(sets, "tokens").select("set", "id", "grp"), "jaccard_members")
+
+    tok = sets.select("set", F.explode("tokens").alias("t"))
+    freq = stored(tok.groupBy("t").agg(F.count(F.lit(1)).alias("f")), "jaccard_tokens")
+    ranked = (tok.join(freq, "t").groupBy("set")
+              .agg(F.transform(F.array_sort(F.collect_list(F.struct("f", "t"))), lambda x: x["t"]).alias("tokens")))
+    # One more token that all sets have, and that comes last, keeps sets of one token comparable.
+    size = F.size("tokens")
+    keyed = (ranked.select("set", size.cast("long").alias("len"), *_sketch(F.col("tokens")),
+                           F.slice(F.concat("tokens", F.array(F.lit(None).cast("string"))), F.lit(1),
+                                   (size - F.ceil(size * F.lit(threshold) - 1e-9) + 2).cast("int")).alias("first"))
+             .select("set", "len", "low", "high", F.explode(_token_pairs(F.col("first"))).alias("key")))
+    a, b = (keyed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "len", "low", "high")]) for side in "ab")
+    apart = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    # |A - B| + |B - A| <= (1 - t) / (1 + t) * (|A| + |B|) for every qualifying pair.
+    near = apart <= (F.col("len_a") + F.col("len_b")) * F.lit((1 - threshold) / (1 + threshold)) + 1e-9
+    cand = a.join(b, "key").filter((F.col("set_a") < F.col("set_b")) & near).select("set_a", "set_b").distinct()
+    scored = (cand.join(sets.toDF("ta", "set_a"), "set_a").join(sets.toDF("tb", "set_b"), "set_b")
               .withColumn("similarity", F.size(F.array_intersect("ta", "tb")).cast("double")
-                          / F.size(F.array_union("ta", "tb")).cast("double")))
-    return scored.filter(F.col("similarity") >= F.lit(threshold - 1e-12)).select(
-        "id_a", "id_b", "similarity")
+                          / F.size(F.array_union("ta", "tb")).cast("double"))
+              .filter(F.col("similarity") >= F.lit(threshold - 1e-12)).select("set_a", "set_b", "similarity"))
+    copies = members.groupBy("set").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    alike = scored.unionByName(copies.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("similarity")))
+    left, right = members.toDF("set_a", "a", "ga"), members.toDF("set_b", "b", "gb")
+    return (alike.join(left, "set_a").join(right, "set_b")
+            .filter(~F.col("ga").eqNullSafe(F.col("gb")) & ((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))))
+            .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"))
 
 
 def fuzzy_duplicate_candidates(contacts: DataFrame, threshold: float = 0.8) -> DataFrame:

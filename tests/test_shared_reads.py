@@ -1,7 +1,11 @@
 """Costly steps run once: results read written tables and not their input again."""
 
+import itertools
+import random
+
 from custodian.operators import bronze
 from custodian.operators.graph import identity_clusters
+from custodian.operators.similarity import jaccard_pairs
 from custodian.plans import jobs
 
 NODES = "node string, source string, record_id string, account_id int, email string, digits string"
@@ -21,6 +25,19 @@ def test_cluster_records_parse_no_landing_line_again(spark, small_root):
     assert not [f for f in jobs.cluster_golden_records(spark, small_root).inputFiles() if "_landing.parquet" in f]
 
 
+def test_similar_sets_equal_brute_force(spark, tmp_path):
+    draw = random.Random(5)
+    bases = [draw.sample("abcdefghijklmnopqrstuvwxyz", n) for n in (1, 2, 3, 5, 9, 12, 20)]
+    sets = [sorted({t if draw.random() > 0.06 else draw.choice("0123") for t in b}) for b in bases for _ in range(12)]
+    rows = [(f"{i:03}", i % 5, s) for i, s in enumerate(sets)]
+    spark.createDataFrame(rows, "id string, grp int, tokens array<string>").write.parquet(str(tmp_path / "sets"))
+    for threshold in (0.5, 0.8):
+        found = jaccard_pairs(spark.read.parquet(str(tmp_path / "sets")), threshold)
+        assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+        want = {(a, b): len({*x} & {*y}) / len({*x} | {*y}) for (a, g, x), (b, h, y) in itertools.combinations(rows, 2) if g != h}
+        assert sorted(tuple(r) for r in found.collect()) == sorted((*k, v) for k, v in want.items() if v >= threshold)
+
+
 def test_releases_parse_the_landing_lines_once(spark, small_root, monkeypatch, tmp_path):
     parsed, parse = [], bronze.repaired_marketing_fields
     monkeypatch.setattr(bronze, "repaired_marketing_fields", lambda *a: parsed.append(1) or parse(*a))
