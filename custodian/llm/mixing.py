@@ -138,7 +138,8 @@ def mix_documents(docs: DataFrame, budget: float | None = 1.0, max_repeats: floa
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """A mix in which every source of `documents` is read in full and smaller ones up to 1.25 times."""
+    """A mix in which every source of `documents` is read in full and smaller ones up to four times."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "source", "text")
-    return mix_documents(docs, budget=None, max_repeats=1.25).select(
-        "doc_id", "source", _tokens("text").alias("n_tokens"), "mix.weight", "mix.pass", "mix.place")
+    # Counted before the mix, so once for all readings of a document.
+    return mix_documents(docs.withColumn("n_tokens", _tokens("text")), budget=None).select(
+        "doc_id", "source", "n_tokens", "mix.weight", "mix.pass", "mix.place")

@@ -285,6 +285,15 @@ def test_mix_without_budget_reads_every_source_in_full(spark):
     assert read["big"] == 1 < read["middle"] < read["small"] <= 1.25
 
 
+def test_mixed_documents_flatten_the_sources(spark, tmp_path):
+    rows = [(i, words_of(10), "big" if i < 1600 else "small", "") for i in range(1700)]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    read = {r[0]: (r[1], r[2]) for r in mixing.mixed_documents(spark, str(tmp_path)).groupBy("source").agg(
+        F.count("*"), F.count_distinct("doc_id")).collect()}
+    assert read["big"] == (1600, 1600)
+    assert read["small"][1] == 100 and 395 <= read["small"][0] <= 400
+
+
 def test_mix_keeps_a_source_of_one_document(spark):
     corpus = spark.createDataFrame([(0, words_of(100), "one", ""), (1, words_of(10), "other", "")], DOCS)
     assert {r.doc_id for r in mixing.mix_documents(corpus, budget=0.5, max_repeats=1.0).collect()} == {0, 1}
