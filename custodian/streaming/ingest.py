@@ -96,9 +96,10 @@ def attach_headers(spark: SparkSession, lines: DataFrame, base: str) -> str:
     return headed
 
 
-def bronze_marketing_stream(spark: SparkSession, headed: str) -> DataFrame:
-    """Marketing bronze rows of the lines newly written by ``attach_headers``."""
-    lines = spark.readStream.schema(HEADED_SCHEMA).parquet(headed)
+def bronze_marketing_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Marketing bronze rows of the lines newly written by ``attach_headers`` below ``base``."""
+    spare = B.spare_fields(read_batches(spark, f"{base}/headers", HEADER_SCHEMA).select("_header").distinct())
+    lines = spark.readStream.schema(HEADED_SCHEMA).parquet(f"{base}/headed").join(spare, "_header", "left")
     return B.bind_marketing(lines.withColumn("_fields", split_csv_line(F.col("value"))))
 
 
@@ -107,8 +108,8 @@ def ingest_bronze(spark: SparkSession, root: str, feed: str, target: str, checkp
     """Run the feed's bronze stream until all available landing files are loaded."""
     stream = landing_stream(spark, root, feed, max_files_per_trigger)
     if feed == "marketing":
-        headed = attach_headers(spark, stream, f"{checkpoint}_headers")
-        out = B.stamp_ingestion(bronze_marketing_stream(spark, headed), "date")
+        attach_headers(spark, stream, f"{checkpoint}_headers")
+        out = B.stamp_ingestion(bronze_marketing_stream(spark, f"{checkpoint}_headers"), "date")
     else:
         spec = None
         if feed in FEED_SPECS:

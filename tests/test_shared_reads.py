@@ -7,6 +7,7 @@ from custodian.operators import bronze
 from custodian.operators.graph import identity_clusters
 from custodian.operators.similarity import jaccard_pairs
 from custodian.plans import jobs
+from tests.helpers import lines
 
 NODES = "node string, source string, record_id string, account_id int, email string, digits string"
 
@@ -45,3 +46,11 @@ def test_releases_parse_the_landing_lines_once(spark, small_root, monkeypatch, t
     ids = jobs.customer_id_registry(spark, small_root)
     assert ids.select("last_release").distinct().count() >= 1 and len(list((tmp_path / "ids").iterdir())) > 1
     assert len(parsed) == 1
+
+
+def test_marketing_lines_do_not_work_out_their_header_again(spark):
+    rows = lines(spark, "marketing", [("a.csv", "lead_id,Email,x,x"), ("a.csv", "1,a@b.test,2,3,4"), ("a.csv", "5,c@d.test")])
+    found = bronze.bronze_marketing(rows)
+    assert "slice(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.lead_id: r._rescued for r in found.collect()} == {
+        "1": {"Email": "a@b.test", "_c2": "2", "x": "3", "_c4": "4"}, "5": {"Email": "c@d.test"}}
