@@ -54,3 +54,7 @@ def test_marketing_lines_do_not_work_out_their_header_again(spark):
     assert "slice(" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r.lead_id: r._rescued for r in found.collect()} == {
         "1": {"Email": "a@b.test", "_c2": "2", "x": "3", "_c4": "4"}, "5": {"Email": "c@d.test"}}
+
+
+def test_golden_changes_parse_no_landing_line_again(spark, small_root):
+    assert not [f for f in jobs.gold_change_log(spark, small_root).inputFiles() if "_landing.parquet" in f]
