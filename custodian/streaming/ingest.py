@@ -51,6 +51,30 @@ def json_spec_from_schema(schema: T.StructType, order: tuple[str, ...] = ()) ->
     return B.JsonSpec(tuple(fields), tuple(stamps), structs, order or tuple(schema.names))
 
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_WRITERS = 100
+
+
+def append_files(rows: DataFrame, target: str, checkpoint: str, partition_by: tuple[str, ...] = ()):
+    """Run a stream that appends to a Parquet table until all available input is written.
+
+    A task keeps one file open for each partition that it meets, up to a hundred.  Otherwise
+    Spark would hold and sort all rows of a task, to write one partition after the other.
+    """
+    spark = rows.sparkSession
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    before = spark.conf.get(OPEN_WRITERS)
+    spark.conf.set(OPEN_WRITERS, MAX_OPEN_WRITERS)  # read whenever a batch is written
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(OPEN_WRITERS, before)
+    return query
+
+
 FEED_SPECS = {"crm": B.CRM_SPEC, "support": B.SUPPORT_SPEC}
 
 
@@ -118,11 +142,7 @@ def ingest_bronze(spark: SparkSession, root: str, feed: str, target: str, checkp
             pinned = pin_schema(spark, location, default.schema)
             spec = json_spec_from_schema(pinned, default.order)
         out = _bronze_columns(feed, spec)(stream)
-    writer = (out.writeStream.format("parquet").partitionBy("ingestion_date")
-              .option("checkpointLocation", checkpoint).option("path", target))
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    return append_files(out, target, checkpoint, ("ingestion_date",))
 
 
 BRONZE_COLUMNS = {
@@ -142,13 +162,7 @@ def stream_table(spark: SparkSession, source: str, source_schema: T.StructType,
                  transform: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
                  partition_by: tuple[str, ...] = ()) -> None:
     """Append ``transform`` of rows newly added to ``source`` into ``target``."""
-    stream = spark.readStream.schema(source_schema).parquet(source)
-    writer = (transform(stream).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", target))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    append_files(transform(spark.readStream.schema(source_schema).parquet(source)), target, checkpoint, partition_by)
 
 
 def ingest_files(spark: SparkSession, path: str, feed: str, target: str, checkpoint: str,
@@ -175,8 +189,4 @@ def ingest_files(spark: SparkSession, path: str, feed: str, target: str, checkpo
         rows = reader.parquet(f"{path.rstrip('/')}/{glob}" if glob else path)
     else:
         rows = text_file_stream(spark, path, glob, max_files_per_trigger=max_files_per_trigger)
-    query = (B.stamp_ingestion(parse_landing(feed, rows), "date").writeStream.format("parquet")
-             .partitionBy("ingestion_date").option("checkpointLocation", checkpoint).option("path", target)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    return append_files(B.stamp_ingestion(parse_landing(feed, rows), "date"), target, checkpoint, ("ingestion_date",))

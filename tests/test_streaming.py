@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from custodian.plans import jobs
 from custodian.plans.layers import Layers
@@ -12,7 +13,7 @@ from custodian.sources.landing import FEEDS
 from custodian.streaming import summaries as SU
 from custodian.streaming import update as U
 from custodian.streaming import upsert as UP
-from custodian.streaming.ingest import ingest_bronze, read_bronze
+from custodian.streaming.ingest import OPEN_WRITERS, ingest_bronze, read_bronze
 
 
 def _folder(spark, name):
@@ -117,3 +118,16 @@ def test_master_data_update_is_restartable(spark, small_root):
     assert first["customers_linkage_full"] == jobs.customers_linkage_full(spark, small_root).count()
     assert first["golden_customers"] == jobs.golden_customer_records(spark, small_root).count()
     assert first["std_valid_marketing"] == jobs.marketing_valid_leads(spark, small_root).count()
+
+
+def test_partitioned_streams_need_not_sort_their_rows(spark, small_root, monkeypatch):
+    before, seen, start = spark.conf.get(OPEN_WRITERS), [], DataStreamWriter.start
+
+    def started(writer, *args, **options):
+        seen.append(int(spark.conf.get(OPEN_WRITERS)))
+        return start(writer, *args, **options)
+
+    monkeypatch.setattr(DataStreamWriter, "start", started)
+    base = _folder(spark, "open_writers")
+    ingest_bronze(spark, small_root, "billing", f"{base}/table", f"{base}/ckpt")
+    assert seen == [100] and spark.conf.get(OPEN_WRITERS) == before
