@@ -58,3 +58,7 @@ def test_marketing_lines_do_not_work_out_their_header_again(spark):
 
 def test_golden_changes_parse_no_landing_line_again(spark, small_root):
     assert not [f for f in jobs.gold_change_log(spark, small_root).inputFiles() if "_landing.parquet" in f]
+
+
+def test_backlog_parses_no_landing_line_again(spark, small_root):
+    assert not [f for f in jobs.quarantine_backlog(spark, small_root).inputFiles() if "_landing.parquet" in f]
