@@ -16,7 +16,7 @@ from custodian.operators.billing import invoice_dedup
 from custodian.operators.linkage import customers_linkage_full as link_customers
 from custodian.operators.survivorship import customer_candidates, golden_record
 from custodian.plans.layers import Layers
-from custodian.session import job_folder, run_folder
+from custodian.session import job_folder, run_folder, stored
 from custodian.sinks import files as FS
 from custodian.sources.landing import FEEDS, read_landing
 from custodian.streaming import history as HS
@@ -110,7 +110,7 @@ def golden_customer_records(spark: SparkSession, root: str) -> DataFrame:
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     wh = U.lasting_warehouse(spark, root)
     crm, billing, support, marketing = U.valid_tables(spark, root, wh)
-    candidates = customer_candidates(crm, billing, support, marketing)
+    candidates = stored(customer_candidates(crm, billing, support, marketing), "customer_candidates")
     summary = SM.customer_summary(candidates, invoice_dedup(billing))
     return U.replace_table(spark, wh, "customer_360", SM.customer_360(golden_record(candidates), summary))
 
