@@ -62,8 +62,9 @@ def golden_record_upsert(spark: SparkSession, root: str, wh: U.Warehouse, base:
         valid = [U.read_silver(spark, root, wh, f, U.VALID_TABLES[f]) for f in FEED_ORDER]
         points = reduce(DataFrame.unionByName, map(contact_points, FEED_ORDER[:3], valid[:3])).distinct()
         touched = affected_customers(batch.distinct(), points).checkpoint()
-        candidates = customer_candidates(*valid).join(touched, KEY, "left_semi")
-        merge_rows(spark, table, GOLDEN_SCHEMA, KEY, touched, golden_record(candidates, KEY, policy))
+        # Chosen before the join: a placeholder email with very many leads meets it as one row.
+        golden = golden_record(customer_candidates(*valid), KEY, policy).join(touched, KEY, "left_semi")
+        merge_rows(spark, table, GOLDEN_SCHEMA, KEY, touched, golden)
 
     new = reduce(DataFrame.unionByName, [
         contact_points(f, U.silver_stream(spark, root, wh, f, U.VALID_TABLES[f], max_files_per_trigger)) for f in FEED_ORDER])
