@@ -17,10 +17,15 @@ from custodian.sources.landing import read_table
 
 START, DAYS = "2025-01-01", 90
 ACCOUNTS_PER_FILE = 500_000
+ACCOUNTS_PER_TASK = 20_000
 
 
 def _customers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return G.generate_customers(read_table(spark, root, "customer"), "c_custkey", seed)
+    """The base population.  Every account grows to hundreds of records, so the keys, which
+    a single task may read, are first dealt to as many tasks as their number calls for."""
+    keys = read_table(spark, root, "customer").select("c_custkey")
+    keys = keys.repartition(1 + keys.count() // ACCOUNTS_PER_TASK, "c_custkey")
+    return G.generate_customers(keys, "c_custkey", seed)
 
 
 def generate_base_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +59,11 @@ def generate_landing_tables(spark: SparkSession, root: str, out: str) -> dict[st
     return paths
 
 
+def _files_and_rows(table: DataFrame) -> tuple[int, int]:
+    per_file = table.groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return tuple(per_file.agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))).first())
+
+
 def generate_dirty_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Write the feeds as dated folders of JSON, CSV and Parquet files and count them back."""
     base = run_folder(spark, "generated_feeds")
@@ -63,10 +73,9 @@ def generate_dirty_feeds(spark: SparkSession, root: str) -> DataFrame:
         lines = spark.read.parquet(tables[feed])
         G.write_text_feed(lines, f"{base}/files/{feed}")
         back = scan_partitioned(spark, f"{base}/files/{feed}", "text")
-        files = back.select(F.input_file_name()).distinct().count()
-        rows.append((feed, files, back.count()))
+        rows.append((feed, *_files_and_rows(back)))
     bil = spark.read.parquet(tables["billing"])
     G.write_billing_feed(bil, f"{base}/files/billing")
     back = scan_partitioned(spark, f"{base}/files/billing", "parquet")
-    rows.append(("billing", back.select(F.input_file_name()).distinct().count(), back.count()))
+    rows.append(("billing", *_files_and_rows(back)))
     return spark.createDataFrame(rows, "feed string, files bigint, rows bigint")

@@ -89,3 +89,18 @@ def test_typos_keep_short_and_null_values(spark):
             assert r["name"] is None
         else:
             assert r["name"] != "alexander" and abs(len(r["name"]) - 9) <= 1
+
+
+def test_accounts_of_one_key_file_are_made_by_several_tasks(spark, tmp_path):
+    from custodian.plans.generation import ACCOUNTS_PER_TASK, generate_base_customers
+    keys = spark.range(3 * ACCOUNTS_PER_TASK).withColumnRenamed("id", "c_custkey")
+    keys.coalesce(1).write.parquet(str(tmp_path / "customer.parquet"))
+    made = generate_base_customers(spark, str(tmp_path))
+    assert made.rdd.getNumPartitions() > 3
+    assert made.select("account_id").distinct().count() == 3 * ACCOUNTS_PER_TASK
+
+
+def test_snapshot_lines_are_made_once_per_lead(spark):
+    people = G.generate_customers(spark.range(20), "id")
+    plan = G.generate_marketing(people, "2025-01-01", 30)._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_format" not in plan.split("Generate explode")[0]
