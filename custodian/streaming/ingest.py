@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from custodian.functions import split_csv_line
 from custodian.operators import bronze as B
 from custodian.plans.layers import parse_landing
+from custodian.sinks.files import OPEN_WRITERS, open_partitions
 from custodian.sources.landing import BILLING_LANDING_SCHEMA, LINE_SCHEMA
 from custodian.streaming.sources import (_is_dir, landing_stream, number_lines, path_exists,
                                          text_file_stream)
@@ -51,27 +52,14 @@ def json_spec_from_schema(schema: T.StructType, order: tuple[str, ...] = ()) ->
     return B.JsonSpec(tuple(fields), tuple(stamps), structs, order or tuple(schema.names))
 
 
-OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
-MAX_OPEN_WRITERS = 100
-
-
 def append_files(rows: DataFrame, target: str, checkpoint: str, partition_by: tuple[str, ...] = ()):
-    """Run a stream that appends to a Parquet table until all available input is written.
-
-    A task keeps one file open for each partition that it meets, up to a hundred.  Otherwise
-    Spark would hold and sort all rows of a task, to write one partition after the other.
-    """
-    spark = rows.sparkSession
+    """Run a stream that appends to a Parquet table until all available input is written."""
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    before = spark.conf.get(OPEN_WRITERS)
-    spark.conf.set(OPEN_WRITERS, MAX_OPEN_WRITERS)  # read whenever a batch is written
-    try:
+    with open_partitions(rows.sparkSession):
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    finally:
-        spark.conf.set(OPEN_WRITERS, before)
     return query
 
 

@@ -51,3 +51,23 @@ def test_named_tables(spark, tmp_path):
     assert spark.table("tmp_table_t").count() == 1
     drop_table(spark, "tmp_table_t")
     assert not spark.catalog.tableExists("tmp_table_t")
+
+
+def test_partitioned_writes_sort_no_rows(spark, tmp_path, monkeypatch):
+    """Sorting would hold all rows of a task in memory."""
+    seen = []
+    writer = FS._writer
+    monkeypatch.setattr(FS, "_writer", lambda df, by: seen.append(spark.conf.get(FS.OPEN_WRITERS)) or writer(df, by))
+    before = spark.conf.get(FS.OPEN_WRITERS)
+    df = spark.range(4).selectExpr("id", "date'2025-01-01' dt")
+    for write in (FS.write_json, FS.write_csv, FS.write_parquet):
+        write(df, str(tmp_path / write.__name__), ["dt"])
+    assert seen == [str(FS.MAX_OPEN_WRITERS)] * 3 and spark.conf.get(FS.OPEN_WRITERS) == before
+
+
+def test_bag_difference_counts_repeats_and_microseconds(spark):
+    times = "timestamp'2025-01-01 00:00:00.000001' t", "timestamp'2025-01-01 00:00:00.000002' t"
+    a, b = (spark.range(2).selectExpr(t, "cast(null as string) s") for t in times)
+    assert FS.bag_difference_count(a, b) == 4
+    assert FS.bag_difference_count(a, a.limit(1)) == 1
+    assert FS.bag_difference_count(a, a.withColumnRenamed("s", "x").selectExpr("t", "'' s")) == 4
