@@ -62,3 +62,8 @@ def test_golden_changes_parse_no_landing_line_again(spark, small_root):
 
 def test_backlog_parses_no_landing_line_again(spark, small_root):
     assert not [f for f in jobs.quarantine_backlog(spark, small_root).inputFiles() if "_landing.parquet" in f]
+
+
+def test_header_places_are_worked_out_once_per_header(spark):
+    headers = spark.createDataFrame([(["email", "x", "lead_id", "email"],)], "_header array<string>")
+    assert bronze.spare_fields(headers).first()["_places"] == [2, 0, -1, -1, -1, -1, -1, -1]
