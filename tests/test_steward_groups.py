@@ -64,3 +64,17 @@ def test_without_rejected_matches_groups_are_clusters(spark):
     none = spark.createDataFrame([], "a string, b string, label boolean")
     got = {r.node: r.group_id for r in stewardship.steward_groups(nodes, none)[0].collect()}
     assert got == {r.node: r.cluster_id for r in identity_clusters(nodes).collect()}
+
+
+def test_only_disputed_clusters_are_grouped_again(spark, monkeypatch):
+    rows = [(f"crm:{i}", "crm", str(i), i // 2, None, None) for i in range(8)]
+    nodes = spark.createDataFrame(rows, NODES)
+    # 0-1 is disputed; 3 and 4 unite two accounts; 5 and 6 belong to different ones anyway.
+    verdicts = spark.createDataFrame([("crm:0", "crm:1", False), ("crm:3", "crm:4", True), ("crm:5", "crm:6", False)],
+                                     "a string, b string, label boolean")
+    seen, work = [], stewardship._contested_groups
+    monkeypatch.setattr(stewardship, "_contested_groups", lambda keys, *rest: seen.extend(r.node for r in keys.collect()) or work(keys, *rest))
+    got = {r.node[4:]: (r.cluster_id[4:], r.group_id[4:]) for r in stewardship.steward_groups(nodes, verdicts)[0].collect()}
+    assert sorted(seen) == ["crm:0", "crm:1"]
+    assert got == {"0": ("0", "0"), "1": ("0", "1"), "2": ("2", "2"), "3": ("2", "2"), "4": ("4", "2"), "5": ("4", "2"),
+                   "6": ("6", "6"), "7": ("6", "6")}
