@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from custodian.operators import summary as SM
 from custodian.operators.billing import invoice_dedup
-from custodian.operators.linkage import customers_linkage_full as link_customers
 from custodian.operators.survivorship import customer_candidates, golden_record
 from custodian.plans.layers import Layers
 from custodian.session import job_folder, run_folder, stored
@@ -99,7 +98,7 @@ def support_quarantine_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def customers_linkage_full(spark: SparkSession, root: str) -> DataFrame:
     wh = U.lasting_warehouse(spark, root)
-    return U.replace_table(spark, wh, U.LINKAGE_TABLE, link_customers(*U.valid_tables(spark, root, wh)))
+    return U.replace_linkage(spark, wh, U.valid_tables(spark, root, wh))
 
 
 def golden_customer_records(spark: SparkSession, root: str) -> DataFrame:
