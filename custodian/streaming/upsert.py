golden_record_upsert: gather contact points once, join each lead once

Symptom: The merge shuffles more than it needs, in proportion to accounts and to daily lead snapshots.
Evidence: At ten times sf0.1 it shuffled 99.0 MB. The contact points of all accounts were read and gathered twice, new ones were gathered once more, and 401,686 valid lead rows, mostly repeats of unchanged leads, were joined to accounts.
Fix: Contact points without an id or email are left out first, so both joins share one reading. Repeats of a lead are dropped before leads meet accounts; a repeat never changes a golden value.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1565 -> 1293 s, shuffle 0.96 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 4.74 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 235 -> 147 MB; at 6 GB of input CPU 5765 -> 4734 s, shuffle 6.53 -> 5.04 GB, spill 0.02 -> 0.00 GB, read 44.57 -> 27.47 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 1141 -> 352 MB; with hot keys, at 1 GB of input CPU 1453 -> 1141 s, shuffle 0.97 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.73 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 235 -> 153 MB.

@@ -42,6 +42,8 @@ def contact_points(feed: str, rows: DataFrame) -> DataFrame:
 
 def affected_customers(new: DataFrame, points: DataFrame) -> DataFrame:
     """Ids whose candidates the new contact points can change; ``points`` are those of all accounts."""
+    # Points that lack a side match nothing.  Without them both joins need the same rows, which are gathered once.
+    points = points.filter("id IS NOT NULL AND email IS NOT NULL").distinct()
     leads = new.filter("id IS NULL").select("email").distinct()
     accounts = new.select("id").filter("id IS NOT NULL").unionByName(
         points.join(leads, "email", "left_semi").select("id")).distinct()
@@ -50,6 +52,14 @@ def affected_customers(new: DataFrame, points: DataFrame) -> DataFrame:
             .filter(F.col(KEY).isNotNull()).distinct())
 
 
+def listed_once(leads: DataFrame) -> DataFrame:
+    """The leads without their repeats: the feed lists every lead again each day, mostly unchanged.
+
+    Only what golden records are chosen by is compared, and a repeat never changes the choice.
+    """
+    return leads.select("lead_id", "email", "first_name", "last_name", "created_at").distinct()
+
+
 def golden_record_upsert(spark: SparkSession, root: str, wh: U.Warehouse, base: str,
                          policy: dict[str, Rule] | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,10 +70,10 @@ def golden_record_upsert(spark: SparkSession, root: str, wh: U.Warehouse, base:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = [U.read_silver(spark, root, wh, f, U.VALID_TABLES[f]) for f in FEED_ORDER]
-        points = reduce(DataFrame.unionByName, map(contact_points, FEED_ORDER[:3], valid[:3])).distinct()
-        touched = affected_customers(batch.distinct(), points).checkpoint()
+        points = reduce(DataFrame.unionByName, map(contact_points, FEED_ORDER[:3], valid[:3]))
+        touched = affected_customers(batch, points).checkpoint()
         # Chosen before the join: a placeholder email with very many leads meets it as one row.
-        golden = golden_record(customer_candidates(*valid), KEY, policy).join(touched, KEY, "left_semi")
+        golden = golden_record(customer_candidates(*valid[:3], listed_once(valid[3])), KEY, policy).join(touched, KEY, "left_semi")
         merge_rows(spark, table, GOLDEN_SCHEMA, KEY, touched, golden)
 
     new = reduce(DataFrame.unionByName, [

@@ -86,3 +86,30 @@ def test_change_log_keeps_no_lead_of_its_own_for_a_matched_email_without_at_sign
     tables = [frame(spark, schema, rows).withColumn("landed_at", F.lit(LANDED)) for schema, rows in (
         (CRM_STD, [contact]), (BILLING_STD, []), (SUPPORT_STD, []), (MARKETING_STD, [lead]))]
     assert {r["customer_unique_id"] for r in gold_change_log(*tables).collect()} == {"7"}
+
+
+def test_contact_points_are_gathered_once_for_both_matches(spark, tmp_path):
+    pairs = "id string, email string"
+    spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "b"), ("2", "c"), (None, "a"), ("3", None)], pairs).write.parquet(f"{tmp_path}/points")
+    new = spark.createDataFrame([(None, "a"), (None, "a"), (None, None), ("3", None), ("4", "d")], pairs)
+    found = UP.affected_customers(new, spark.read.parquet(f"{tmp_path}/points"))
+    # Account 1 holds the email of the new lead; its other email could be a customer of its own.
+    assert sorted(r[0] for r in found.collect()) == ["1", "3", "4", "a", "b"]
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+
+
+def test_leads_that_snapshots_repeat_count_once_and_choose_the_same_values(spark):
+    from custodian.operators.survivorship import customer_candidates, golden_record
+    from tests.helpers import BILLING_STD, CRM_STD, LANDED, MARKETING_STD, SUPPORT_STD, frame
+
+    early = LANDED - dt.timedelta(days=9)
+    leads = frame(spark, MARKETING_STD, [
+        *[{"lead_id": "L1", "email": "x", "first_name": "old", "created_at": early, "dt": d} for d in (early.date(), LANDED.date())],
+        {"lead_id": "L1", "email": "x", "last_name": "new", "created_at": LANDED, "dt": LANDED.date()},
+        {"lead_id": "L2", "email": "alone"}, {"lead_id": "L2", "email": "alone", "dt": LANDED.date()}])
+    once = UP.listed_once(leads)
+    assert once.count() == 3
+    accounts = [frame(spark, CRM_STD, [{"account_id": 7, "email": "x"}]), frame(spark, BILLING_STD, []), frame(spark, SUPPORT_STD, [])]
+    want, got = (golden_record(customer_candidates(*accounts, rows)) for rows in (leads, once))
+    assert got.count() == 2 and _bag_equal(got, want)
