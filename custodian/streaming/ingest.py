master_data_update: take table columns from the parser, not from landing files

Symptom: The update reads the marketing landing lines again and again without using the rows.
Evidence: Asking for the columns of a marketing table looked up the headers of all files, a full read of the landing table. One update did so seven times: 563,866 rows read at sf0.01.
Fix: The columns are worked out by the same parser and standardizer on an empty table. All jobs that use the warehouse's tables profit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2614 -> 2297 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 5.51 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9861 -> 9733 s, shuffle 16.96 -> 16.96 GB, spill 0.04 -> 0.04 GB, read 60.98 -> 31.72 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 2409 -> 2216 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 5.49 GB, longest task 63 -> 58 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -24,7 +24,7 @@ from custodian.functions import split_csv_line
 from custodian.operators import bronze as B
 from custodian.plans.layers import parse_landing
 from custodian.sinks.files import OPEN_WRITERS, open_partitions
-from custodian.sources.landing import BILLING_LANDING_SCHEMA, LINE_SCHEMA
+from custodian.sources.landing import BILLING_LANDING_SCHEMA, LINE_SCHEMA, landing_schema
 from custodian.streaming.sources import (_is_dir, landing_stream, number_lines, path_exists,
                                          text_file_stream)
 from custodian.streaming.tables import BATCH, read_batches, write_batch
@@ -110,9 +110,23 @@ def attach_headers(spark: SparkSession, lines: DataFrame, base: str) -> str:
 
 def bronze_marketing_stream(spark: SparkSession, base: str) -> DataFrame:
     """Marketing bronze rows of the lines newly written by ``attach_headers`` below ``base``."""
-    spare = B.spare_fields(read_batches(spark, f"{base}/headers", HEADER_SCHEMA).select("_header").distinct())
-    lines = spark.readStream.schema(HEADED_SCHEMA).parquet(f"{base}/headed").join(spare, "_header", "left")
-    return B.bind_marketing(lines.withColumn("_fields", split_csv_line(F.col("value"))))
+    return bind_headed(spark.readStream.schema(HEADED_SCHEMA).parquet(f"{base}/headed"),
+                       read_batches(spark, f"{base}/headers", HEADER_SCHEMA))
+
+
+def bind_headed(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Marketing bronze rows of lines that carry their file's header, one of ``headers``."""
+    spare = B.spare_fields(headers.select("_header").distinct())
+    return B.bind_marketing(lines.join(spare, "_header", "left").withColumn("_fields", split_csv_line(F.col("value"))))
+
+
+def bronze_schema(spark: SparkSession, feed: str) -> T.StructType:
+    """Columns of a feed's bronze table, taken from the parser without reading any landing file."""
+    if feed == "marketing":
+        rows = bind_headed(spark.createDataFrame([], HEADED_SCHEMA), spark.createDataFrame([], HEADER_SCHEMA))
+    else:
+        rows = parse_landing(feed, spark.createDataFrame([], landing_schema(feed)))
+    return B.stamp_ingestion(rows, "date").schema
 
 
 def ingest_bronze(spark: SparkSession, root: str, feed: str, target: str, checkpoint: str,

@@ -20,10 +20,9 @@ from custodian.operators import quality as Q
 from custodian.operators import standardize as S
 from custodian.operators.linkage import customers_linkage_full
 from custodian.operators.survivorship import customer_candidates, golden_record
-from custodian.plans.layers import Layers
 from custodian.session import job_folder
 from custodian.sources.landing import FEEDS
-from custodian.streaming.ingest import ingest_bronze, stream_table
+from custodian.streaming.ingest import bronze_schema, ingest_bronze, stream_table
 
 BRONZE_TABLES = {"crm": "crm_contacts", "marketing": "marketing_contacts", "billing": "billing",
                  "support": "support"}
@@ -75,14 +74,14 @@ def update_bronze(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> N
     ingest_bronze(spark, root, feed, wh.table(name), wh.checkpoint(name))
 
 
-def silver_schema(spark: SparkSession, root: str, feed: str) -> T.StructType:
+def silver_schema(spark: SparkSession, feed: str) -> T.StructType:
     """Columns of a feed's silver tables; stated, because an empty table shows none."""
-    return Layers(spark, root).std(feed).schema
+    return S.STANDARDIZERS[feed](spark.createDataFrame([], bronze_schema(spark, feed))).schema
 
 
 def update_std(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> None:
     """Standardize the rows that are new in the feed's bronze table."""
-    stream_table(spark, wh.table(BRONZE_TABLES[feed]), Layers(spark, root).bronze_table(feed).schema,
+    stream_table(spark, wh.table(BRONZE_TABLES[feed]), bronze_schema(spark, feed),
                  S.STANDARDIZERS[feed], wh.table(STD_TABLES[feed]), wh.checkpoint(STD_TABLES[feed]),
                  (SILVER_PARTITION[feed],))
 
@@ -90,7 +89,7 @@ def update_std(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> None
 def update_split(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str) -> None:
     """Add new standardized rows to the feed's valid or quarantine table."""
     keep = Q.valid_rows if name == VALID_TABLES[feed] else Q.quarantine_rows
-    stream_table(spark, wh.table(STD_TABLES[feed]), silver_schema(spark, root, feed),
+    stream_table(spark, wh.table(STD_TABLES[feed]), silver_schema(spark, feed),
                  lambda rows: keep(rows, feed), wh.table(name), wh.checkpoint(name),
                  (SILVER_PARTITION[feed],))
 
@@ -105,14 +104,14 @@ def update_valid(spark: SparkSession, root: str, wh: Warehouse, feed: str) -> No
 def silver_stream(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows newly added to a silver table."""
-    reader = spark.readStream.schema(silver_schema(spark, root, feed))
+    reader = spark.readStream.schema(silver_schema(spark, feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(wh.table(name))
 
 
 def read_silver(spark: SparkSession, root: str, wh: Warehouse, feed: str, name: str) -> DataFrame:
-    schema = silver_schema(spark, root, feed)
+    schema = silver_schema(spark, feed)
     return spark.read.schema(schema).parquet(wh.table(name)).select(*STD_COLUMNS[feed])
 
 

@@ -131,3 +131,10 @@ def test_partitioned_streams_need_not_sort_their_rows(spark, small_root, monkeyp
     base = _folder(spark, "open_writers")
     ingest_bronze(spark, small_root, "billing", f"{base}/table", f"{base}/ckpt")
     assert seen == [100] and spark.conf.get(OPEN_WRITERS) == before
+
+
+def test_table_columns_are_known_without_landing_files(spark, small_root):
+    layers = Layers(spark, small_root)
+    for feed in FEEDS:
+        assert U.bronze_schema(spark, feed) == layers.bronze_table(feed).schema
+        assert U.silver_schema(spark, feed) == layers.std(feed).schema
