@@ -79,27 +79,32 @@ def _bronze_columns(feed: str, spec: B.JsonSpec | None) -> Callable[[DataFrame],
 HEADER_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("_header", T.ArrayType(T.StringType())),
 ])
-HEADED_SCHEMA = T.StructType([*LINE_SCHEMA.fields, HEADER_SCHEMA["_header"]])
+
+
+def file_headers(spark: SparkSession, base: str) -> DataFrame:
+    """(source_file, _header) of all marketing files whose header ``attach_headers`` has met."""
+    return (read_batches(spark, f"{base}/headers", HEADER_SCHEMA).groupBy("source_file")
+            .agg(F.min("_header").alias("_header")))
 
 
 def attach_headers(spark: SparkSession, lines: DataFrame, base: str) -> str:
-    """Write all new data lines of a marketing stream with their file's header; returns the table's path.
+    """Write all new data lines of a marketing stream whose file's header is known; returns the table's path.
 
-    The headers of all files are kept in a small table.  Lines that land before
+    The headers of all files are kept in a small table, which readers join to the lines
+    by file (``file_headers``), so that no line is stored with a copy.  Lines that land before
     their header wait: each batch takes over those that the batch before left, so no
     line is lost however late or out of order it lands.
     """
     headers, headed, waiting = f"{base}/headers", f"{base}/headed", f"{base}/waiting"
     if not path_exists(spark, headed):  # the next stream needs the folder, even if nothing has landed
-        spark.createDataFrame([], HEADED_SCHEMA).write.parquet(headed)
+        spark.createDataFrame([], LINE_SCHEMA).write.parquet(headed)
 
     def attach(batch: DataFrame, batch_id: int) -> None:
         write_batch(B.csv_headers(batch), headers, batch_id)
         left = read_batches(spark, waiting, LINE_SCHEMA).filter(F.col(BATCH) == batch_id - 1)
         data = batch.filter(F.col("line_no") > 0).select(*LINE_SCHEMA.names).unionByName(left.drop(BATCH))
-        known = (read_batches(spark, headers, HEADER_SCHEMA).groupBy("source_file")
-                 .agg(F.min("_header").alias("_header")))
-        write_batch(data.join(known, "source_file").select(*HEADED_SCHEMA.names), headed, batch_id)
+        known = file_headers(spark, base).select("source_file")
+        write_batch(data.join(known, "source_file").select(*LINE_SCHEMA.names), headed, batch_id)
         write_batch(data.join(known, "source_file", "left_anti"), waiting, batch_id)
 
     query = (lines.writeStream.foreachBatch(attach).option("checkpointLocation", f"{base}/checkpoint")
@@ -110,20 +115,19 @@ def attach_headers(spark: SparkSession, lines: DataFrame, base: str) -> str:
 
 def bronze_marketing_stream(spark: SparkSession, base: str) -> DataFrame:
     """Marketing bronze rows of the lines newly written by ``attach_headers`` below ``base``."""
-    return bind_headed(spark.readStream.schema(HEADED_SCHEMA).parquet(f"{base}/headed"),
-                       read_batches(spark, f"{base}/headers", HEADER_SCHEMA))
+    return bind_headed(spark.readStream.schema(LINE_SCHEMA).parquet(f"{base}/headed"), file_headers(spark, base))
 
 
 def bind_headed(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Marketing bronze rows of lines that carry their file's header, one of ``headers``."""
-    spare = B.spare_fields(headers.select("_header").distinct())
-    return B.bind_marketing(lines.join(spare, "_header", "left").withColumn("_fields", split_csv_line(F.col("value"))))
+    """Marketing bronze rows of data lines and the headers of their files."""
+    bound = lines.join(B.spare_fields(headers), "source_file", "left")
+    return B.bind_marketing(bound.withColumn("_fields", split_csv_line(F.col("value"))))
 
 
 def bronze_schema(spark: SparkSession, feed: str) -> T.StructType:
     """Columns of a feed's bronze table, taken from the parser without reading any landing file."""
     if feed == "marketing":
-        rows = bind_headed(spark.createDataFrame([], HEADED_SCHEMA), spark.createDataFrame([], HEADER_SCHEMA))
+        rows = bind_headed(spark.createDataFrame([], LINE_SCHEMA), spark.createDataFrame([], HEADER_SCHEMA))
     else:
         rows = parse_landing(feed, spark.createDataFrame([], landing_schema(feed)))
     return B.stamp_ingestion(rows, "date").schema

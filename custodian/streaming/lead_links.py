@@ -15,7 +15,8 @@ from custodian.functions import normalized_email, split_csv_line
 from custodian.operators import bronze as B
 from custodian.operators import quality as Q
 from custodian.plans.layers import standardize_landing
-from custodian.streaming.ingest import HEADED_SCHEMA, attach_headers
+from custodian.sources.landing import LINE_SCHEMA
+from custodian.streaming.ingest import attach_headers, file_headers
 from custodian.streaming.sources import landing_stream
 from custodian.streaming.tables import read_batches, write_batch
 
@@ -55,7 +56,8 @@ def link_arrivals(leads: DataFrame, accounts: DataFrame) -> DataFrame:
 def stream_lead_linking(spark: SparkSession, root: str, base: str) -> DataFrame:
     """Take in all new landing files of both feeds; return every link known by then."""
     headed = attach_headers(spark, landing_stream(spark, root, "marketing"), f"{base}/headers")
-    lines = spark.readStream.schema(HEADED_SCHEMA).parquet(headed)
+    lines = (spark.readStream.schema(LINE_SCHEMA).parquet(headed)
+             .join(file_headers(spark, f"{base}/headers"), "source_file", "left"))
     leads = B.bind_repaired(lines.withColumn("_fields", split_csv_line(F.col("value"))), ("landed_at",))
     _keep_arrivals(leads.filter("lead_id IS NOT NULL AND email IS NOT NULL"), "lead_id", f"{base}/leads", f"{base}/leads_checkpoint")
     contacts = Q.valid_rows(standardize_landing("crm", landing_stream(spark, root, "crm"), lineage=True), "crm")

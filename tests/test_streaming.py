@@ -138,3 +138,11 @@ def test_table_columns_are_known_without_landing_files(spark, small_root):
     for feed in FEEDS:
         assert U.bronze_schema(spark, feed) == layers.bronze_table(feed).schema
         assert U.silver_schema(spark, feed) == layers.std(feed).schema
+
+
+def test_marketing_lines_are_stored_without_their_header(spark, small_root):
+    base = _folder(spark, "marketing_lines")
+    ingest_bronze(spark, small_root, "marketing", f"{base}/t", f"{base}/c")
+    kept = spark.read.parquet(f"{base}/c_headers/headed")
+    assert "_header" not in kept.columns
+    assert read_bronze(spark, "marketing", f"{base}/t").filter("_rescued IS NOT NULL OR lead_id IS NOT NULL").count() == kept.count()
